@@ -117,3 +117,44 @@ def popular_report(popular: DataFrame, as_of) -> DataFrame:
                      half_even_ratio(F.col("_sum"), F.col("_n")).cast("double").alias("avg_viewers")))
     return (means.select(F.lit(label).alias("hour"), "channel", "avg_viewers")
             .orderBy(F.col("avg_viewers").desc(), F.col("channel").asc_nulls_last()))
+
+
+def chat_minute_counts_both(facts: DataFrame) -> DataFrame:
+    """Minute counts per channel and per user in one pass (grouping sets).
+
+    Rows with ``entity = 'channel'`` hold channel counts, ``'username'`` user
+    counts; ``name`` is the channel or username.  One scan and one shuffle
+    serve both, and coarser grains are sums of these rows.
+    """
+    keys = GRAINS["minute"]
+    grouped = facts.groupingSets([[*keys, "channel"], [*keys, "username"]], *keys,
+                                 "channel", "username")
+    counts = grouped.agg(F.count(F.lit(1)).alias("count"),
+                         F.grouping("channel").alias("_no_channel"))
+    return counts.select(
+        *keys,
+        F.when(F.col("_no_channel") == 0, F.lit("channel")).otherwise(F.lit("username"))
+        .alias("entity"),
+        F.when(F.col("_no_channel") == 0, F.col("channel")).otherwise(F.col("username"))
+        .alias("name"),
+        F.col("count").cast("long").alias("count"))
+
+
+def coarser_counts(minute_counts: DataFrame, grain: str) -> DataFrame:
+    """Hour or day counts as sums of minute counts (``entity, name`` kept)."""
+    keys = bucket_columns(grain)
+    return (minute_counts.groupBy(*keys, "entity", "name")
+            .agg(F.sum("count").cast("long").alias("count")))
+
+
+def viewer_minute_sums(popular: DataFrame) -> DataFrame:
+    """Per minute and channel the viewer sum and snapshot count, for exact coarser means."""
+    keys = GRAINS["minute"] + ["channel"]
+    return popular.groupBy(*keys).agg(F.sum("viewers").alias("_sum"),
+                                      F.count("viewers").alias("_n"))
+
+
+def viewer_means_from_sums(sums: DataFrame, grain: str) -> DataFrame:
+    keys = bucket_columns(grain) + ["channel"]
+    return (sums.groupBy(*keys).agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"))
+            .select(*keys, floor_ratio(F.col("_sum"), F.col("_n")).alias("count")))
