@@ -55,22 +55,26 @@ def is_json_object(value="value", parsed: Column | None = None) -> Column:
             & F.rtrim(text, F.lit(" \t\r\n")).endswith("}"))
 
 
-def decode_payload(value="value") -> Column:
-    """Struct ``(username, channel, message)``; all null unless one JSON object."""
-    parsed = parsed_payload(value)
+def decode_payload(value="value", parsed: Column | None = None) -> Column:
+    """Struct ``(username, channel, message)``; all null unless one JSON object.
+
+    Pass ``parsed`` (a column already holding ``parsed_payload``) so the JSON
+    text is parsed once per row however many fields are read from it.
+    """
+    parsed = parsed if parsed is not None else parsed_payload(value)
     ok = is_json_object(value, parsed)
     return F.struct(*[F.when(ok, parsed[f.name]).alias(f.name) for f in CHAT_PAYLOAD.fields])
 
 
-def bad_record_reason(value="value", decoded: Column | None = None) -> Column:
+def bad_record_reason(value="value", parsed: Column | None = None) -> Column:
     """Why a record gives no complete chat fact, or null when it does."""
     col = F.col(value) if isinstance(value, str) else value
-    parsed = parsed_payload(value)
-    decoded = decoded if decoded is not None else decode_payload(value)
-    incomplete = (decoded["username"].isNull() | decoded["channel"].isNull()
-                  | decoded["message"].isNull())
+    parsed = parsed if parsed is not None else parsed_payload(value)
+    ok = is_json_object(value, parsed)
+    incomplete = (parsed["username"].isNull() | parsed["channel"].isNull()
+                  | parsed["message"].isNull())
     return (F.when(col.isNull(), F.lit(NULL_VALUE))
-            .when(~is_json_object(value, parsed), F.lit(NOT_JSON_OBJECT))
+            .when(~ok, F.lit(NOT_JSON_OBJECT))
             .when(incomplete, F.lit(MISSING_FIELD)))
 
 

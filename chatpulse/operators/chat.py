@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatpulse.functions.payload import bad_record_reason, decode_payload
+from chatpulse.functions.payload import bad_record_reason, decode_payload, parsed_payload
 from chatpulse.functions.time import US_PER_SECOND
 from chatpulse.functions.time import dt_of, hour_of, minute_of
 from chatpulse.operators.sequence import running_max_before
@@ -29,10 +29,13 @@ def dedup_records(records: DataFrame) -> DataFrame:
 
 
 def decode_records(records: DataFrame) -> DataFrame:
-    """Decode every record row (no deduplication) into chat-fact columns."""
-    payload = decode_payload("value")
+    """Decode every record row (no deduplication) into chat-fact columns.
+
+    The JSON text is parsed once into a column; the fields are read from it.
+    """
+    payload = decode_payload("value", F.col("_parsed"))
     ts = F.col("timestamp")
-    return records.select(
+    return records.withColumn("_parsed", parsed_payload("value")).select(
         "partition", "offset", ts.alias("ts"),
         payload["username"].alias("username"),
         payload["channel"].alias("channel"),
@@ -45,14 +48,19 @@ def chat_facts(records: DataFrame) -> DataFrame:
 
     Decoding is narrow and runs before the deduplication shuffle, so when a
     caller needs only a few fact columns the shuffle carries only those.
+    Copies of a position are identical, so the record time is part of the
+    deduplication key: a time-range filter above (dashboards, slices) then
+    passes through the aggregation down to the Parquet scan.
     """
-    return dedup_records(decode_records(records)).select(*CHAT_FACT_COLUMNS)
+    return (decode_records(records).dropDuplicates(POSITION + ["ts"])
+            .select(*CHAT_FACT_COLUMNS))
 
 
 def bad_records(records: DataFrame) -> DataFrame:
     """Records that give no complete chat fact, with the reason."""
-    reason = bad_record_reason("value")
-    return (records.select("partition", "offset", "timestamp", "value", reason.alias("reason"))
+    reason = bad_record_reason("value", F.col("_parsed"))
+    return (records.withColumn("_parsed", parsed_payload("value"))
+            .select("partition", "offset", "timestamp", "value", reason.alias("reason"))
             .where(F.col("reason").isNotNull())
             .dropDuplicates(POSITION))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chatpulse.functions.irc import DEFAULT_HOSTS
-from chatpulse.functions.time import dt_of, parse_as_of
+from chatpulse.functions.time import US_PER_DAY, US_PER_HOUR, dt_of, parse_as_of
 from chatpulse.operators import irc as irc_ops
 from chatpulse.operators import leaderboards as lb
 from chatpulse.operators import rollups as ro
@@ -197,10 +197,20 @@ def epoch_hour_report_job(spark, root, as_of="2025-03-05 21:20:00", out=None):
 # Dashboard -------------------------------------------------------------------
 
 def dashboard_panels(chat_facts: DataFrame, popular_rows: DataFrame, as_of) -> DataFrame:
-    """The nine panel datasets of one ``as_of`` as ``(panel, position, label, value)``."""
-    hour_chat = ro.chat_counts(chat_facts, "hour", "channel")
-    hour_users = ro.chat_counts(chat_facts, "hour", "username")
-    hour_live = ro.viewer_means(popular_rows, "hour")
+    """The nine panel datasets of one ``as_of`` as ``(panel, position, label, value)``.
+
+    Every panel reads only its own time range (a week at most), and the
+    range filters reach the Parquet scans.
+    """
+    def last(df, unit_us, n):
+        first, end = se.series_range(as_of, unit_us, n)
+        return ro.time_range_filter(df, first, end)
+
+    day_chat = last(chat_facts, US_PER_DAY, 7)
+    day_live = last(popular_rows, US_PER_DAY, 7)
+    hour_chat = ro.chat_counts(last(chat_facts, US_PER_HOUR, 25), "hour", "channel")
+    hour_users = ro.chat_counts(last(chat_facts, US_PER_HOUR, 25), "hour", "username")
+    hour_live = ro.viewer_means(last(popular_rows, US_PER_HOUR, 25), "hour")
 
     def timeline(name, df):
         return df.select(F.lit(name).alias("panel"), F.col("slot").alias("position"),
@@ -220,8 +230,8 @@ def dashboard_panels(chat_facts: DataFrame, popular_rows: DataFrame, as_of) -> D
         timeline("viewer_minute", se.viewer_minute_series(popular_rows, as_of)),
         timeline("chat_hour", se.hour_series(hour_chat, as_of)),
         timeline("viewer_hour", se.hour_series(hour_live, as_of)),
-        week("chat_weekday", se.weekday_series(ro.chat_counts(chat_facts, "day", "channel"), as_of)),
-        week("viewer_weekday", se.weekday_series(ro.viewer_means(popular_rows, "day"), as_of)),
+        week("chat_weekday", se.weekday_series(ro.chat_counts(day_chat, "day", "channel"), as_of)),
+        week("viewer_weekday", se.weekday_series(ro.viewer_means(day_live, "day"), as_of)),
         board("top_popular_channels", lb.previous_hour_top(hour_live, as_of, "channel", 10),
               "channel"),
         board("top_engaged_channels",
