@@ -43,17 +43,25 @@ def decode_records(records: DataFrame) -> DataFrame:
         dt_of(ts).alias("dt"), hour_of(ts).alias("hours"), minute_of(ts).alias("minutes"))
 
 
-def chat_facts(records: DataFrame) -> DataFrame:
+def chat_facts(records: DataFrame, columns=None) -> DataFrame:
     """Chat facts: decoded records, one per distinct topic position.
 
+    With ``columns``, only those fact columns (plus position and time) are
+    kept and deduplicated with a plain ``distinct()``: copies are identical,
+    so this is exact, and it runs as a hash aggregate on narrow rows instead
+    of the sort-based aggregate ``dropDuplicates`` needs for string payloads.
+
     Decoding is narrow and runs before the deduplication shuffle, so when a
     caller needs only a few fact columns the shuffle carries only those.
     Copies of a position are identical, so the record time is part of the
     deduplication key: a time-range filter above (dashboards, slices) then
     passes through the aggregation down to the Parquet scan.
     """
-    return (decode_records(records).dropDuplicates(POSITION + ["ts"])
-            .select(*CHAT_FACT_COLUMNS))
+    decoded = decode_records(records)
+    if columns is not None:
+        keep = POSITION + ["ts"] + [c for c in columns if c not in POSITION + ["ts"]]
+        return decoded.select(*keep).distinct()
+    return decoded.dropDuplicates(POSITION + ["ts"]).select(*CHAT_FACT_COLUMNS)
 
 
 def bad_records(records: DataFrame) -> DataFrame:

@@ -10,10 +10,13 @@ from chatpulse.session import use_utc
 from chatpulse.sources import tables
 
 
-def facts(spark: SparkSession, root: str) -> DataFrame:
-    """Chat facts of the landed topic: the base of every chat query."""
+def facts(spark: SparkSession, root: str, columns=None) -> DataFrame:
+    """Chat facts of the landed topic: the base of every chat query.
+
+    ``columns`` narrows the facts to what a query reads (see ``chat_facts``).
+    """
     use_utc(spark)
-    return chat_ops.chat_facts(tables.chat_topic(spark, root))
+    return chat_ops.chat_facts(tables.chat_topic(spark, root), columns)
 
 
 def chat_decode(spark: SparkSession, root: str) -> DataFrame:

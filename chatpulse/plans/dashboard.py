@@ -29,7 +29,7 @@ def _previous_hour(df, as_of):
 
 def chat_minute_series(spark: SparkSession, root: str, as_of=DEFAULT_SERIES_AS_OF) -> DataFrame:
     """Chat messages over all channels for each of the last 60 minutes (-1 when empty)."""
-    return se.chat_minute_series(facts(spark, root), as_of)
+    return se.chat_minute_series(facts(spark, root, []), as_of)
 
 
 def viewer_minute_series(spark, root, as_of=DEFAULT_SERIES_AS_OF):
@@ -39,7 +39,7 @@ def viewer_minute_series(spark, root, as_of=DEFAULT_SERIES_AS_OF):
 
 def chat_hour_series(spark, root, as_of=DEFAULT_SERIES_AS_OF):
     """Chat messages over all channels for each of the last 24 hours (-1 when empty)."""
-    rows = _last(facts(spark, root), as_of, US_PER_HOUR, 24)
+    rows = _last(facts(spark, root, ["dt", "hours", "channel"]), as_of, US_PER_HOUR, 24)
     return se.hour_series(ro.chat_counts(rows, "hour", "channel"), as_of)
 
 
@@ -51,7 +51,7 @@ def viewer_hour_series(spark, root, as_of=DEFAULT_SERIES_AS_OF):
 
 def chat_weekday_series(spark, root, as_of=DEFAULT_WEEK_AS_OF):
     """Chat messages per day for the last seven days, Monday to Sunday."""
-    rows = _last(facts(spark, root), as_of, US_PER_DAY, 7)
+    rows = _last(facts(spark, root, ["dt", "channel"]), as_of, US_PER_DAY, 7)
     return se.weekday_series(ro.chat_counts(rows, "day", "channel"), as_of)
 
 
@@ -69,26 +69,28 @@ def top_popular_channels(spark, root, as_of=DEFAULT_BOARD_AS_OF, n: int = 10):
 
 def top_engaged_channels(spark, root, as_of=DEFAULT_BOARD_AS_OF, n: int = 10):
     """Channels with the most chat messages in the previous hour, without '#'."""
-    rows = _previous_hour(facts(spark, root), as_of)
+    rows = _previous_hour(facts(spark, root, ["dt", "hours", "channel"]), as_of)
     return lb.previous_hour_top(ro.chat_counts(rows, "hour", "channel"), as_of, "channel", n,
                                 strip_hash=True)
 
 
 def top_engaged_users(spark, root, as_of=DEFAULT_BOARD_AS_OF, n: int = 10):
     """Users with the most chat messages in the previous hour."""
-    rows = _previous_hour(facts(spark, root), as_of)
+    rows = _previous_hour(facts(spark, root, ["dt", "hours", "username"]), as_of)
     return lb.previous_hour_top(ro.chat_counts(rows, "hour", "username"), as_of, "username", n)
 
 
 def hourly_channel_leaderboard(spark, root, n: int = 10):
     """Top channels by chat messages for every hour of the history."""
-    return lb.hourly_top(ro.chat_counts(facts(spark, root), "hour", "channel"), "channel", n,
+    return lb.hourly_top(ro.chat_counts(facts(spark, root, ["dt", "hours", "channel"]), "hour",
+                                        "channel"), "channel", n,
                          strip_hash=True)
 
 
 def hourly_user_leaderboard(spark, root, n: int = 10):
     """Top chatters by messages for every hour of the history."""
-    return lb.hourly_top(ro.chat_counts(facts(spark, root), "hour", "username"), "username", n)
+    return lb.hourly_top(ro.chat_counts(facts(spark, root, ["dt", "hours", "username"]), "hour",
+                                        "username"), "username", n)
 
 
 def hourly_popular_leaderboard(spark, root, n: int = 10):

@@ -30,6 +30,9 @@ from chatpulse.sources import schemas, tables
 from chatpulse.sources.sinks import (append_new_keys, overwrite_partitions, publish_records,
                                      read_stored)
 
+# Fact columns the rollups and dashboard panels read.
+ROLLUP_FACTS = ["dt", "hours", "minutes", "channel", "username"]
+
 ROLLUP_SCHEMA = T.StructType([
     T.StructField("rollup", T.StringType()), T.StructField("dt", T.StringType()),
     T.StructField("hours", T.IntegerType()), T.StructField("minutes", T.IntegerType()),
@@ -103,21 +106,24 @@ def rollup_job(chat_facts: DataFrame, snapshots: DataFrame, grain: str, as_of, o
 def rollup_minute_job(spark, root, as_of="2025-03-05 21:05:30", out=None):
     """Rollups of the one minute five minutes before ``as_of``."""
     use_utc(spark)
-    return rollup_job(facts(spark, root), tables.live_snapshots(spark, root), "minute", as_of,
+    snapshots = tables.live_snapshots(spark, root)
+    return rollup_job(facts(spark, root, ROLLUP_FACTS), snapshots, "minute", as_of,
                       _out(spark, "rollups", root, out))
 
 
 def rollup_hour_job(spark, root, as_of="2025-03-06 00:30:00", out=None):
     """Rollups of the clock hour before ``as_of``'s."""
     use_utc(spark)
-    return rollup_job(facts(spark, root), tables.live_snapshots(spark, root), "hour", as_of,
+    snapshots = tables.live_snapshots(spark, root)
+    return rollup_job(facts(spark, root, ROLLUP_FACTS), snapshots, "hour", as_of,
                       _out(spark, "rollups", root, out))
 
 
 def rollup_day_job(spark, root, as_of="2025-03-06 12:00:00", out=None):
     """Rollups of the UTC day before ``as_of``'s."""
     use_utc(spark)
-    return rollup_job(facts(spark, root), tables.live_snapshots(spark, root), "day", as_of,
+    snapshots = tables.live_snapshots(spark, root)
+    return rollup_job(facts(spark, root, ROLLUP_FACTS), snapshots, "day", as_of,
                       _out(spark, "rollups", root, out))
 
 
@@ -156,7 +162,7 @@ def rollup_backfill(chat_facts: DataFrame, snapshots: DataFrame, out: str) -> Da
 def rollup_backfill_job(spark, root, out=None):
     """Rebuild the nine minute/hour/day rollup tables over the whole history."""
     use_utc(spark)
-    return rollup_backfill(facts(spark, root), tables.live_snapshots(spark, root),
+    return rollup_backfill(facts(spark, root, ROLLUP_FACTS), tables.live_snapshots(spark, root),
                            _out(spark, "rollup_backfill", root, out))
 
 
@@ -190,7 +196,7 @@ def epoch_hour_reports(chat_facts: DataFrame, popular_rows: DataFrame, as_of, ou
 
 def epoch_hour_report_job(spark, root, as_of="2025-03-05 21:20:00", out=None):
     """The engaged-channel, engaged-user and popular-channel reports of one epoch hour."""
-    return epoch_hour_reports(facts(spark, root), popular(spark, root), as_of,
+    return epoch_hour_reports(facts(spark, root, ["channel", "username"]), popular(spark, root), as_of,
                               _out(spark, "epoch_hour_reports", root, out))
 
 
@@ -253,7 +259,7 @@ def dashboard_job(spark, root, as_of="2025-03-05 22:10:00", out=None):
     use_utc(spark)
     path = _out(spark, "dashboard", root, out)
     label = str(parse_as_of(as_of))
-    panels = dashboard_panels(facts(spark, root), popular(spark, root), as_of)
+    panels = dashboard_panels(facts(spark, root, ROLLUP_FACTS), popular(spark, root), as_of)
     overwrite_partitions(panels.withColumn("as_of", F.lit(label)), path, ["as_of"])
     return (read_stored(spark, path, DASHBOARD_SCHEMA).where(F.col("as_of") == label)
             .drop("as_of"))

@@ -12,6 +12,7 @@ from chatpulse.session import use_utc
 from chatpulse.sources import tables
 
 DEFAULT_REPORT_AS_OF = "2025-03-05 21:20:00"
+HOUR_CHAT = ["dt", "hours", "channel", "username"]
 
 
 def popular(spark: SparkSession, root: str, min_viewers: int = 10_000) -> DataFrame:
@@ -22,32 +23,34 @@ def popular(spark: SparkSession, root: str, min_viewers: int = 10_000) -> DataFr
 
 def chat_channel_by_minute(spark, root):
     """Chat messages per channel per UTC minute."""
-    return ro.chat_counts(facts(spark, root), "minute", "channel")
+    rows = facts(spark, root, ["dt", "hours", "minutes", "channel"])
+    return ro.chat_counts(rows, "minute", "channel")
 
 
 def chat_channel_by_hour(spark, root):
     """Chat messages per channel per UTC clock hour."""
-    return ro.chat_counts(facts(spark, root), "hour", "channel")
+    return ro.chat_counts(facts(spark, root, ["dt", "hours", "channel"]), "hour", "channel")
 
 
 def chat_channel_by_day(spark, root):
     """Chat messages per channel per UTC day."""
-    return ro.chat_counts(facts(spark, root), "day", "channel")
+    return ro.chat_counts(facts(spark, root, ["dt", "channel"]), "day", "channel")
 
 
 def chat_username_by_minute(spark, root):
     """Chat messages per user (across channels) per UTC minute."""
-    return ro.chat_counts(facts(spark, root), "minute", "username")
+    rows = facts(spark, root, ["dt", "hours", "minutes", "username"])
+    return ro.chat_counts(rows, "minute", "username")
 
 
 def chat_username_by_hour(spark, root):
     """Chat messages per user (across channels) per UTC clock hour."""
-    return ro.chat_counts(facts(spark, root), "hour", "username")
+    return ro.chat_counts(facts(spark, root, ["dt", "hours", "username"]), "hour", "username")
 
 
 def chat_username_by_day(spark, root):
     """Chat messages per user (across channels) per UTC day."""
-    return ro.chat_counts(facts(spark, root), "day", "username")
+    return ro.chat_counts(facts(spark, root, ["dt", "username"]), "day", "username")
 
 
 def live_channel_by_minute(spark, root):
@@ -67,12 +70,12 @@ def live_channel_by_day(spark, root):
 
 def engaged_channel_report(spark, root, as_of=DEFAULT_REPORT_AS_OF):
     """Messages per channel in the previous epoch hour, highest first."""
-    return ro.engaged_report(facts(spark, root), as_of, "channel")
+    return ro.engaged_report(facts(spark, root, ["channel"]), as_of, "channel")
 
 
 def engaged_user_report(spark, root, as_of=DEFAULT_REPORT_AS_OF):
     """Messages per user in the previous epoch hour, highest first."""
-    return ro.engaged_report(facts(spark, root), as_of, "username")
+    return ro.engaged_report(facts(spark, root, ["username"]), as_of, "username")
 
 
 def popular_channel_report(spark, root, as_of=DEFAULT_REPORT_AS_OF):
@@ -82,21 +85,21 @@ def popular_channel_report(spark, root, as_of=DEFAULT_REPORT_AS_OF):
 
 def chatters_by_channel_hour(spark, root):
     """Distinct chatters and messages per channel and hour."""
-    return eng.chatters_by_channel_hour(facts(spark, root))
+    return eng.chatters_by_channel_hour(facts(spark, root, HOUR_CHAT))
 
 
 def approx_chatters_by_channel_hour(spark, root):
     """Estimated distinct chatters (HLL sketch) and exact messages per channel and hour."""
-    return eng.approx_chatters_by_channel_hour(facts(spark, root))
+    return eng.approx_chatters_by_channel_hour(facts(spark, root, HOUR_CHAT))
 
 
 def popularity_vs_engagement(spark, root):
     """Hourly mean viewers next to messages and chatters of the same channel and hour."""
     return eng.popularity_vs_engagement(ro.viewer_means(popular(spark, root), "hour"),
-                                        eng.chatters_by_channel_hour(facts(spark, root)))
+                                        eng.chatters_by_channel_hour(facts(spark, root, HOUR_CHAT)))
 
 
 def engagement_correlation(spark, root):
     """Per day, the correlation across channels of mean viewers and daily chatters."""
     return eng.engagement_correlation(ro.viewer_means(popular(spark, root), "day"),
-                                      facts(spark, root))
+                                      facts(spark, root, ["dt", "channel", "username"]))
