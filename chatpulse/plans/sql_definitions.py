@@ -442,3 +442,66 @@ SQL_BY_QUERY = {
     "tracked_channel_spells": TRACKED_CHANNEL_SPELLS_SQL,
     "duplicate_messages": DUPLICATE_MESSAGES_SQL,
 }
+
+
+# Anchored rate limit (window 6000 ms, 5 messages): walk each user's anchors
+# recursively - the next anchor is the first message at least 6000 ms after the
+# current one - then number the messages of each window.
+RATE_CTE = r"""
+m AS (
+    SELECT "partition", "offset", ts, username, channel, dt, hours, epoch_us(ts) AS t,
+           row_number() OVER (PARTITION BY username ORDER BY ts, "partition", "offset") AS rn
+    FROM facts WHERE username IS NOT NULL
+),
+anchors AS (
+    SELECT username, rn, t FROM m WHERE rn = 1
+    UNION ALL
+    SELECT a.username, min(m.rn), min(m.t)
+    FROM anchors a JOIN m ON m.username = a.username AND m.t >= a.t + 6000000
+    GROUP BY a.username
+),
+windows AS (
+    SELECT m.*, a.rn AS anchor_rn, a.t AS anchor_t, m.rn - a.rn AS position
+    FROM m ASOF JOIN anchors a ON m.username = a.username AND m.rn >= a.rn
+)"""
+
+RATE_LIMIT_OFFENDERS_SQL = "WITH RECURSIVE" + FACTS_CTE + "," + RATE_CTE + """
+SELECT "partition", "offset", ts, username, channel, make_timestamp(anchor_t) AS window_start
+FROM windows WHERE position >= 5"""
+
+RATE_LIMIT_STATE_SQL = "WITH RECURSIVE" + FACTS_CTE + "," + RATE_CTE + """,
+last AS (SELECT username, max(anchor_rn) AS anchor_rn FROM windows GROUP BY username)
+SELECT w.username, make_timestamp(max(w.anchor_t) FILTER (WHERE w.anchor_rn = l.anchor_rn))
+           AS window_start,
+       CAST(least(count(*) FILTER (WHERE w.anchor_rn = l.anchor_rn), 5) AS BIGINT) AS n,
+       CAST(count(*) FILTER (WHERE w.position >= 5) AS BIGINT) AS flagged
+FROM windows w JOIN last l USING (username) GROUP BY w.username"""
+
+SPAM_SHARE_BY_CHANNEL_HOUR_SQL = "WITH RECURSIVE" + FACTS_CTE + "," + RATE_CTE + """,
+limited AS (SELECT "partition", "offset" FROM windows WHERE position >= 5),
+repeats AS (
+    SELECT "partition", "offset" FROM (
+        SELECT "partition", "offset",
+               lag(ts) OVER (PARTITION BY message ORDER BY ts, "partition", "offset") AS prev_ts
+        FROM facts WHERE message IS NOT NULL)
+    WHERE prev_ts IS NOT NULL
+),
+marked AS (
+    SELECT f.dt, f.hours, f.channel,
+           l."offset" IS NOT NULL AS is_limited, r."offset" IS NOT NULL AS is_repeat
+    FROM facts f
+    LEFT JOIN limited l ON l."partition" = f."partition" AND l."offset" = f."offset"
+    LEFT JOIN repeats r ON r."partition" = f."partition" AND r."offset" = f."offset"
+)
+SELECT dt, hours, channel, count(*) AS messages,
+       CAST(sum(CAST(is_limited AS INTEGER)) AS BIGINT) AS rate_limited,
+       CAST(sum(CAST(is_repeat AS INTEGER)) AS BIGINT) AS repeated,
+       CAST(sum(CAST(is_limited OR is_repeat AS INTEGER)) AS BIGINT) AS flagged,
+       sum(CAST(is_limited OR is_repeat AS INTEGER)) / count(*) AS flagged_share
+FROM marked GROUP BY dt, hours, channel"""
+
+SQL_BY_QUERY.update({
+    "rate_limit_offenders": RATE_LIMIT_OFFENDERS_SQL,
+    "rate_limit_state": RATE_LIMIT_STATE_SQL,
+    "spam_share_by_channel_hour": SPAM_SHARE_BY_CHANNEL_HOUR_SQL,
+})
