@@ -505,3 +505,115 @@ SQL_BY_QUERY.update({
     "rate_limit_state": RATE_LIMIT_STATE_SQL,
     "spam_share_by_channel_hour": SPAM_SHARE_BY_CHANNEL_HOUR_SQL,
 })
+
+
+def _rollup_rows(rollup: str, keys: str, entity: str, source_sql: str) -> str:
+    hours = "hours" if "hours" in keys else "CAST(NULL AS INTEGER)"
+    minutes = "minutes" if "minutes" in keys else "CAST(NULL AS INTEGER)"
+    return (f"SELECT '{rollup}' AS rollup, dt, {hours} AS hours, {minutes} AS minutes, "
+            f"{entity} AS name, count FROM ({source_sql})")
+
+
+_GRAIN_KEYS = {"minute": "dt, hours, minutes", "hour": "dt, hours", "day": "dt"}
+
+
+def _rollup_union(names, where: str = "") -> str:
+    parts = []
+    for name in names:
+        table, grain = name.rsplit("_by_", 1)
+        entity = "username" if table == "chat_username" else "channel"
+        keys = _GRAIN_KEYS[grain]
+        source = (_chat_counts(keys, entity) if table.startswith("chat")
+                  else _viewer_means(keys))
+        label = name if not where else table
+        parts.append(f"SELECT * FROM ({_rollup_rows(label, keys, entity, source)}) {where}")
+    return "\nUNION ALL\n".join(parts)
+
+
+ROLLUP_BACKFILL_JOB_SQL = _rollup_union(
+    [f"{t}_by_{g}" for g in ("minute", "hour", "day")
+     for t in ("chat_channel", "chat_username", "live_channel")])
+
+# Scheduled slices for the default as_of of each job.
+ROLLUP_MINUTE_JOB_SQL = _rollup_union(
+    ["chat_channel_by_minute", "chat_username_by_minute", "live_channel_by_minute"],
+    "WHERE dt = '2025-03-05' AND hours = 21 AND minutes = 0")
+ROLLUP_HOUR_JOB_SQL = _rollup_union(
+    ["chat_channel_by_hour", "chat_username_by_hour", "live_channel_by_hour"],
+    "WHERE dt = '2025-03-05' AND hours = 23")
+ROLLUP_DAY_JOB_SQL = _rollup_union(
+    ["chat_channel_by_day", "chat_username_by_day", "live_channel_by_day"],
+    "WHERE dt = '2025-03-05'")
+
+EPOCH_HOUR_REPORT_JOB_SQL = f"""
+SELECT 'engaged_channel' AS report, hour, channel AS name, CAST(num_messages AS DOUBLE) AS value
+FROM ({ENGAGED_CHANNEL_REPORT_SQL})
+UNION ALL
+SELECT 'engaged_user', hour, username, CAST(num_messages AS DOUBLE) FROM ({ENGAGED_USER_REPORT_SQL})
+UNION ALL
+SELECT 'popular_channel', hour, channel, avg_viewers FROM ({POPULAR_CHANNEL_REPORT_SQL})"""
+
+# Dashboard panels for as_of 2025-03-05 22:10:00.
+_BOARD_MINUTES = _with(FACTS_CTE) + "," + _series(
+    "facts", "2025-03-05 21:11:00", "minute", 60, "count(*)", "minute")
+_BOARD_VIEWER_MINUTES = _with(POPULAR_CTE) + "," + _series(
+    "popular", "2025-03-05 21:11:00", "minute", 60, "sum(viewers)", "minute")
+_BOARD_HOURS = _with(FACTS_CTE) + "," + _series(
+    "facts", "2025-03-04 23:00:00", "hour", 24, "count(*)", "hour")
+_BOARD_VIEWER_HOURS = _with(POPULAR_CTE) + """,
+hourly AS (
+    SELECT date_trunc('hour', ts) AS ts, channel, floor(sum(viewers) / count(*)) AS m
+    FROM popular GROUP BY 1, 2
+),""" + _series("hourly", "2025-03-04 23:00:00", "hour", 24, "sum(m)", "hour")
+_BOARD_DAYS = _with(FACTS_CTE) + """,
+spine AS (
+    SELECT strftime(DATE '2025-02-27' + CAST(i AS INTEGER), '%Y-%m-%d') AS dt FROM range(7) r(i)
+),
+agg AS (SELECT dt, count(*) AS c FROM facts GROUP BY dt)
+SELECT CAST(isodow(CAST(spine.dt AS DATE)) - 1 AS INTEGER) AS slot,
+       strftime(CAST(spine.dt AS DATE), '%a') AS label, spine.dt,
+       CAST(coalesce(agg.c, -1) AS BIGINT) AS count
+FROM spine LEFT JOIN agg USING (dt)"""
+_BOARD_VIEWER_DAYS = _with(POPULAR_CTE) + """,
+daily AS (
+    SELECT dt, channel, floor(sum(viewers) / count(*)) AS m FROM popular GROUP BY 1, 2
+),
+spine AS (
+    SELECT strftime(DATE '2025-02-27' + CAST(i AS INTEGER), '%Y-%m-%d') AS dt FROM range(7) r(i)
+),
+agg AS (SELECT dt, sum(m) AS c FROM daily GROUP BY dt)
+SELECT CAST(isodow(CAST(spine.dt AS DATE)) - 1 AS INTEGER) AS slot,
+       strftime(CAST(spine.dt AS DATE), '%a') AS label, spine.dt,
+       CAST(coalesce(agg.c, -1) AS BIGINT) AS count
+FROM spine LEFT JOIN agg USING (dt)"""
+
+DASHBOARD_JOB_SQL = f"""
+SELECT 'chat_minute' AS panel, slot AS position, strftime(bucket_start, '%Y-%m-%d %H:%M') AS label,
+       count AS value FROM ({_BOARD_MINUTES})
+UNION ALL SELECT 'viewer_minute', slot, strftime(bucket_start, '%Y-%m-%d %H:%M'), count
+FROM ({_BOARD_VIEWER_MINUTES})
+UNION ALL SELECT 'chat_hour', slot, strftime(bucket_start, '%Y-%m-%d %H:%M'), count
+FROM ({_BOARD_HOURS})
+UNION ALL SELECT 'viewer_hour', slot, strftime(bucket_start, '%Y-%m-%d %H:%M'), count
+FROM ({_BOARD_VIEWER_HOURS})
+UNION ALL SELECT 'chat_weekday', slot, label, count FROM ({_BOARD_DAYS})
+UNION ALL SELECT 'viewer_weekday', slot, label, count FROM ({_BOARD_VIEWER_DAYS})
+UNION ALL SELECT 'top_popular_channels', rank, channel, count FROM ({TOP_POPULAR_CHANNELS_SQL})
+UNION ALL SELECT 'top_engaged_channels', rank, channel, count FROM ({TOP_ENGAGED_CHANNELS_SQL})
+UNION ALL SELECT 'top_engaged_users', rank, username, count FROM ({TOP_ENGAGED_USERS_SQL})"""
+
+SNAPSHOT_POLLER_JOB_SQL = f"SELECT * FROM ({SNAPSHOT_FLATTEN_SQL}) WHERE viewers >= 10000"
+
+SQL_BY_QUERY.update({
+    "chat_collector_job": IRC_MESSAGES_SQL,
+    "snapshot_poller_job": SNAPSHOT_POLLER_JOB_SQL,
+    "chat_stream_job": CHAT_DECODE_SQL,
+    "stream_channel_minute": CHAT_CHANNEL_BY_MINUTE_SQL,
+    "stream_username_minute": CHAT_USERNAME_BY_MINUTE_SQL,
+    "rollup_minute_job": ROLLUP_MINUTE_JOB_SQL,
+    "rollup_hour_job": ROLLUP_HOUR_JOB_SQL,
+    "rollup_day_job": ROLLUP_DAY_JOB_SQL,
+    "rollup_backfill_job": ROLLUP_BACKFILL_JOB_SQL,
+    "epoch_hour_report_job": EPOCH_HOUR_REPORT_JOB_SQL,
+    "dashboard_job": DASHBOARD_JOB_SQL,
+})
