@@ -1,0 +1,109 @@
+"""Anchored windows of very large segments, without a sequential pass.
+
+For the rate limit, a segment's windows start at anchors: the first message,
+then repeatedly the first message at least ``window`` later.  Folding a
+segment in order is cheap but runs in one task, which is too slow when one
+user never pauses and holds a large share of all messages.
+
+Here the anchors are found with pointer doubling instead:
+
+1. number the messages of each segment (blocked by hour, see ``sequence``);
+2. for every message ``i`` find ``next(i)``, the first message at or after
+   ``t_i + window``, with a probe row per message and windows bounded by hour;
+3. build the jump tables ``next^(2^k)`` by joining the table with itself;
+4. expand the anchor set from the first message with those jumps, from the
+   largest power down, which yields exactly the orbit of the first message.
+
+Every join is keyed by ``(user, segment, index)``, unique per message, so a
+hot user spreads over all tasks.  Each round is checkpointed to cut lineage.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from chatpulse.functions.time import US_PER_HOUR
+from chatpulse.operators.sequence import running_max_before, sequence_number
+
+KEYS = ["username", "_seg"]
+ORDER = ["_ts_us", "partition", "offset"]
+
+
+def _block(col: str):
+    return F.floor(F.col(col) / F.lit(US_PER_HOUR))
+
+
+def _checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
+    return df.checkpoint(eager=True)
+
+
+def number_messages(rows: DataFrame) -> DataFrame:
+    """Add ``_i``, the 1-based position of each message in its segment."""
+    rows = rows.withColumn("_block", _block("_ts_us"))
+    return sequence_number(rows, KEYS, ORDER, "_block", "_i")
+
+
+def next_positions(numbered: DataFrame, window_us: int) -> DataFrame:
+    """``(keys, _i, _next)``: the first message at or after ``t_i + window`` (null if none)."""
+    data = numbered.select(*KEYS, "_block", F.col("_ts_us").alias("_t"), "_i",
+                           F.lit(None).cast("long").alias("_src"), F.lit(1).alias("_kind"))
+    target = F.col("_ts_us") + F.lit(window_us)
+    probes = numbered.select(*KEYS, F.floor(target / F.lit(US_PER_HOUR)).alias("_block"),
+                             target.alias("_t"), F.lit(None).cast("long").alias("_i"),
+                             F.col("_i").alias("_src"), F.lit(0).alias("_kind"))
+    ahead = (Window.partitionBy(*KEYS, "_block").orderBy("_t", "_kind", "_i")
+             .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    found = (data.unionByName(probes)
+             .withColumn("_hit", F.min("_i").over(ahead))
+             .where(F.col("_kind") == 0)
+             .select(*KEYS, "_block", "_src", "_hit"))
+    # No later message in the probe's hour: the next one is the first after that
+    # hour, i.e. one past the last position of the hour (or of the source hour,
+    # when the probe's hour is empty).
+    last = numbered.groupBy(*KEYS, "_block").agg(F.max("_i").alias("_last"))
+    sizes = numbered.groupBy(*KEYS).agg(F.max("_i").alias("_n"))
+    src = numbered.select(*KEYS, F.col("_i").alias("_src"), F.col("_block").alias("_src_block"))
+    out = (found.join(src, [*KEYS, "_src"])
+           .join(last, [*KEYS, "_block"], "left")
+           .join(last.withColumnRenamed("_block", "_src_block")
+                 .withColumnRenamed("_last", "_src_last"), [*KEYS, "_src_block"], "left")
+           .join(sizes, KEYS))
+    after = F.coalesce(F.col("_last"), F.col("_src_last")) + 1
+    nxt = F.coalesce(F.col("_hit"), F.when(after <= F.col("_n"), after))
+    return out.select(*KEYS, F.col("_src").alias("_i"), nxt.alias("_next"))
+
+
+def anchor_positions(jumps: DataFrame, levels: int) -> DataFrame:
+    """``(keys, _i)`` of every anchor: the orbit of position 1 under ``_next``."""
+    table = _checkpoint(jumps.select(*KEYS, "_i", F.col("_next").alias("j0")))
+    for k in range(1, levels + 1):
+        prev = f"j{k - 1}"
+        step = table.select(*KEYS, F.col("_i").alias(prev), F.col(prev).alias(f"j{k}"))
+        table = _checkpoint(table.join(step, [*KEYS, prev], "left"))
+    anchors = _checkpoint(table.where(F.col("_i") == 1).select(*KEYS, "_i"))
+    for k in range(levels, -1, -1):
+        jumped = (anchors.join(table.select(*KEYS, "_i", f"j{k}"), [*KEYS, "_i"])
+                  .where(F.col(f"j{k}").isNotNull())
+                  .select(*KEYS, F.col(f"j{k}").alias("_i")))
+        anchors = _checkpoint(anchors.unionByName(jumped).distinct())
+    return anchors
+
+
+def anchored_windows(rows: DataFrame, window_us: int, levels: int) -> DataFrame:
+    """Rows with ``_position`` in their window and ``_start_us`` of its anchor.
+
+    ``rows`` holds ``username, _seg, partition, offset, _ts_us, channel``;
+    ``levels`` must satisfy ``2 ** (levels + 1) > largest segment size``.
+    """
+    numbered = _checkpoint(number_messages(rows))
+    anchors = anchor_positions(next_positions(numbered, window_us), levels)
+    marked = (numbered.join(anchors.withColumn("_is_anchor", F.lit(True)), [*KEYS, "_i"], "left")
+              .withColumn("_mark", F.when(F.col("_is_anchor"), F.col("_i"))))
+    marked = running_max_before(marked, KEYS, ["_i"], "_block", "_mark", "_prior")
+    marked = marked.withColumn("_anchor", F.coalesce(F.col("_mark"), F.col("_prior")))
+    starts = numbered.select(*KEYS, F.col("_i").alias("_anchor"),
+                             F.col("_ts_us").alias("_start_us"))
+    return (marked.join(starts, [*KEYS, "_anchor"])
+            .withColumn("_position", F.col("_i") - F.col("_anchor")))

@@ -298,3 +298,24 @@ def test_repeats_across_hour_blocks(spark):
     horizon = {r["offset"] for r in mo.duplicate_messages(chat_ops.chat_facts(df), 60).collect()}
     assert horizon == {3}
 
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_rate_limit_by_doubling_matches_sequential_fold(spark, seed):
+    rng = random.Random(seed)
+    items, t = [], 0
+    for i in range(400):
+        t += rng.choice([0, 1, 300, 1200, 2500, 5999, 6000, 7000, 3_700_000])
+        items.append((i, t, chat(rng.choice(["al", "bo"]), "x"), rng.randint(0, 2)))
+    facts = chat_ops.chat_facts(records(spark, items))
+    got = sorted((r["partition"], r["offset"],
+                  int((r["window_start"].replace(tzinfo=UTC) - T0).total_seconds() * 1000))
+                 for r in mo.rate_limit_offenders(facts, hot_segment_rows=0).collect())
+    state = sorted((r["username"], r["n"], r["flagged"],
+                    int((r["window_start"].replace(tzinfo=UTC) - T0).total_seconds() * 1000))
+                   for r in mo.rate_limit_state(facts, hot_segment_rows=0).collect())
+    flags, final = brute.rate_limit(brute_facts(items))
+    t0 = brute.us(T0) // 1000
+    assert got == sorted((f["partition"], f["offset"], f["window_start_ms"] - t0) for f in flags)
+    assert state == sorted((s["username"], s["n"], s["flagged"], s["window_start_ms"] - t0)
+                           for s in final)
