@@ -7,9 +7,9 @@ user never pauses and holds a large share of all messages.
 
 Here the anchors are found with pointer doubling instead:
 
-1. number the messages of each segment (blocked by hour, see ``sequence``);
+1. number the messages of each segment (blocked by time, see ``sequence``);
 2. for every message ``i`` find ``next(i)``, the first message at or after
-   ``t_i + window``, with a probe row per message and windows bounded by hour;
+   ``t_i + window``, with a probe row per message and windows bounded by block;
 3. build the jump tables ``next^(2^k)`` by joining the table with itself;
 4. expand the anchor set from the first message with those jumps, from the
    largest power down, which yields exactly the orbit of the first message.
@@ -23,15 +23,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatpulse.functions.time import US_PER_HOUR
 from chatpulse.operators.sequence import running_max_before, sequence_number
 
 KEYS = ["username", "_seg"]
 ORDER = ["_ts_us", "partition", "offset"]
 
 
-def _block(col: str):
-    return F.floor(F.col(col) / F.lit(US_PER_HOUR))
+def _block(col: str, block_us: int):
+    return F.floor(F.col(col) / F.lit(block_us))
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -39,18 +38,21 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def number_messages(rows: DataFrame) -> DataFrame:
+def number_messages(rows: DataFrame, block_us: int) -> DataFrame:
     """Add ``_i``, the 1-based position of each message in its segment."""
-    rows = rows.withColumn("_block", _block("_ts_us"))
+    rows = rows.withColumn("_block", _block("_ts_us", block_us))
     return sequence_number(rows, KEYS, ORDER, "_block", "_i")
 
 
-def next_positions(numbered: DataFrame, window_us: int) -> DataFrame:
-    """``(keys, _i, _next)``: the first message at or after ``t_i + window`` (null if none)."""
+def next_positions(numbered: DataFrame, window_us: int, block_us: int) -> DataFrame:
+    """``(keys, _i, _next)``: the first message at or after ``t_i + window`` (null if none).
+
+    ``block_us >= window_us``, so a probe lands in its message's block or the next.
+    """
     data = numbered.select(*KEYS, "_block", F.col("_ts_us").alias("_t"), "_i",
                            F.lit(None).cast("long").alias("_src"), F.lit(1).alias("_kind"))
     target = F.col("_ts_us") + F.lit(window_us)
-    probes = numbered.select(*KEYS, F.floor(target / F.lit(US_PER_HOUR)).alias("_block"),
+    probes = numbered.select(*KEYS, F.floor(target / F.lit(block_us)).alias("_block"),
                              target.alias("_t"), F.lit(None).cast("long").alias("_i"),
                              F.col("_i").alias("_src"), F.lit(0).alias("_kind"))
     ahead = (Window.partitionBy(*KEYS, "_block").orderBy("_t", "_kind", "_i")
@@ -59,9 +61,9 @@ def next_positions(numbered: DataFrame, window_us: int) -> DataFrame:
              .withColumn("_hit", F.min("_i").over(ahead))
              .where(F.col("_kind") == 0)
              .select(*KEYS, "_block", "_src", "_hit"))
-    # No later message in the probe's hour: the next one is the first after that
-    # hour, i.e. one past the last position of the hour (or of the source hour,
-    # when the probe's hour is empty).
+    # No later message in the probe's block: the next one is the first after that
+    # block, i.e. one past the last position of the block (or of the source
+    # block, when the probe's block is empty).
     last = numbered.groupBy(*KEYS, "_block").agg(F.max("_i").alias("_last"))
     sizes = numbered.groupBy(*KEYS).agg(F.max("_i").alias("_n"))
     src = numbered.select(*KEYS, F.col("_i").alias("_src"), F.col("_block").alias("_src_block"))
@@ -91,14 +93,16 @@ def anchor_positions(jumps: DataFrame, levels: int) -> DataFrame:
     return anchors
 
 
-def anchored_windows(rows: DataFrame, window_us: int, levels: int) -> DataFrame:
+def anchored_windows(rows: DataFrame, window_us: int, levels: int, block_us: int) -> DataFrame:
     """Rows with ``_position`` in their window and ``_start_us`` of its anchor.
 
     ``rows`` holds ``username, _seg, partition, offset, _ts_us, channel``;
     ``levels`` must satisfy ``2 ** (levels + 1) > largest segment size``.
     """
-    numbered = _checkpoint(number_messages(rows))
-    anchors = anchor_positions(next_positions(numbered, window_us), levels)
+    if block_us < window_us:
+        raise ValueError("block_us must be at least window_us")
+    numbered = _checkpoint(number_messages(rows, block_us))
+    anchors = anchor_positions(next_positions(numbered, window_us, block_us), levels)
     marked = (numbered.join(anchors.withColumn("_is_anchor", F.lit(True)), [*KEYS, "_i"], "left")
               .withColumn("_mark", F.when(F.col("_is_anchor"), F.col("_i"))))
     marked = running_max_before(marked, KEYS, ["_i"], "_block", "_mark", "_prior")
