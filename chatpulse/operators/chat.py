@@ -24,8 +24,12 @@ OFFSET_BLOCK = 1 << 16
 
 
 def dedup_records(records: DataFrame) -> DataFrame:
-    """One row per ``(partition, offset)``; replayed copies are identical."""
-    return records.dropDuplicates(POSITION)
+    """One row per ``(partition, offset)``.
+
+    Replayed copies are identical rows, so a plain ``distinct()`` removes them
+    with a hash aggregate (no sort of the binary payloads).
+    """
+    return records.distinct()
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -70,7 +74,7 @@ def bad_records(records: DataFrame) -> DataFrame:
     return (records.withColumn("_parsed", parsed_payload("value"))
             .select("partition", "offset", "timestamp", "value", reason.alias("reason"))
             .where(F.col("reason").isNotNull())
-            .dropDuplicates(POSITION))
+            .distinct())
 
 
 def late_records(records: DataFrame, delay_seconds: float = 60.0,

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatpulse.functions.time import (US_PER_DAY, US_PER_HOUR, US_PER_MINUTE, WEEKDAY_LABELS,
-                                      day_number, dt_text, floor_us, parse_as_of, truncate,
-                                      ts_literal)
+                                      dt_text, floor_us, parse_as_of, truncate, ts_literal)
 from chatpulse.operators.rollups import time_range_filter
 
 EMPTY = -1
@@ -99,6 +98,3 @@ def weekday_series(day_rollup: DataFrame, as_of, n: int = 7) -> DataFrame:
                     F.coalesce(F.col("count").cast("long"), F.lit(EMPTY).cast("long")).alias("count"))
             .orderBy("slot"))
 
-
-__all__ = ["densify", "chat_minute_series", "viewer_minute_series", "hour_series",
-           "weekday_series", "series_range", "day_number"]
