@@ -71,12 +71,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def shared_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
     """A stable output folder for ``job`` under the shared checkpoint root.
 
-    The folder is derived from the job name and the input location, so a
-    rerun over the same input lands in the same place and replaces its own
-    output instead of adding to it.
+    The folder is derived from the library version, the job name and the
+    input location, so a rerun over the same input lands in the same place
+    and replaces its own output instead of adding to it, while a new version
+    never resumes a stream checkpoint written by an older one.
     """
-    root = checkpoint_root(spark)
+    from chatpulse import __version__
+
+    root = f"{checkpoint_root(spark)}/chatpulse-{__version__}"
     if source is None:
-        return f"{root}/chatpulse/{job}"
+        return f"{root}/{job}"
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return f"{root}/chatpulse/{job}/{digest}"
+    return f"{root}/{job}/{digest}"

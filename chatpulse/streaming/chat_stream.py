@@ -5,7 +5,8 @@ Each micro-batch goes through ``foreachBatch``:
 1. decode the records into chat facts (one per topic position in the batch);
 2. drop positions already archived by an earlier batch - replayed copies
    share position and timestamp, so only the archive partitions ``(dt,
-   hours)`` the batch touches, and only its offset range, are read;
+   hours)`` the batch touches, and only its offset range per topic
+   partition, are read;
 3. append the new facts to the Parquet archive (partitioned by ``dt,
    hours``), tagged with the batch id;
 4. for each keyed minute table (per channel, per user, estimated chatters per
@@ -96,13 +97,21 @@ def archive_batch(facts: DataFrame, batch_id: int, paths: ChatStreamPaths) -> Da
     """
     spark = facts.sparkSession
     facts = facts.persist()
-    bounds = facts.agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).first()
-    if bounds["lo"] is None:
+    # One (lo, hi) offset range per topic partition: the list is as long as the
+    # topic has partitions, a fixed setting, and the predicate prunes row groups.
+    bounds = (facts.groupBy("partition")
+              .agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect())
+    if not bounds:
         facts.unpersist()
         return facts
+    in_range = None
+    for b in bounds:
+        term = ((F.col("partition") == F.lit(b["partition"]))
+                & F.col("offset").between(b["lo"], b["hi"]))
+        in_range = term if in_range is None else in_range | term
     touched = facts.select("dt", "hours").distinct()
     stored = (read_stored(spark, paths.archive, ARCHIVE_SCHEMA)
-              .where(F.col("offset").between(bounds["lo"], bounds["hi"]))
+              .where(in_range)
               .join(touched, ["dt", "hours"], "left_semi")
               .select("partition", "offset", "batch_id"))
     other = stored.where(F.col("batch_id") != batch_id).select("partition", "offset")
