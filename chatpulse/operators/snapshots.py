@@ -47,26 +47,35 @@ def poll_streams(polls: DataFrame) -> DataFrame:
             .select("ts", F.col("pos").cast("int").alias("pos"), "s.id", "s.viewers", "s.channel"))
 
 
+def last_listing_per_id(streams: Column) -> Column:
+    """The streams of one poll with each id kept once, at its last listing.
+
+    Done inside the row: the array is reversed and an element is kept when
+    its id first occurs at its own position (quadratic in the listing, which
+    holds at most about 100 streams).
+    """
+    reverse = F.reverse(streams)
+    ids = F.transform(reverse, lambda s: s["id"])
+    return F.filter(reverse, lambda s, i: F.array_position(ids, s["id"]) == i + 1)
+
+
 def snapshot_flatten(polls: DataFrame) -> DataFrame:
     """The 24-column snapshot layout, one row per ``(ts, id)`` of each poll.
 
     If a poll lists an id twice the later element wins, as a keyed store
-    overwrites earlier writes.
+    overwrites earlier writes.  Only the removal of polls landed twice
+    shuffles; the rest is row-local.
     """
     exploded = (distinct_polls(polls)
-                .select("ts", F.posexplode("streams").alias("pos", "s")))
+                .select("ts", F.explode(last_listing_per_id(F.col("streams"))).alias("s")))
     fields = {name: F.col("s")[name] for name in _STREAM_FIELDS}
     fields.update({name: F.col("s")["channel"][name] for name in _CHANNEL_FIELDS})
     fields["channel"] = F.col("s")["channel"]["name"]
     fields["id"] = F.col("s")["id"].cast("string")
-    flat = exploded.select("ts", "pos", *[c.alias(n) for n, c in fields.items()])
-    payload = [c for c in flat.columns if c not in ("ts", "id", "pos")]
-    latest = (flat.groupBy("ts", "id")
-              .agg(F.max_by(F.struct(*payload), F.col("pos")).alias("r"))
-              .select("ts", "id", "r.*"))
     ts = F.col("ts")
-    return (latest.withColumns({"hours": hour_of(ts), "minutes": minute_of(ts), "dt": dt_of(ts)})
-            .select(*SNAPSHOT_COLUMNS))
+    fields.update({"hours": hour_of(ts), "minutes": minute_of(ts), "dt": dt_of(ts)})
+    return exploded.select("ts", *[c.alias(n) for n, c in fields.items()]).select(
+        *SNAPSHOT_COLUMNS)
 
 
 def popular_snapshots(snapshots: DataFrame, min_viewers: int = POPULAR_MIN_VIEWERS) -> DataFrame:

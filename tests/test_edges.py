@@ -319,3 +319,22 @@ def test_rate_limit_by_doubling_matches_sequential_fold(spark, seed):
     assert got == sorted((f["partition"], f["offset"], f["window_start_ms"] - t0) for f in flags)
     assert state == sorted((s["username"], s["n"], s["flagged"], s["window_start_ms"] - t0)
                            for s in final)
+
+
+def test_flatten_keeps_last_listing_of_an_id(spark):
+    def stream(sid, viewers, name):
+        return {"id": sid, "viewers": viewers, "game": None, "broadcast_platform": None,
+                "created_at": None, "average_fps": None,
+                "channel": {"name": name, "display_name": None, "status": None,
+                            "description": None, "logo": None, "language": None,
+                            "broadcaster_language": None, "followers": None, "views": None,
+                            "updated_at": None, "partner": None, "mature": None,
+                            "private_video": None, "privacy_options_enabled": None}}
+
+    rows = [{"ts": T0, "streams": [stream(7, 20_000, "a"), stream(8, 15_000, "b"),
+                                   stream(7, 12_000, "c")]},
+            {"ts": T0 + timedelta(minutes=1), "streams": []},
+            {"ts": T0 + timedelta(minutes=2), "streams": None}]
+    flat = sn.snapshot_flatten(spark.createDataFrame(rows, STREAM_POLLS)).collect()
+    assert sorted((r["id"], r["viewers"], r["channel"]) for r in flat) == [
+        ("7", 12_000, "c"), ("8", 15_000, "b")]
