@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from chatpulse.functions.irc import channel_without_hash
 
 HOUR_KEYS = ["dt", "hours", "channel"]
-# Sketch size for estimated distinct chatters (2^12 registers, about 1.6% error).
-HLL_LG_K = 12
+# Sketch size for estimated distinct chatters: 2^14 registers, about 0.8% relative
+# error, so a 5% per-row bound sits near six standard errors.
+HLL_LG_K = 14
 
 
 def chatters_by_channel_hour(facts: DataFrame) -> DataFrame:

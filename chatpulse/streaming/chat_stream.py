@@ -34,7 +34,7 @@ from chatpulse.sources.sinks import read_stored
 from chatpulse.sources.schemas import CHAT_FACT_COLUMNS
 
 MINUTE_KEYS = ["dt", "hours", "minutes"]
-HLL_LG_K = 12
+HLL_LG_K = 14
 
 ARCHIVE_SCHEMA = T.StructType([
     T.StructField("partition", T.IntegerType()),
