@@ -30,11 +30,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chatpulse.operators.chat import chat_facts
+from chatpulse.operators.engagement import HLL_LG_K
 from chatpulse.sources.sinks import read_stored
 from chatpulse.sources.schemas import CHAT_FACT_COLUMNS
 
 MINUTE_KEYS = ["dt", "hours", "minutes"]
-HLL_LG_K = 14
 
 ARCHIVE_SCHEMA = T.StructType([
     T.StructField("partition", T.IntegerType()),
