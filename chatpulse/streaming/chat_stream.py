@@ -125,7 +125,7 @@ def archive_batch(facts: DataFrame, batch_id: int, paths: ChatStreamPaths) -> Da
     return new
 
 
-def _latest(log: DataFrame, keys, value_cols) -> DataFrame:
+def latest_per_key(log: DataFrame, keys, value_cols) -> DataFrame:
     """Per key, the values written by the highest batch id."""
     return (log.groupBy(*keys)
             .agg(F.max_by(F.struct(*value_cols), F.col("batch_id")).alias("_v"))
@@ -141,12 +141,12 @@ def update_counts(new: DataFrame, batch_id: int, path: str, entity: str) -> None
     prior_log = (read_stored(spark, path, counts_schema(entity))
                  .join(touched, ["dt", "hours"], "left_semi")
                  .where(F.col("batch_id") < batch_id))
-    prior = _latest(prior_log, keys, ["count"])
+    prior = latest_per_key(prior_log, keys, ["count"])
     merged = (_null_safe_join(delta.alias("d"), prior.alias("p"), keys, "left")
               .select(*[F.col(f"d.{k}").alias(k) for k in keys],
                       (F.coalesce(F.col("p.count"), F.lit(0)) + F.col("d._delta"))
                       .cast("long").alias("count")))
-    _write_log(merged.withColumn("batch_id", F.lit(batch_id).cast("long")),
+    write_batch_log(merged.withColumn("batch_id", F.lit(batch_id).cast("long")),
                path, counts_schema(entity))
 
 
@@ -161,17 +161,17 @@ def update_chatters(new: DataFrame, batch_id: int, path: str) -> None:
     prior_log = (read_stored(spark, path, counts_schema("channel", sketch=True))
                  .join(touched, ["dt", "hours"], "left_semi")
                  .where(F.col("batch_id") < batch_id))
-    prior = _latest(prior_log, keys, ["count", "sketch"])
+    prior = latest_per_key(prior_log, keys, ["count", "sketch"])
     merged = _null_safe_join(delta.alias("d"), prior.alias("p"), keys, "left").select(
         *[F.col(f"d.{k}").alias(k) for k in keys],
         (F.coalesce(F.col("p.count"), F.lit(0)) + F.col("d._delta")).cast("long").alias("count"),
         F.when(F.col("p.sketch").isNull(), F.col("d._sketch"))
         .otherwise(F.hll_union(F.col("p.sketch"), F.col("d._sketch"))).alias("sketch"))
-    _write_log(merged.withColumn("batch_id", F.lit(batch_id).cast("long")),
+    write_batch_log(merged.withColumn("batch_id", F.lit(batch_id).cast("long")),
                path, counts_schema("channel", sketch=True))
 
 
-def _write_log(df: DataFrame, path: str, schema: T.StructType) -> None:
+def write_batch_log(df: DataFrame, path: str, schema: T.StructType) -> None:
     (df.select(*schema.fieldNames()).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("dt", "hours", "batch_id").parquet(path))
@@ -216,7 +216,7 @@ def minute_counts(spark: SparkSession, root: str, entity: str) -> DataFrame:
     """The keyed minute table: the latest count per ``(dt, hours, minutes, entity)``."""
     log = read_stored(spark, ChatStreamPaths(root).counts(entity), counts_schema(entity))
     keys = MINUTE_KEYS + [entity]
-    return _latest(log, keys, ["count"]).select(*keys, "count")
+    return latest_per_key(log, keys, ["count"]).select(*keys, "count")
 
 
 def minute_chatters(spark: SparkSession, root: str) -> DataFrame:
@@ -224,7 +224,7 @@ def minute_chatters(spark: SparkSession, root: str) -> DataFrame:
     log = read_stored(spark, ChatStreamPaths(root).chatters,
                       counts_schema("channel", sketch=True))
     keys = MINUTE_KEYS + ["channel"]
-    latest = _latest(log, keys, ["count", "sketch"])
+    latest = latest_per_key(log, keys, ["count", "sketch"])
     return latest.select(*keys, F.hll_sketch_estimate("sketch").cast("long").alias("chatters"),
                          F.col("count").alias("messages"))
 

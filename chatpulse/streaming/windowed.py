@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from chatpulse.functions.time import dt_of, hour_of, minute_of
 from chatpulse.operators.chat import decode_records
 from chatpulse.sources.sinks import read_stored
-from chatpulse.streaming.chat_stream import MINUTE_KEYS, _latest, _write_log, counts_schema
+from chatpulse.streaming.chat_stream import MINUTE_KEYS, latest_per_key, write_batch_log, counts_schema
 
 
 def windowed_minute_counts(records: DataFrame, entity: str, delay: str) -> DataFrame:
@@ -35,7 +35,7 @@ def start_windowed_counts(records: DataFrame, entity: str, delay: str, path: str
                           checkpoint: str, trigger_seconds: int | None = 60):
     """Run ``windowed_minute_counts`` in update mode into a keyed log at ``path``."""
     def sink(df, batch_id):
-        _write_log(df.withColumn("batch_id", F.lit(batch_id).cast("long")), path,
+        write_batch_log(df.withColumn("batch_id", F.lit(batch_id).cast("long")), path,
                    counts_schema(entity))
 
     writer = (windowed_minute_counts(records, entity, delay).writeStream
@@ -51,4 +51,4 @@ def start_windowed_counts(records: DataFrame, entity: str, delay: str, path: str
 def latest_windowed_counts(spark, path: str, entity: str) -> DataFrame:
     log = read_stored(spark, path, counts_schema(entity))
     keys = MINUTE_KEYS + [entity]
-    return _latest(log, keys, ["count"]).select(*keys, "count")
+    return latest_per_key(log, keys, ["count"]).select(*keys, "count")
