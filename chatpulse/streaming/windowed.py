@@ -18,11 +18,19 @@ from chatpulse.sources.sinks import read_stored
 from chatpulse.streaming.chat_stream import MINUTE_KEYS, latest_per_key, write_batch_log, counts_schema
 
 
+def chat_watermark(records: DataFrame, delay: str = "1 minute") -> DataFrame:
+    """Decoded chat facts with an event-time watermark of ``delay`` on ``ts``.
+
+    Topic positions seen twice within the watermark are dropped.
+    """
+    return (decode_records(records)
+            .withWatermark("ts", delay)
+            .dropDuplicatesWithinWatermark(["partition", "offset"]))
+
+
 def windowed_minute_counts(records: DataFrame, entity: str, delay: str) -> DataFrame:
     """Streaming ``(dt, hours, minutes, entity, count)`` with watermark ``delay``."""
-    facts = (decode_records(records)
-             .withWatermark("ts", delay)
-             .dropDuplicatesWithinWatermark(["partition", "offset"]))
+    facts = chat_watermark(records, delay)
     counts = facts.groupBy(F.window("ts", "1 minute").alias("w"), entity).agg(
         F.count(F.lit(1)).alias("count"))
     start = F.col("w.start")
