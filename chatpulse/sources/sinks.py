@@ -30,7 +30,12 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType,
         raise
 
 
-def _clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Hash-cluster rows by partition columns before a partitioned write.
+
+    Each partition folder then receives one file rather than one per task;
+    the task count stays at the session's shuffle partitions.
+    """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(n, *partition_by)
 
@@ -43,7 +48,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
     session's shuffle-partition count (kept as is, so writers stay parallel),
     so each partition folder receives one file instead of one per task.
     """
-    (_clustered(df, partition_by).write.format(fmt).mode("overwrite")
+    (clustered(df, partition_by).write.format(fmt).mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).save(path))
 
@@ -61,7 +66,7 @@ def append_new_keys(df: DataFrame, path: str, keys: Sequence[str], partition_by:
     touched = fresh.select(*partition_by).distinct()
     existing = stored.join(touched, list(partition_by), "left_semi").select(*keys)
     new_rows = fresh.join(existing, list(keys), "left_anti").select(*schema.fieldNames())
-    (_clustered(new_rows, partition_by).write.format(fmt).mode("append")
+    (clustered(new_rows, partition_by).write.format(fmt).mode("append")
      .partitionBy(*partition_by).save(path))
 
 

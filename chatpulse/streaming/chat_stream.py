@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from chatpulse.operators.chat import chat_facts
 from chatpulse.operators.engagement import HLL_LG_K
-from chatpulse.sources.sinks import read_stored
+from chatpulse.sources.sinks import clustered, read_stored
 from chatpulse.sources.schemas import CHAT_FACT_COLUMNS
 
 MINUTE_KEYS = ["dt", "hours", "minutes"]
@@ -118,8 +118,9 @@ def archive_batch(facts: DataFrame, batch_id: int, paths: ChatStreamPaths) -> Da
     mine = stored.where(F.col("batch_id") == batch_id).select("partition", "offset")
     new = facts.join(other, ["partition", "offset"], "left_anti").persist()
     to_write = new.join(mine, ["partition", "offset"], "left_anti")
-    (to_write.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .select(*ARCHIVE_SCHEMA.fieldNames())
+    archived = (to_write.withColumn("batch_id", F.lit(batch_id).cast("long"))
+                .select(*ARCHIVE_SCHEMA.fieldNames()))
+    (clustered(archived, ["dt", "hours"])
      .write.mode("append").partitionBy("dt", "hours").parquet(paths.archive))
     facts.unpersist()
     return new
@@ -172,7 +173,8 @@ def update_chatters(new: DataFrame, batch_id: int, path: str) -> None:
 
 
 def write_batch_log(df: DataFrame, path: str, schema: T.StructType) -> None:
-    (df.select(*schema.fieldNames()).write.mode("overwrite")
+    (clustered(df.select(*schema.fieldNames()), ["dt", "hours", "batch_id"])
+     .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("dt", "hours", "batch_id").parquet(path))
 
