@@ -76,3 +76,22 @@ def test_stream_queries_over_whole_topic(spark, root, tmp_path):
     want = {(r["partition"], r["offset"]) for r in batch.collect()}
     # One micro-batch holds the whole topic in time order, so the fold sees ordered input.
     assert got == want
+
+
+def test_repeat_stream_and_spam_monitor_equal_batch_on_one_batch(spark, root, tmp_path):
+    horizon = 600
+    repeats = streams.duplicate_message_stream(spark, root, out=str(tmp_path / "d"),
+                                               horizon_seconds=horizon, delay="7 hours")
+    batch = moderation.duplicate_messages(spark, root, horizon_seconds=horizon)
+    same_rows(repeats, batch.collect())
+    monitor = streams.spam_monitor_job(spark, root, out=str(tmp_path / "m"),
+                                       horizon_seconds=horizon, delay="7 hours")
+    got = {(r["check"], r["partition"], r["offset"]) for r in monitor.collect()}
+    want = ({("repeated", r["partition"], r["offset"]) for r in batch.collect()}
+            | {("rate_limit", r["partition"], r["offset"])
+               for r in moderation.rate_limit_offenders(spark, root).collect()})
+    assert got == want
+    # A restart over the same landed records adds no flag.
+    again = streams.spam_monitor_job(spark, root, out=str(tmp_path / "m"),
+                                     horizon_seconds=horizon, delay="7 hours")
+    assert again.count() == len(want)
