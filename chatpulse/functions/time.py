@@ -89,7 +89,3 @@ def hour_text(us: int) -> str:
     """UTC ``yyyy-MM-dd HH:mm:ss`` of epoch microseconds."""
     return datetime.fromtimestamp(us // US_PER_SECOND, tz=timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
 
-
-def utc_text(ts, pattern: str) -> Column:
-    """Format a timestamp in UTC whatever the session zone."""
-    return F.date_format(F.to_utc_timestamp(_col(ts), F.current_timezone()), pattern)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chatpulse.functions.payload import bad_record_reason, decode_payload, parsed_payload
 from chatpulse.functions.time import US_PER_SECOND
-from chatpulse.functions.time import dt_of, hour_of, minute_of
+from chatpulse.functions.time import time_buckets
 from chatpulse.operators.sequence import running_max_before
 from chatpulse.sources.schemas import CHAT_FACT_COLUMNS
 
@@ -38,13 +38,12 @@ def decode_records(records: DataFrame) -> DataFrame:
     The JSON text is parsed once into a column; the fields are read from it.
     """
     payload = decode_payload("value", F.col("_parsed"))
-    ts = F.col("timestamp")
-    return records.withColumn("_parsed", parsed_payload("value")).select(
-        "partition", "offset", ts.alias("ts"),
+    decoded = records.withColumn("_parsed", parsed_payload("value")).select(
+        "partition", "offset", F.col("timestamp").alias("ts"),
         payload["username"].alias("username"),
         payload["channel"].alias("channel"),
-        payload["message"].alias("message"),
-        dt_of(ts).alias("dt"), hour_of(ts).alias("hours"), minute_of(ts).alias("minutes"))
+        payload["message"].alias("message"))
+    return time_buckets(decoded, "ts")
 
 
 def chat_facts(records: DataFrame, columns=None) -> DataFrame:

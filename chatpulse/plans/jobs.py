@@ -33,13 +33,6 @@ from chatpulse.sources.sinks import (append_new_keys, overwrite_partitions, publ
 # Fact columns the rollups and dashboard panels read.
 ROLLUP_FACTS = ["dt", "hours", "minutes", "channel", "username"]
 
-ROLLUP_SCHEMA = T.StructType([
-    T.StructField("rollup", T.StringType()), T.StructField("dt", T.StringType()),
-    T.StructField("hours", T.IntegerType()), T.StructField("minutes", T.IntegerType()),
-    T.StructField("name", T.StringType()), T.StructField("count", T.LongType()),
-])
-
-
 def _out(spark: SparkSession, job: str, root: str, out: str | None) -> str:
     return out or shared_dir(spark, job, root)
 
