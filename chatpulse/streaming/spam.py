@@ -59,16 +59,25 @@ def _rate_fold(window_us: int, max_messages: int):
         pdf = pdf.sort_values(["_ts_us", "partition", "offset"], kind="mergesort")
         start, n = state.get if state.exists else (None, 0)
         t = pdf["_ts_us"].to_numpy(dtype=np.int64)
-        flagged = np.zeros(len(t), dtype=bool)
-        starts = np.zeros(len(t), dtype=np.int64)
-        for i, ti in enumerate(t):
-            if start is None or ti - start >= window_us:
-                start, n = int(ti), 1
-            elif n < max_messages:
-                n += 1
-            else:
-                flagged[i] = True
-                starts[i] = start
+        idx = np.arange(len(t))
+        # Rows still inside the window carried over from earlier batches.
+        carried = 0 if start is None else int(np.searchsorted(t, start + window_us, "left"))
+        anchors = []
+        i = carried
+        while i < len(t):
+            anchors.append(i)
+            i = int(np.searchsorted(t, t[i] + window_us, "left"))
+        is_anchor = np.zeros(len(t), dtype=bool)
+        is_anchor[anchors] = True
+        anchor_of = np.maximum.accumulate(np.where(is_anchor, idx, -1))
+        position = np.where(idx < carried, n + idx, idx - anchor_of)
+        starts = np.where(idx < carried, start if start is not None else 0,
+                          t[np.maximum(anchor_of, 0)])
+        flagged = position >= max_messages
+        if anchors:
+            start, n = int(t[anchors[-1]]), int(min(len(t) - anchors[-1], max_messages))
+        else:
+            n = int(min(n + len(t), max_messages))
         state.update((start, n))
         # Expire once no later message can be inside this window (not before the watermark).
         state.setTimeoutTimestamp(max(start // 1000 + window_us // 1000,
@@ -101,13 +110,17 @@ def _repeat_fold(horizon_us: int):
         pdf = pdf.sort_values(["_ts_us", "partition", "offset"], kind="mergesort")
         last = state.get[0] if state.exists else None
         t = pdf["_ts_us"].to_numpy(dtype=np.int64)
+        # Latest earlier occurrence: the previous row, or the state for the first.
         prev = np.empty(len(t), dtype=np.int64)
-        flagged = np.zeros(len(t), dtype=bool)
-        for i, ti in enumerate(t):
-            if last is not None and ti - last < horizon_us:
-                flagged[i] = True
-                prev[i] = last
-            last = int(ti) if last is None else max(last, int(ti))
+        prev[1:] = t[:-1]
+        prev[0] = last if last is not None else 0
+        if last is not None:
+            prev = np.maximum(prev, last)
+        has_prev = np.ones(len(t), dtype=bool)
+        if last is None:
+            has_prev[0] = False
+        flagged = has_prev & ((t - prev) < horizon_us)
+        last = int(t[-1]) if last is None else max(last, int(t[-1]))
         state.update((last,))
         # Expire once the text is older than the horizon (not before the watermark).
         state.setTimeoutTimestamp(max(last // 1000 + horizon_us // 1000,

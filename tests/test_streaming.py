@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from chatpulse.operators.rollups import chat_counts
 from chatpulse.plans import chat, moderation, rollups, streams
 from chatpulse.streaming import chat_stream as cs
-from chatpulse.streaming import windowed
+from chatpulse.streaming import spam, windowed
 from chatpulse.streaming.sources import file_chat_stream
 from tests.conftest import data_root, same_rows
 
@@ -95,3 +95,30 @@ def test_repeat_stream_and_spam_monitor_equal_batch_on_one_batch(spark, root, tm
     again = streams.spam_monitor_job(spark, root, out=str(tmp_path / "m"),
                                      horizon_seconds=horizon, delay="7 hours")
     assert again.count() == len(want)
+
+
+def test_spam_streams_carry_state_across_batches(spark, root, tmp_path):
+    """Ordered input in three micro-batches: the stateful checks equal the batch ones."""
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    table = pq.read_table(f"{root}/chat_topic.parquet").sort_by(
+        [("timestamp", "ascending"), ("partition", "ascending"), ("offset", "ascending")])
+    step = -(-table.num_rows // 3)
+    for i in range(3):
+        pq.write_table(table.slice(i * step, step), f"{landing}/part-{i}.parquet")
+    records = file_chat_stream(spark, landing, max_files_per_trigger=1)
+    rate = spam.rate_limit_stream(records, delay="7 hours")
+    repeat = spam.duplicate_message_stream(records, horizon_seconds=600, delay="7 hours")
+    for name, flags in (("rate", rate), ("repeat", repeat)):
+        spam.start_flag_sink(flags, str(tmp_path / name), str(tmp_path / f"_ck_{name}"),
+                             trigger_seconds=None).awaitTermination()
+    got_rate = {(r["partition"], r["offset"])
+                for r in spark.read.parquet(str(tmp_path / "rate")).collect()}
+    want_rate = {(r["partition"], r["offset"])
+                 for r in moderation.rate_limit_offenders(spark, root).collect()}
+    assert got_rate == want_rate
+    got_rep = {(r["partition"], r["offset"])
+               for r in spark.read.parquet(str(tmp_path / "repeat")).collect()}
+    want_rep = {(r["partition"], r["offset"])
+                for r in moderation.duplicate_messages(spark, root, horizon_seconds=600).collect()}
+    assert got_rep == want_rep
