@@ -44,7 +44,8 @@ def late_chat_records(spark: SparkSession, root: str, delay_seconds: float = 60.
 
 def chat_commands(spark: SparkSession, root: str, commands=irc_ops.DEFAULT_COMMANDS) -> DataFrame:
     """Chat facts whose message is exactly one of the bot commands."""
-    return irc_ops.chat_commands(facts(spark, root), commands)
+    return irc_ops.chat_commands(facts(spark, root, ["channel", "username", "message"]),
+                                 commands)
 
 
 def irc_messages(spark: SparkSession, root: str) -> DataFrame:
