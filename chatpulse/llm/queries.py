@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatpulse.llm.mixing import mix, share_out, source_sizes, word_count
+from chatpulse.llm.near_duplicates import near_duplicates
 from chatpulse.llm.phrase_index import contamination
 from chatpulse.llm.pieces import tokenizer_path
 from chatpulse.llm.quality import quality_scores
+from chatpulse.llm.sharding import shuffled_shards
 from chatpulse.llm.store import fresh_folder
 from chatpulse.llm.token_counts import token_counts
 from chatpulse.llm.token_files import read_digests, write_token_files
@@ -63,3 +66,36 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     scores = toxicity_scores(docs, fit_toxicity(docs, labels.where(~held_out)))
     return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def source_targets(docs: DataFrame) -> tuple[dict[str | None, int], dict[str | None, float]]:
+    """Words per source, and targets of one and a half times all words, weighted 5, 2, 1 and so on by source name."""
+    sizes = source_sizes(docs)
+    targets = share_out([n for _, n in sizes], [(5, 2, 1)[i % 3] for i in range(len(sizes))], 1.5 * sum(n for _, n in sizes))
+    return dict(sizes), {s: t for (s, _), t in zip(sizes, targets)}
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document a weighted mix of the sources takes."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "source")
+    sizes, targets = source_targets(docs)
+    taken = (mix(docs, sizes, targets, untaken=True).groupBy("doc_id", "source", "mix_begin")
+             .agg(F.first("mix_size").alias("size"), F.sum("mix_words").alias("taken")).drop("mix_begin"))
+    wordless = docs.where(word_count(F.col("text")) == 0).select(
+        "doc_id", "source", F.lit(0).cast("long").alias("size"), F.lit(0).cast("long").alias("taken"))
+    plan = spark.createDataFrame([(s, sizes[s], targets[s]) for s in sizes], "name string, source_size long, target double")
+    return (taken.unionByName(wordless).join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name")))
+            .select("doc_id", "size", "source_size", "target", "taken"))
+
+
+def shuffled_documents(spark: SparkSession, root: str, shards: int = 8) -> DataFrame:
+    """Shuffle all documents into shards of equal row counts, and list each one's place and checksum."""
+    text = F.coalesce("text", F.lit(""))
+    return shuffled_shards(read_table(spark, root, "documents"), shards).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The group of every document, linked at three quarters of shared five-word shingles."""
+    return near_duplicates(read_table(spark, root, "documents"), length=5, percent=75)
