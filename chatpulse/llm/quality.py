@@ -105,6 +105,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, host: Column, path: Colum
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: its evidence, its host's and path's means, and the score from 0 to 1.
 
+    ``row_key`` is the hash of id and text, which tells rows with equal ids apart.
+
     ``labels`` has ``id_col`` and ``quality`` (1 is good).  Null hosts and
     paths are groups of their own.  Null texts count as empty.  Without labels
     of both kinds the evidence is zero everywhere, and every score is 0.5.
@@ -114,13 +116,13 @@ def quality_scores(docs: DataFrame, labels: DataFrame, host: Column, path: Colum
         for batch in portions(batches):
             x = style_features(batch.column("text")).astype(np.float32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("host"), batch.column("path"),
+                [*[batch.column(c) for c in ("id", "row_key", "host", "path")],
                  pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1) * x.shape[1], pa.int32()), pa.array(x.ravel()))],
-                names=["id", "host", "path", "style"])
+                names=["id", "row_key", "host", "path", "style"])
 
-    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(host).alias("host"), F.xxhash64(host, path).alias("path"),
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(id_col, text_col).alias("row_key"), F.xxhash64(host).alias("host"), F.xxhash64(host, path).alias("path"),
                        F.col(text_col).alias("text"))
-    styles = stored(map_arrow(rows, measure, "id long, host long, path long, style array<float>"), "styles")
+    styles = stored(map_arrow(rows, measure, "id long, row_key long, host long, path long, style array<float>"), "styles")
     known = (labels.where(F.col("quality").isNotNull()).groupBy(F.col(id_col).cast("long").alias("id"))
              .agg(F.max("quality").alias("quality")))
     sample = styles.join(known, "id").orderBy(F.xxhash64("id"), "style").limit(LABELLED_DOCS).select("style", "quality").collect()
@@ -132,9 +134,9 @@ def quality_scores(docs: DataFrame, labels: DataFrame, host: Column, path: Colum
         for batch in batches:
             x = batch.column("style").flatten().to_numpy().reshape(-1, width)
             evidence = np.clip(x @ weights[:-1] + weights[-1], -12, 12)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(evidence)], names=["id", "host", "path", "evidence"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(evidence)], names=["id", "row_key", "host", "path", "evidence"])
 
-    judged = map_arrow(styles, judge, "id long, host long, path long, evidence double")
+    judged = map_arrow(styles, judge, "id long, row_key long, host long, path long, evidence double")
     paths = stored(judged.groupBy("host", "path").agg(
         F.count("*").alias("n"), F.avg(1 / (1 + F.exp(-F.col("evidence")))).alias("mean")), "paths")
     overall = paths.agg(F.sum(F.col("n") * F.col("mean")) / F.sum("n")).first()[0] or 0.5
@@ -143,5 +145,5 @@ def quality_scores(docs: DataFrame, labels: DataFrame, host: Column, path: Colum
     sites = _shrunk(paths.join(hosts, "host").withColumn("prior", F.col("host_quality")), "path_quality")
     sites = stored(sites.select("path", "host_quality", "path_quality"), "site-quality")
     moved = F.col("evidence") + _logit(F.col("path_quality")) - _logit(F.lit(overall))
-    return judged.join(sites, "path").select(F.col("id").alias(id_col), "evidence", "host_quality", "path_quality",
+    return judged.join(sites, "path").select(F.col("id").alias(id_col), "row_key", "evidence", "host_quality", "path_quality",
                                              (1 / (1 + F.exp(-moved))).alias("score"))

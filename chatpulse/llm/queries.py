@@ -15,6 +15,7 @@ from chatpulse.llm.near_duplicates import near_duplicates
 from chatpulse.llm.phrase_index import contamination
 from chatpulse.llm.pieces import tokenizer_path
 from chatpulse.llm.quality import quality_scores
+from chatpulse.llm.repeated_phrases import without_repeats
 from chatpulse.llm.sharding import shuffled_shards
 from chatpulse.llm.store import fresh_folder
 from chatpulse.llm.token_counts import token_counts
@@ -56,7 +57,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document, with its source as host and its language within the source as path."""
     scores = quality_scores(read_table(spark, root, "documents"), read_table(spark, root, "labels"),
                             host=F.col("source"), path=F.col("lang"))
-    return scores.withColumn("kept", F.col("score") >= 0.5)
+    return scores.drop("row_key").withColumn("kept", F.col("score") >= 0.5)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
@@ -99,3 +100,9 @@ def shuffled_documents(spark: SparkSession, root: str, shards: int = 8) -> DataF
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """The group of every document, linked at three quarters of shared five-word shingles."""
     return near_duplicates(read_table(spark, root, "documents"), length=5, percent=75)
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of every document when runs of thirteen words that an earlier document has are removed."""
+    return without_repeats(read_table(spark, root, "documents"), length=13).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
