@@ -27,6 +27,11 @@ from chatpulse.llm.store import map_arrow, stored
 from chatpulse.llm.words import SPACED, joined, portions, runs, words_of
 
 
+#: Shingles are told apart by 48 bits, which shuffle in fewer bytes than 64.  Two sets of a thousand shingles
+#: have a false one in common once in 300 million comparisons.
+SHINGLE_BITS = np.uint64(48)
+
+
 def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(x).view(np.int64))
 
@@ -41,7 +46,8 @@ def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, list[np.ndar
     keys, sets = np.zeros(len(texts), dtype=np.uint64), []
     for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:])):
         keys[i] = joined(words.hash[a:b])
-        sets.append(np.unique(runs(words.hash[a:b], length)) if b - a >= length else keys[i:i + 1] if b > a else keys[:0])
+        shingles = runs(words.hash[a:b], length) if b - a >= length else keys[i:i + 1] if b > a else keys[:0]
+        sets.append(np.unique(shingles >> (np.uint64(64) - SHINGLE_BITS)))
     return keys, sets
 
 
