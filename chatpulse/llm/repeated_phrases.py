@@ -47,18 +47,25 @@ def _unsigned(column: pa.ChunkedArray) -> np.ndarray:
     return column.to_numpy().astype(np.int64).view(np.uint64)
 
 
-def _per_document(texts: pa.Array, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Of every text with a full run: its number, its words' hashes and its runs' hashes."""
-    words = words_of(texts, SPACED)
-    for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:])):
-        if b - a >= length:
-            yield i, words.hash[a:b], runs(words.hash[a:b], length)
+class Runs:
+    """The runs of ``length`` words of a batch of texts; ``start`` lists those that lie within one text with an id."""
+
+    def __init__(self, batch: pa.RecordBatch, length: int):
+        words = words_of(batch.column("text"), SPACED)
+        ids = batch.column("id")
+        self.words, self.hash, self.first = words.hash, runs(words.hash, length), words.first
+        self.owner = np.repeat(np.arange(len(ids)), words.counts())
+        self.id = ids.fill_null(0).to_numpy()[self.owner]
+        places = np.arange(len(self.hash))
+        whole = places + length <= words.first[self.owner[places] + 1]
+        self.whole = whole & ids.is_valid().to_numpy(zero_copy_only=False)[self.owner[places]]
+        self.start = np.flatnonzero(self.whole)
 
 
 def anchors(words: np.ndarray, length: int) -> np.ndarray:
     """Each run's anchor: the smallest hash among the short runs inside it, so equal runs have equal anchors."""
     short = runs(words, ANCHOR_WORDS)
-    n = len(words) - length + 1
+    n = max(len(words) - length + 1, 0)
     return reduce(np.minimum, (short[k:k + n] for k in range(length - ANCHOR_WORDS + 1)))
 
 
@@ -73,35 +80,26 @@ def _found(values: np.ndarray, known: np.ndarray) -> np.ndarray:
 def recurring_runs(rows: DataFrame, length: int) -> DataFrame:
     """``run`` and ``first``, the smallest id that has it, for all runs that documents of several ids have."""
 
-    def emit(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    def emit(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
-            ids = batch.column("id").to_pylist()
-            for i, words, hashes in _per_document(batch.column("text"), length):
-                if ids[i] is None:
-                    continue
-                found = anchors(words, length)
-                found = np.unique(found) if wanted is None else np.unique(hashes[_found(found, wanted) >= 0])
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.full(len(found), ids[i]))],
-                                                 names=["run", "id"])
-
-    def merged(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in emit(batches, wanted):
-            held.append(batch)
-            if len(held) == 1000:
-                yield from pa.Table.from_batches(held).combine_chunks().to_batches()
-                held = []
-        if held:
-            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            found = Runs(batch, length)
+            start, anchor = found.start, anchors(found.words, length)[found.start]
+            if wanted is None:
+                new = np.append(True, (np.diff(anchor) != 0) | (np.diff(found.owner[start]) != 0))[:len(start)]
+                start, value = start[new], anchor[new]
+            else:
+                start = start[_found(anchor, wanted) >= 0]
+                value = found.hash[start]
+            yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(found.id[start])], names=["run", "id"])
 
     def several(found: DataFrame) -> DataFrame:
         return found.groupBy("run").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
 
-    shared = stored(several(map_arrow(rows, merged, "run long, id long")), "shared-anchors")
+    shared = stored(several(map_arrow(rows, emit, "run long, id long")), "shared-anchors")
     context, found = rows.sparkSession.sparkContext, []
     for part in _shards(shared.select("run"), "run", SHARD_ANCHORS):
         known = context.broadcast(np.sort(_unsigned(part["run"])))
-        found.append(map_arrow(rows, lambda batches, known=known: merged(batches, known.value), "run long, id long"))
+        found.append(map_arrow(rows, lambda batches, known=known: emit(batches, known.value), "run long, id long"))
     return stored(several(reduce(DataFrame.union, found)), "recurring-runs")
 
 
@@ -136,10 +134,10 @@ def compiled(shard: str, phrases: list[str]) -> ahocorasick.Automaton:
 
 def located(words: np.ndarray, automaton: ahocorasick.Automaton, length: int) -> np.ndarray:
     """The starts of all runs that could hold a phrase which the automaton finds."""
-    if not len(automaton):
+    if not len(automaton) or not len(words):
         return np.zeros(0, dtype=np.int64)
-    ends = np.fromiter((end + 1 for end, _ in automaton.iter(symbols(words))), dtype=np.int64)
-    phrase = ends[ends % 4 == 0] // 4 - PHRASE_WORDS
+    ends = np.fromiter((end for end, _ in automaton.iter(symbols(words))), dtype=np.int64) + 1
+    phrase = np.unique(ends[ends % 4 == 0]) // 4 - PHRASE_WORDS
     starts = np.unique(phrase[:, None] - np.arange((length + 1) // 2))
     return starts[(starts >= 0) & (starts <= len(words) - length)]
 
@@ -155,12 +153,10 @@ def repeated_runs(rows: DataFrame, length: int) -> DataFrame:
         def collect(batches: Iterator[pa.RecordBatch], known=known) -> Iterator[pa.RecordBatch]:
             runs_, first = known.value
             for batch in portions(batches):
-                ids, phrases = batch.column("id").to_pylist(), set()
-                for i, words, hashes in _per_document(batch.column("text"), length):
-                    at = _found(hashes, runs_)
-                    mine = np.flatnonzero((at >= 0) & (first[at] == ids[i])) if ids[i] is not None and len(first) else at[:0]
-                    phrases |= phrases_of(words, mine, length)
-                yield pa.RecordBatch.from_arrays([pa.array(sorted(phrases), pa.string())], names=["phrase"])
+                found_ = Runs(batch, length)
+                at = _found(found_.hash[found_.start], runs_)
+                mine = found_.start[(at >= 0) & (first[at] == found_.id[found_.start])] if len(first) else found_.start[:0]
+                yield pa.RecordBatch.from_arrays([pa.array(sorted(phrases_of(found_.words, mine, length)), pa.string())], names=["phrase"])
 
         phrases = map_arrow(rows.select("id", "text"), collect, "phrase string").distinct().toArrow()["phrase"].to_pylist()
         shard = context.broadcast((uuid.uuid4().hex, sorted(phrases)))
@@ -168,19 +164,17 @@ def repeated_runs(rows: DataFrame, length: int) -> DataFrame:
         def mark(batches: Iterator[pa.RecordBatch], known=known, shard=shard) -> Iterator[pa.RecordBatch]:
             (runs_, first), automaton = known.value, compiled(*shard.value)
             for batch in portions(batches):
-                ids, keys = batch.column("id").to_pylist(), batch.column("row").to_pylist()
-                marked, starts = [], []
-                for i, words, hashes in _per_document(batch.column("text"), length):
-                    if ids[i] is None:
-                        continue
-                    start = located(words, automaton, length)
-                    at = _found(hashes[start], runs_)
-                    start = start[(at >= 0) & (first[at] < ids[i])] if len(first) else start[:0]
-                    if len(start):
-                        marked.append(keys[i])
-                        starts.append(start.astype(np.int32))
-                yield pa.RecordBatch.from_arrays([pa.array(marked, pa.int64()), pa.array(starts, pa.list_(pa.int32()))],
-                                                 names=["row", "starts"])
+                found_ = Runs(batch, length)
+                start = located(found_.words, automaton, length)
+                start = start[found_.whole[start]]
+                at = _found(found_.hash[start], runs_)
+                start = start[(at >= 0) & (first[at] < found_.id[start])] if len(first) else start[:0]
+                owner = found_.owner[start]
+                texts, counts = np.unique(owner, return_counts=True)
+                places = pa.array((start - found_.first[owner]).astype(np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("row").take(pa.array(texts)),
+                     pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), places)], names=["row", "starts"])
 
         found.append(map_arrow(rows, mark, "row long, starts array<int>"))
     return reduce(DataFrame.union, found).groupBy("row").agg(F.array_distinct(F.flatten(F.collect_list("starts"))).alias("starts"))
