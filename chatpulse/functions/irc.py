@@ -14,9 +14,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Host suffixes of chat servers whose lines are accepted.  The test server is
-# built in; deployments add the live chat server's suffix through ``hosts``.
-DEFAULT_HOSTS = ("testserver.local",)
+# Host suffixes of chat servers whose lines are accepted: the live chat server and the test server.
+DEFAULT_HOSTS = ("tmi.twitch.tv", "testserver.local")
 
 _WORD = "[A-Za-z0-9_]+"
 

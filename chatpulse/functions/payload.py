@@ -17,13 +17,14 @@ from chatpulse.sources.schemas import CHAT_PAYLOAD
 
 _CORRUPT = "_corrupt_record"
 _DECODE_SCHEMA = T.StructType(CHAT_PAYLOAD.fields + [T.StructField(_CORRUPT, T.StringType())])
-# Strict JSON: no single quotes, comments or unquoted names.
+# Strict JSON: no single quotes, comments, unquoted names, NaN or infinities.
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _CORRUPT,
     "allowSingleQuotes": "false",
     "allowComments": "false",
     "allowUnquotedFieldNames": "false",
+    "allowNonNumericNumbers": "false",
 }
 
 # Reasons a chat record cannot become a complete chat fact.
@@ -45,14 +46,15 @@ def parsed_payload(value="value") -> Column:
 def is_json_object(value="value", parsed: Column | None = None) -> Column:
     """True when the text is exactly one JSON object.
 
-    Spark's parser stops after the first value, so text after the closing
-    brace is caught by requiring the trimmed text to end with ``}``.
+    ``from_json`` stops after the first value.  Text after it is caught by
+    putting brackets around the whole: that is an array of one value only if
+    nothing else follows.
     """
     parsed = parsed if parsed is not None else parsed_payload(value)
     text = _text(value)
     return (parsed.isNotNull()
             & parsed[_CORRUPT].isNull()
-            & F.rtrim(text, F.lit(" \t\r\n")).endswith("}"))
+            & F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False)))
 
 
 def decode_payload(value="value", parsed: Column | None = None) -> Column:

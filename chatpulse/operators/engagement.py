@@ -40,10 +40,11 @@ def approx_chatters_by_channel_hour(facts: DataFrame, lg_k: int = HLL_LG_K) -> D
 
 
 def popularity_vs_engagement(live_by_hour: DataFrame, chatters: DataFrame) -> DataFrame:
-    """Hourly mean viewers next to chat messages and chatters, per matched channel."""
-    chat = (chatters.where(F.col("channel").isNotNull())
-            .select("dt", "hours", channel_without_hash("channel").alias("channel"),
-                    "messages", "chatters"))
+    """Hourly mean viewers next to chat messages and chatters, per matched channel.
+
+    ``chatters`` names channels without ``#``, as listings do.
+    """
+    chat = chatters.where(F.col("channel").isNotNull()).select(*HOUR_KEYS, "messages", "chatters")
     live = live_by_hour.select("dt", "hours", "channel", F.col("count").alias("avg_viewers"))
     return (live.join(chat, HOUR_KEYS)
             .select(*HOUR_KEYS, F.col("avg_viewers").cast("long"), "messages", "chatters"))

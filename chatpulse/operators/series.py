@@ -35,7 +35,7 @@ def densify(values: DataFrame, as_of, unit_us: int, n: int, slot_mod: int,
     spine = spark.range(n).select(
         F.timestamp_micros(F.lit(first) + F.col("id") * F.lit(unit_us)).alias("bucket_start"))
     slot = F.pmod(F.floor(F.unix_micros("bucket_start") / F.lit(unit_us)), F.lit(slot_mod))
-    return (F.broadcast(spine).join(values, "bucket_start", "left")
+    return (spine.join(values, "bucket_start", "left")
             .select(slot.cast("int").alias("slot"), "bucket_start",
                     F.coalesce(F.col("count").cast("long"), F.lit(fill).cast("long")).alias("count"))
             .orderBy("bucket_start"))
@@ -93,7 +93,7 @@ def weekday_series(day_rollup: DataFrame, as_of, n: int = 7) -> DataFrame:
         .cast("string").alias("dt"))
     weekday = F.weekday(F.to_date("dt"))
     labels = F.element_at(F.array(*[F.lit(x) for x in WEEKDAY_LABELS]), weekday + 1)
-    return (F.broadcast(spine).join(values, "dt", "left")
+    return (spine.join(values, "dt", "left")
             .select(weekday.cast("int").alias("slot"), labels.alias("label"), "dt",
                     F.coalesce(F.col("count").cast("long"), F.lit(EMPTY).cast("long")).alias("count"))
             .orderBy("slot"))

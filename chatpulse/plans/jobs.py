@@ -27,8 +27,8 @@ from chatpulse.plans.chat import facts
 from chatpulse.plans.rollups import popular
 from chatpulse.session import shared_dir, use_utc
 from chatpulse.sources import schemas, tables
-from chatpulse.sources.sinks import (append_new_keys, overwrite_partitions, publish_records,
-                                     read_stored)
+from chatpulse.sources.sinks import (append_new_keys, overwrite_bucket, overwrite_partitions,
+                                     overwrite_table, publish_records, read_stored)
 
 # Fact columns the rollups and dashboard panels read.
 ROLLUP_FACTS = ["dt", "hours", "minutes", "channel", "username"]
@@ -52,7 +52,7 @@ def _stored_rollup_schema(grain: str, entity_col: str) -> T.StructType:
 
 
 def _store_rollup(df: DataFrame, path: str, grain: str) -> None:
-    overwrite_partitions(df, path, ro.bucket_columns(grain))
+    overwrite_table(df, path, ro.bucket_columns(grain))
 
 
 def _read_rollup(spark, path, grain, entity_col, rollup, buckets=None) -> DataFrame:
@@ -62,6 +62,12 @@ def _read_rollup(spark, path, grain, entity_col, rollup, buckets=None) -> DataFr
     return ro.as_rollup_rows(stored, rollup, grain, entity_col)
 
 
+def _store_line_kinds(lines: DataFrame, path: str) -> None:
+    """Nearly all lines are messages, so partitions are split by size rather than by kind."""
+    (lines.hint("rebalance", "kind").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("kind").parquet(path))
+
+
 # Scheduled rollups ---------------------------------------------------------
 
 ROLLUP_TABLES = (("chat_channel", "channel"), ("chat_username", "username"),
@@ -83,7 +89,8 @@ def rollup_job(chat_facts: DataFrame, snapshots: DataFrame, grain: str, as_of, o
     buckets = slice_["buckets"]
     chat_slice = ro.slice_filter(
         ro.time_range_filter(chat_facts, slice_["start_us"], slice_["end_us"]), buckets)
-    pop_slice = ro.slice_filter(sn.popular_snapshots(snapshots), buckets)
+    # Copies are equal, so the slice can be cut before they are removed, in the scan.
+    pop_slice = sn.popular_snapshots(ro.slice_filter(snapshots, buckets))
     outputs = {
         "chat_channel": ro.chat_counts(chat_slice, grain, "channel"),
         "chat_username": ro.chat_counts(chat_slice, grain, "username"),
@@ -91,7 +98,7 @@ def rollup_job(chat_facts: DataFrame, snapshots: DataFrame, grain: str, as_of, o
     }
     spark = chat_facts.sparkSession
     for name, df in outputs.items():
-        _store_rollup(df, f"{out}/{name}_by_{grain}", grain)
+        overwrite_bucket(df, f"{out}/{name}_by_{grain}", buckets)
     return _union([_read_rollup(spark, f"{out}/{name}_by_{grain}", grain, entity, name, buckets)
                    for name, entity in ROLLUP_TABLES])
 
@@ -267,7 +274,7 @@ def chat_collector(lines: DataFrame, out: str, hosts=DEFAULT_HOSTS, fmt: str = "
     The line kinds are stored by kind; the messages are published as keyless
     records (one run's set replaces the previous run's) and returned.
     """
-    overwrite_partitions(irc_ops.line_kinds(lines, hosts), f"{out}/line_kinds", ["kind"])
+    _store_line_kinds(irc_ops.line_kinds(lines, hosts), f"{out}/line_kinds")
     messages = irc_ops.irc_messages(lines, hosts)
     publish_records(irc_ops.payload_records(messages), path=f"{out}/published",
                     fmt=fmt, options=options)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chatpulse.functions.irc import channel_without_hash
 from chatpulse.operators import engagement as eng
 from chatpulse.operators import rollups as ro
 from chatpulse.operators.snapshots import popular_snapshots
@@ -95,8 +96,9 @@ def approx_chatters_by_channel_hour(spark, root):
 
 def popularity_vs_engagement(spark, root):
     """Hourly mean viewers next to messages and chatters of the same channel and hour."""
+    chat = facts(spark, root, HOUR_CHAT).withColumn("channel", channel_without_hash("channel"))
     return eng.popularity_vs_engagement(ro.viewer_means(popular(spark, root), "hour"),
-                                        eng.chatters_by_channel_hour(facts(spark, root, HOUR_CHAT)))
+                                        eng.chatters_by_channel_hour(chat))
 
 
 def engagement_correlation(spark, root):

@@ -102,7 +102,7 @@ SELECT "partition", "offset", ts, channel, username, message FROM facts WHERE me
 
 # A well-formed channel message line after stripping trailing white space.
 _LINE = r"regexp_replace(line, '[ \t\r\n]+\z', '')"
-_MESSAGE = (r"'^:([A-Za-z0-9_]+)![A-Za-z0-9_]+@[A-Za-z0-9_]+\.(?:testserver\.local)"
+_MESSAGE = (r"'^:([A-Za-z0-9_]+)![A-Za-z0-9_]+@[A-Za-z0-9_]+\.(?:tmi\.twitch\.tv|testserver\.local)"
             r" PRIVMSG #([A-Za-z0-9_]+) :([^\r\n]+)\z'")
 
 IRC_MESSAGES_SQL = f"""
@@ -118,7 +118,7 @@ SELECT seq, ts,
        CASE WHEN regexp_full_match(s, {_MESSAGE}) THEN 'message'
             WHEN starts_with(s, 'PING') THEN 'ping'
             WHEN regexp_full_match(s, '^:[^\\r\\n]+ 001 [^\\r\\n]+ :connected to TMI\\z') THEN 'connected'
-            WHEN s = ':testserver.local NOTICE * :Login unsuccessful' THEN 'login_failed'
+            WHEN s IN (':tmi.twitch.tv NOTICE * :Login unsuccessful', ':testserver.local NOTICE * :Login unsuccessful') THEN 'login_failed'
             ELSE 'other' END AS kind
 FROM l"""
 

@@ -3,6 +3,8 @@
 * ``overwrite_partitions`` replaces exactly the partitions present in the
   written frame (dynamic partition overwrite), so a rerun of one slice
   replaces that slice and leaves every other one alone.
+* ``overwrite_bucket`` replaces one partition even where nothing is left of it,
+  and ``overwrite_table`` replaces a whole partitioned table.
 * ``append_new_keys`` appends only rows whose key is not stored yet, so a
   response landed twice or a rerun over stored input adds nothing.
 * ``publish_records`` sends keyless records to a Kafka topic when a Kafka
@@ -53,6 +55,22 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
      .partitionBy(*partition_by).save(path))
 
 
+def overwrite_bucket(df: DataFrame, path: str, bucket: dict[str, object], fmt: str = "parquet") -> None:
+    """Replace the rows of one partition by ``df``, also by none.
+
+    ``bucket`` gives the partition columns' values in folder order.  Spark
+    splits a large partition over as many tasks as it needs.
+    """
+    folder = "/".join([path, *(f"{name}={value}" for name, value in bucket.items())])
+    df.drop(*bucket).hint("rebalance").write.format(fmt).mode("overwrite").save(folder)
+
+
+def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet") -> None:
+    """Replace the whole table at ``path``, so that partitions without new rows go, too."""
+    (clustered(df, partition_by).write.format(fmt).mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy(*partition_by).save(path))
+
+
 def append_new_keys(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str],
                     schema: T.StructType, fmt: str = "parquet") -> None:
     """Append rows of ``df`` whose ``keys`` are not stored at ``path`` yet.

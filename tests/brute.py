@@ -157,7 +157,7 @@ def duplicates(fs, horizon_s=None):
     return out
 
 
-HOSTS = ("testserver.local",)
+HOSTS = ("tmi.twitch.tv", "testserver.local")
 _W = "[A-Za-z0-9_]+"
 
 

@@ -59,6 +59,20 @@ def test_decode_odd_payloads(spark):
                        7: "not_json_object", 10: "not_json_object"}
 
 
+@pytest.mark.parametrize("text", [
+    '{"channel": "#a", "username": "u", "message": "m"}{"y": 1}',
+    '{"channel": "#a", "username": "u", "message": "m"} junk }',
+    '{"channel": "#a", "username": "u", "message": "m"}, "z": {}',
+    '{"channel": "#a", "username": NaN, "message": "m"}',
+])
+def test_text_beyond_one_object_is_no_record(spark, text):
+    from chatpulse.functions.payload import bad_record_reason, decode_payload
+
+    row = spark.createDataFrame([(text,)], "value string").select(
+        decode_payload().alias("p"), bad_record_reason().alias("why")).first()
+    assert tuple(row.p) == (None, None, None) and row.why == "not_json_object"
+
+
 def test_replays_count_once_and_retries_twice(spark):
     df = records(spark, [(1, 0, chat("al", "x"), 0), (1, 0, chat("al", "x"), 0),
                          (2, 0, chat("al", "x"), 0)])
@@ -91,6 +105,8 @@ IRC_LINES = [
     (":al!al@al.testserver.local PRIVMSG #a-b :hi", "other", None),
     (":al!al@al.testserver.local PRIVMSG #a :one\r\n:bo!bo@bo.testserver.local PRIVMSG #a :two",
      "other", None),
+    (":al!al@al.tmi.twitch.tv PRIVMSG #a :hi", "message", ("al", "#a", "hi")),
+    (":tmi.twitch.tv NOTICE * :Login unsuccessful\r\n", "login_failed", None),
     ("PING :testserver.local", "ping", None),
     (":testserver.local 001 al :connected to TMI", "connected", None),
     (":testserver.local NOTICE * :Login unsuccessful\r\n", "login_failed", None),

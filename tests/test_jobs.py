@@ -61,6 +61,13 @@ def test_scheduled_rollup_slice_and_rerun(spark, root, tmp_path, backfill, grain
     assert first == sorted(want, key=repr)
 
 
+def test_rerun_of_an_emptied_slice_leaves_no_rows(spark, root, tmp_path):
+    facts, snapshots = chat.facts(spark, root), spark.read.parquet(f"{root}/live_snapshots.parquet")
+    run = lambda f, s: jobs.rollup_job(f, s, "day", "2025-03-06 12:00:00", str(tmp_path / "r")).count()
+    assert run(facts, snapshots) > 0
+    assert run(facts.limit(0), snapshots.limit(0)) == 0
+
+
 def test_rollup_job_rejects_unknown_grain(spark, root, tmp_path):
     facts = chat.facts(spark, root)
     with pytest.raises(ValueError):
