@@ -20,6 +20,8 @@ from chatpulse.llm.store import map_arrow, stored
 
 CANDIDATE_ROWS = 4096
 QUERY_ROWS = 512
+#: Beyond this many blocks, a partition holds several.
+MOST_PARTITIONS = 20_000
 SCORES = "query_id long, vec_id long, score long"
 
 
@@ -36,7 +38,11 @@ def whole_weights(vectors: DataFrame, scale: float, id_col: str = "vec_id", vect
 
 
 def _blocks(vectors: DataFrame, rows: int, prefix: str) -> DataFrame:
-    """Pack vectors into blocks of up to ``rows``; a shorter vector is zero beyond its end."""
+    """Pack vectors into blocks of up to ``rows``; a shorter vector is zero beyond its end.
+
+    Partitions follow from the number of vectors, so blocks are full whatever the session's shuffle settings are:
+    every block of candidates adds its own best rows to each query's merge.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -50,7 +56,7 @@ def _blocks(vectors: DataFrame, rows: int, prefix: str) -> DataFrame:
                     [pa.array([part.column("id").to_numpy()], pa.list_(pa.int64())), pa.array([matrix.shape[1]], pa.int32()), pa.array([matrix.T.tobytes()])],
                     names=[f"{prefix}_ids", f"{prefix}_terms", f"{prefix}_weights"])
 
-    spread = vectors.repartition(F.xxhash64("id", "weights"))
+    spread = vectors.repartition(min(vectors.count() // rows + 1, MOST_PARTITIONS))
     return map_arrow(spread, pack, f"{prefix}_ids array<long>, {prefix}_terms int, {prefix}_weights binary")
 
 
