@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from itertools import chain
 from typing import Any
 
 import numpy as np
@@ -122,7 +123,7 @@ class PieceEncoder:
             self.forget()
         encoded = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
         counts = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded))
-        ids = np.fromiter((i for e in encoded for i in e), dtype=np.uint32, count=int(counts.sum()))
+        ids = np.fromiter(chain.from_iterable(encoded), dtype=np.uint32, count=int(counts.sum()))
         hashes = np.concatenate([self.hashes, hashes])
         order = np.argsort(hashes, kind="stable")
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])[order]
@@ -146,7 +147,8 @@ class PieceEncoder:
                 self.forget()
                 new[:] = True
             raw = data.tobytes()
-            self.learn(hashes[new], [raw[start[i]:end[i]].decode() for i in first[new]])
+            at = first[new]
+            self.learn(hashes[new], [raw[a:b].decode() for a, b in zip(start[at].tolist(), end[at].tolist())])
             row = np.searchsorted(self.hashes, hashes)
         return np.searchsorted(start, offsets), row[inverse]
 
