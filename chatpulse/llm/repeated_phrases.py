@@ -2,14 +2,15 @@
 
 First, recurring passages are confirmed: runs of words are compared by hash,
 but only around anchors that several documents share, and each recurring run
-is assigned to the document with the smallest id that has it.  Then the
-passages are dealt into shards of bounded size.  A shard's phrases, short
-pieces that every long enough part of a passage contains, are compiled into an
-Aho-Corasick automaton.  All documents stream through it, and around each
-phrase found, the runs are confirmed and marked.
-
-Every shard costs one pass over the documents, and the number of shards grows
-with the amount of recurring text.
+is assigned to the document with the smallest id that has it.  A run's phrase
+is the beginning of its anchor, so equal runs have equal phrases, and runs that
+overlap mostly share theirs.
+
+Then the recurring runs are dealt by phrase into shards of bounded size, and a
+shard's phrases are compiled into an Aho-Corasick automaton.  All documents
+stream through it, and around each phrase found, the runs are confirmed and
+marked.  Every shard costs one pass over the documents, and the number of
+shards grows with the amount of recurring text.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from functools import reduce
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatpulse.llm.store import map_arrow, stored
@@ -30,10 +31,9 @@ from chatpulse.llm.words import SPACED, portions, runs, words_of
 ANCHOR_WORDS = 5
 #: Anchors and recurring runs that one broadcast holds.
 SHARD_ANCHORS = 8_000_000
-SHARD_RUNS = 2_000_000
-#: A phrase is the first words of every full stretch of half a run.
+SHARD_RUNS = 4_000_000
+#: A phrase is the first words of an anchor, told by 16 bits each.
 PHRASE_WORDS = 3
-_SYMBOLS = np.frombuffer(b"abcdefghijklmnop", dtype=np.uint8)
 
 
 def _shards(rows: DataFrame, by: str, size: int) -> Iterator[pa.Table]:
@@ -62,11 +62,15 @@ class Runs:
         self.start = np.flatnonzero(self.whole)
 
 
-def anchors(words: np.ndarray, length: int) -> np.ndarray:
-    """Each run's anchor: the smallest hash among the short runs inside it, so equal runs have equal anchors."""
+def anchors(words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each run's anchor, the smallest hash among the short runs inside it, and the word where it begins."""
     short = runs(words, ANCHOR_WORDS)
     n = max(len(words) - length + 1, 0)
-    return reduce(np.minimum, (short[k:k + n] for k in range(length - ANCHOR_WORDS + 1)))
+    value, place = short[:n].copy(), np.arange(n)
+    for k in range(1, length - ANCHOR_WORDS + 1):
+        less = np.flatnonzero(short[k:k + n] < value)
+        value[less], place[less] = short[less + k], less + k
+    return value, place
 
 
 def _found(values: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -78,55 +82,55 @@ def _found(values: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 
 def recurring_runs(rows: DataFrame, length: int) -> DataFrame:
-    """``run`` and ``first``, the smallest id that has it, for all runs that documents of several ids have."""
+    """``run``, ``phrase`` and ``first``, the smallest id that has it, for all runs that documents of several ids have."""
 
     def emit(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
             found = Runs(batch, length)
-            start, anchor = found.start, anchors(found.words, length)[found.start]
+            anchor, place = (x[found.start] for x in anchors(found.words, length))
+            start = found.start
             if wanted is None:
                 new = np.append(True, (np.diff(anchor) != 0) | (np.diff(found.owner[start]) != 0))[:len(start)]
-                start, value = start[new], anchor[new]
+                columns = {"run": anchor[new].view(np.int64), "id": found.id[start[new]]}
             else:
-                start = start[_found(anchor, wanted) >= 0]
-                value = found.hash[start]
-            yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(found.id[start])], names=["run", "id"])
+                shared = _found(anchor, wanted) >= 0
+                start = start[shared]
+                columns = {"run": found.hash[start].view(np.int64), "id": found.id[start],
+                           "phrase": phrases_at(found.words, place[shared]).astype(np.int64)}
+            yield pa.RecordBatch.from_pydict({name: pa.array(column) for name, column in columns.items()})
 
-    def several(found: DataFrame) -> DataFrame:
-        return found.groupBy("run").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
+    def several(found: DataFrame, *more: Column) -> DataFrame:
+        return found.groupBy("run").agg(F.min("id").alias("first"), F.max("id").alias("last"), *more).where("first < last").drop("last")
 
     shared = stored(several(map_arrow(rows, emit, "run long, id long")), "shared-anchors")
     context, found = rows.sparkSession.sparkContext, []
     for part in _shards(shared.select("run"), "run", SHARD_ANCHORS):
         known = context.broadcast(np.sort(_unsigned(part["run"])))
-        found.append(map_arrow(rows, lambda batches, known=known: emit(batches, known.value), "run long, id long"))
-    return stored(several(reduce(DataFrame.union, found)), "recurring-runs")
+        found.append(map_arrow(rows, lambda batches, known=known: emit(batches, known.value), "run long, id long, phrase long"))
+    return stored(several(reduce(DataFrame.union, found), F.min("phrase").alias("phrase")), "recurring-runs")
 
 
-def symbols(words: np.ndarray) -> str:
-    """Four letters per word."""
-    shifts = np.array([60, 56, 52, 48], dtype=np.uint64)
-    return _SYMBOLS[((words[:, None] >> shifts) & np.uint64(15)).astype(np.int64)].tobytes().decode()
+def phrases_at(words: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """The phrases that begin at the given words, as numbers."""
+    short = words >> np.uint64(48)
+    return reduce(lambda phrase, k: phrase << np.uint64(16) | short[place + k], range(1, PHRASE_WORDS), short[place])
 
 
-def phrases_of(words: np.ndarray, mine: np.ndarray, length: int) -> set[str]:
-    """Phrases of the passages that start at the words ``mine``: one in each half run that lies within a passage."""
-    stride = (length + 1) // 2
-    place = -(-mine // stride) * stride
-    text = symbols(words)
-    return {text[4 * p:4 * (p + PHRASE_WORDS)] for p in np.unique(place).tolist()}
+def symbols(words: np.ndarray) -> str:
+    """Two letters per word."""
+    return (words >> np.uint64(48)).astype(">u2").tobytes().decode("latin-1")
 
 
 _automaton: dict[str, ahocorasick.Automaton] = {}
 
 
-def compiled(shard: str, phrases: list[str]) -> ahocorasick.Automaton:
+def compiled(shard: str, phrases: np.ndarray) -> ahocorasick.Automaton:
     """This worker's automaton of a shard, kept from task to task."""
     if shard not in _automaton:
         _automaton.clear()
         automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for phrase in phrases:
-            automaton.add_word(phrase)
+        for phrase in phrases.tolist():
+            automaton.add_word(phrase.to_bytes(2 * PHRASE_WORDS).decode("latin-1"))
         automaton.make_automaton()
         _automaton[shard] = automaton
     return _automaton[shard]
@@ -134,32 +138,24 @@ def compiled(shard: str, phrases: list[str]) -> ahocorasick.Automaton:
 
 def located(words: np.ndarray, automaton: ahocorasick.Automaton, length: int) -> np.ndarray:
     """The starts of all runs that could hold a phrase which the automaton finds."""
-    if not len(automaton) or not len(words):
+    n = len(words) - length + 1
+    if not len(automaton) or n <= 0:
         return np.zeros(0, dtype=np.int64)
     ends = np.fromiter((end for end, _ in automaton.iter(symbols(words))), dtype=np.int64) + 1
-    phrase = np.unique(ends[ends % 4 == 0]) // 4 - PHRASE_WORDS
-    starts = np.unique(phrase[:, None] - np.arange((length + 1) // 2))
-    return starts[(starts >= 0) & (starts <= len(words) - length)]
+    before = np.zeros(len(words) + 1, dtype=np.int64)
+    before[ends[ends % 2 == 0] // 2 - PHRASE_WORDS + 1] = 1
+    before = np.cumsum(before)
+    return np.flatnonzero(before[length - ANCHOR_WORDS + 1:][:n] > before[:n])
 
 
 def repeated_runs(rows: DataFrame, length: int) -> DataFrame:
     """``row`` and the ``starts`` of its runs that a document with a smaller id has, too."""
     context, found = rows.sparkSession.sparkContext, []
-    for part in _shards(recurring_runs(rows.select("id", "text"), length), "first", SHARD_RUNS):
+    for part in _shards(recurring_runs(rows.select("id", "text"), length), "phrase", SHARD_RUNS):
         run = _unsigned(part["run"])
         order = np.argsort(run)
         known = context.broadcast((run[order], part["first"].to_numpy()[order]))
-
-        def collect(batches: Iterator[pa.RecordBatch], known=known) -> Iterator[pa.RecordBatch]:
-            runs_, first = known.value
-            for batch in portions(batches):
-                found_ = Runs(batch, length)
-                at = _found(found_.hash[found_.start], runs_)
-                mine = found_.start[(at >= 0) & (first[at] == found_.id[found_.start])] if len(first) else found_.start[:0]
-                yield pa.RecordBatch.from_arrays([pa.array(sorted(phrases_of(found_.words, mine, length)), pa.string())], names=["phrase"])
-
-        phrases = map_arrow(rows.select("id", "text"), collect, "phrase string").distinct().toArrow()["phrase"].to_pylist()
-        shard = context.broadcast((uuid.uuid4().hex, sorted(phrases)))
+        shard = context.broadcast((uuid.uuid4().hex, np.unique(part["phrase"].to_numpy())))
 
         def mark(batches: Iterator[pa.RecordBatch], known=known, shard=shard) -> Iterator[pa.RecordBatch]:
             (runs_, first), automaton = known.value, compiled(*shard.value)
