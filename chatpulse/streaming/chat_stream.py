@@ -24,8 +24,9 @@ every topic position ever seen in its state store.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,6 +90,13 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys, how: str) -> DataFr
     return left.join(right, cond, how)
 
 
+def within_hours(rows: DataFrame) -> Column:
+    """A filter for the hours that ``rows`` fall in, in literals, so a scan opens only those partitions."""
+    days = rows.groupBy("dt").agg(F.collect_set("hours").alias("hours")).where("dt is not null").collect()
+    return reduce(lambda found, day: found | ((F.col("dt") == day["dt"]) & F.col("hours").isin(day["hours"])),
+                  days, F.lit(False))
+
+
 def archive_batch(facts: DataFrame, batch_id: int, paths: ChatStreamPaths) -> DataFrame:
     """Append the batch's new facts to the archive; return the facts new to this batch.
 
@@ -109,10 +117,8 @@ def archive_batch(facts: DataFrame, batch_id: int, paths: ChatStreamPaths) -> Da
         term = ((F.col("partition") == F.lit(b["partition"]))
                 & F.col("offset").between(b["lo"], b["hi"]))
         in_range = term if in_range is None else in_range | term
-    touched = facts.select("dt", "hours").distinct()
     stored = (read_stored(spark, paths.archive, ARCHIVE_SCHEMA)
-              .where(in_range)
-              .join(touched, ["dt", "hours"], "left_semi")
+              .where(within_hours(facts)).where(in_range)
               .select("partition", "offset", "batch_id"))
     other = stored.where(F.col("batch_id") != batch_id).select("partition", "offset")
     mine = stored.where(F.col("batch_id") == batch_id).select("partition", "offset")
@@ -133,15 +139,13 @@ def latest_per_key(log: DataFrame, keys, value_cols) -> DataFrame:
             .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols]))
 
 
-def update_counts(new: DataFrame, batch_id: int, path: str, entity: str) -> None:
-    """Write ``latest count + batch count`` for every key the batch touches."""
+def update_counts(new: DataFrame, touched: Column, batch_id: int, path: str, entity: str) -> None:
+    """Write ``latest count + batch count`` for every key the batch touches, all ``touched`` hours."""
     spark = new.sparkSession
     keys = MINUTE_KEYS + [entity]
     delta = new.groupBy(*keys).agg(F.count(F.lit(1)).alias("_delta"))
-    touched = delta.select("dt", "hours").distinct()
     prior_log = (read_stored(spark, path, counts_schema(entity))
-                 .join(touched, ["dt", "hours"], "left_semi")
-                 .where(F.col("batch_id") < batch_id))
+                 .where(touched).where(F.col("batch_id") < batch_id))
     prior = latest_per_key(prior_log, keys, ["count"])
     merged = (_null_safe_join(delta.alias("d"), prior.alias("p"), keys, "left")
               .select(*[F.col(f"d.{k}").alias(k) for k in keys],
@@ -151,17 +155,15 @@ def update_counts(new: DataFrame, batch_id: int, path: str, entity: str) -> None
                path, counts_schema(entity))
 
 
-def update_chatters(new: DataFrame, batch_id: int, path: str) -> None:
+def update_chatters(new: DataFrame, touched: Column, batch_id: int, path: str) -> None:
     """Merge the batch's HLL sketches of usernames into the latest sketch per key."""
     spark = new.sparkSession
     keys = MINUTE_KEYS + ["channel"]
     delta = new.groupBy(*keys).agg(
         F.hll_sketch_agg("username", HLL_LG_K).alias("_sketch"),
         F.count(F.lit(1)).alias("_delta"))
-    touched = delta.select("dt", "hours").distinct()
     prior_log = (read_stored(spark, path, counts_schema("channel", sketch=True))
-                 .join(touched, ["dt", "hours"], "left_semi")
-                 .where(F.col("batch_id") < batch_id))
+                 .where(touched).where(F.col("batch_id") < batch_id))
     prior = latest_per_key(prior_log, keys, ["count", "sketch"])
     merged = _null_safe_join(delta.alias("d"), prior.alias("p"), keys, "left").select(
         *[F.col(f"d.{k}").alias(k) for k in keys],
@@ -184,10 +186,11 @@ def process_batch(records: DataFrame, batch_id: int, paths: ChatStreamPaths,
     """The ``foreachBatch`` body: archive, then update every keyed minute table."""
     new = archive_batch(chat_facts(records), batch_id, paths)
     try:
+        touched = within_hours(new)
         for entity in entities:
-            update_counts(new, batch_id, paths.counts(entity), entity)
+            update_counts(new, touched, batch_id, paths.counts(entity), entity)
         if chatters:
-            update_chatters(new, batch_id, paths.chatters)
+            update_chatters(new, touched, batch_id, paths.chatters)
     finally:
         new.unpersist()
 

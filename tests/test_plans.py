@@ -58,3 +58,15 @@ def test_archive_slices_prune_partitions(spark, root, tmp_path):
     sliced = ro.slice_filter(archive, {"dt": "2025-03-05", "hours": 21})
     text = plan(ro.chat_counts(sliced, "hour", "channel"))
     assert "PartitionFilters: [isnotnull(dt" in text and "(dt#" in text
+
+
+def test_batches_read_only_their_hours_of_the_archive(spark, tmp_path):
+    stored = spark.range(48).selectExpr("id as offset", "'2025-03-03' as dt", "cast(id % 24 as int) as hours")
+    stored.write.partitionBy("dt", "hours").parquet(str(tmp_path / "archive"))
+    archive = spark.read.schema("offset long, dt string, hours int").parquet(str(tmp_path / "archive"))
+    batch = spark.createDataFrame([("2025-03-03", 5), ("2025-03-03", 7), ("2025-03-04", 5), (None, None)], "dt string, hours int")
+    found = archive.where(cs.within_hours(batch))
+    assert {r.hours for r in found.collect()} == {5, 7}
+    partition_filters = plan(found).split("PartitionFilters:")[1].split("\n")[0]
+    assert "2025-03-03" in partition_filters and "hours" in partition_filters
+    assert archive.where(cs.within_hours(batch.limit(0))).count() == 0
