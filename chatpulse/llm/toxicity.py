@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from chatpulse.llm.store import map_arrow
 from chatpulse.llm.words import ALPHANUMERIC, Words, hash_spans, portions, words_of
 
-#: Training reads at most this many labelled documents, and this many leading words of each.
+#: Training takes at most this many labelled documents, whole ones of up to this many words.
 LABELLED_DOCS = 12_000
 LABELLED_WORDS = 3_000
 ROWS, SIZE, WIDTHS, FILTERS = 1 << 17, 6, (1, 2, 3), 6
@@ -190,8 +190,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
             found, keys = split(batch.column("text"))
-            ids = [keys[a:min(b, a + LABELLED_WORDS)].tobytes() for a, b in zip(found.first[:-1], found.first[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(ids, pa.binary())], names=["toxic", "words"])
+            short = pa.array(found.counts() <= LABELLED_WORDS)
+            ids = pa.array([keys[a:b].tobytes() for a, b in zip(found.first[:-1], found.first[1:]) if b - a <= LABELLED_WORDS], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("toxic").filter(short), ids], names=["toxic", "words"])
 
     marked = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "id")
     rows = map_arrow(marked.select("toxic", "text"), words, "toxic int, words binary").collect()
