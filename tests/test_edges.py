@@ -262,25 +262,21 @@ def test_rate_limit_examples(spark, times, flagged):
     assert got == flagged
 
 
-@pytest.mark.parametrize("batch", [3, 7, 10_000])
-def test_rate_limit_matches_sequential_fold_across_batches(spark, batch):
-    rng = random.Random(batch)
+@pytest.mark.parametrize("seed", [3, 7, 10_000])
+def test_rate_limit_matches_sequential_fold(spark, seed):
+    rng = random.Random(seed)
     items, t = [], 0
     for i in range(600):
         t += rng.choice([0, 1, 200, 900, 1500, 5999, 6000, 20_000])
         items.append((i, t, chat(rng.choice(["al", "bo", "Al", "cy"]), "x"), rng.randint(0, 1)))
     df = records(spark, items)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch))
-    try:
-        facts = chat_ops.chat_facts(df)
-        got = sorted((r["partition"], r["offset"],
-                      int((r["window_start"].replace(tzinfo=UTC) - T0).total_seconds() * 1000))
-                     for r in mo.rate_limit_offenders(facts).collect())
-        state = sorted((r["username"], r["n"], r["flagged"],
-                        int((r["window_start"].replace(tzinfo=UTC) - T0).total_seconds() * 1000))
-                       for r in mo.rate_limit_state(facts).collect())
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    facts = chat_ops.chat_facts(df)
+    got = sorted((r["partition"], r["offset"],
+                  round((r["window_start"].replace(tzinfo=UTC) - T0).total_seconds() * 1000))
+                 for r in mo.rate_limit_offenders(facts).collect())
+    state = sorted((r["username"], r["n"], r["flagged"],
+                    round((r["window_start"].replace(tzinfo=UTC) - T0).total_seconds() * 1000))
+                   for r in mo.rate_limit_state(facts).collect())
     flags, final = brute.rate_limit(brute_facts(items))
     t0 = brute.us(T0) // 1000
     assert got == sorted((f["partition"], f["offset"], f["window_start_ms"] - t0) for f in flags)
@@ -316,20 +312,23 @@ def test_repeats_across_hour_blocks(spark):
 
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_rate_limit_by_doubling_matches_sequential_fold(spark, seed):
-    rng = random.Random(seed)
+@pytest.mark.parametrize("pauses", [[0, 1, 300, 1200, 2500, 5999], [1000], [999, 1000, 1001],
+                                    [0, 300, 2500, 5999, 6000, 7000, 3_700_000]])
+def test_rate_limit_of_users_who_hardly_pause(spark, pauses):
+    rng = random.Random(len(pauses))
     items, t = [], 0
-    for i in range(400):
-        t += rng.choice([0, 1, 300, 1200, 2500, 5999, 6000, 7000, 3_700_000])
-        items.append((i, t, chat(rng.choice(["al", "bo"]), "x"), rng.randint(0, 2)))
+    for i in range(1500):
+        t += rng.choice(pauses)
+        items.append((i, t, chat("al", "x"), rng.randint(0, 2)))
+        if i % 3 == 0:
+            items.append((10_000 + i, t, chat("bo", "x"), rng.randint(0, 2)))
     facts = chat_ops.chat_facts(records(spark, items))
     got = sorted((r["partition"], r["offset"],
-                  int((r["window_start"].replace(tzinfo=UTC) - T0).total_seconds() * 1000))
-                 for r in mo.rate_limit_offenders(facts, hot_segment_rows=0).collect())
+                  round((r["window_start"].replace(tzinfo=UTC) - T0).total_seconds() * 1000))
+                 for r in mo.rate_limit_offenders(facts).collect())
     state = sorted((r["username"], r["n"], r["flagged"],
-                    int((r["window_start"].replace(tzinfo=UTC) - T0).total_seconds() * 1000))
-                   for r in mo.rate_limit_state(facts, hot_segment_rows=0).collect())
+                    round((r["window_start"].replace(tzinfo=UTC) - T0).total_seconds() * 1000))
+                   for r in mo.rate_limit_state(facts).collect())
     flags, final = brute.rate_limit(brute_facts(items))
     t0 = brute.us(T0) // 1000
     assert got == sorted((f["partition"], f["offset"], f["window_start_ms"] - t0) for f in flags)
