@@ -23,6 +23,7 @@ from chatpulse.operators import leaderboards as lb
 from chatpulse.operators import rollups as ro
 from chatpulse.operators import series as se
 from chatpulse.operators import snapshots as sn
+from chatpulse.operators.moderation import materialised
 from chatpulse.plans.chat import facts
 from chatpulse.plans.rollups import popular
 from chatpulse.session import shared_dir, use_utc
@@ -205,17 +206,17 @@ def epoch_hour_report_job(spark, root, as_of="2025-03-05 21:20:00", out=None):
 def dashboard_panels(chat_facts: DataFrame, popular_rows: DataFrame, as_of) -> DataFrame:
     """The nine panel datasets of one ``as_of`` as ``(panel, position, label, value)``.
 
-    Every panel reads only its own time range (a week at most), and the
-    range filters reach the Parquet scans.
+    The week of chat that the panels share is decoded once.  Its range, and
+    those of the snapshot panels, reach the Parquet scans.
     """
     def last(df, unit_us, n):
         first, end = se.series_range(as_of, unit_us, n)
         return ro.time_range_filter(df, first, end)
 
-    day_chat = last(chat_facts, US_PER_DAY, 7)
+    day_chat = materialised(last(chat_facts, US_PER_DAY, 7))
     day_live = last(popular_rows, US_PER_DAY, 7)
-    hour_chat = ro.chat_counts(last(chat_facts, US_PER_HOUR, 25), "hour", "channel")
-    hour_users = ro.chat_counts(last(chat_facts, US_PER_HOUR, 25), "hour", "username")
+    hour_chat = ro.chat_counts(last(day_chat, US_PER_HOUR, 25), "hour", "channel")
+    hour_users = ro.chat_counts(last(day_chat, US_PER_HOUR, 25), "hour", "username")
     hour_live = ro.viewer_means(last(popular_rows, US_PER_HOUR, 25), "hour")
 
     def timeline(name, df):
@@ -232,7 +233,7 @@ def dashboard_panels(chat_facts: DataFrame, popular_rows: DataFrame, as_of) -> D
                          F.col(col).alias("label"), F.col("count").alias("value"))
 
     return _union([
-        timeline("chat_minute", se.chat_minute_series(chat_facts, as_of)),
+        timeline("chat_minute", se.chat_minute_series(day_chat, as_of)),
         timeline("viewer_minute", se.viewer_minute_series(popular_rows, as_of)),
         timeline("chat_hour", se.hour_series(hour_chat, as_of)),
         timeline("viewer_hour", se.hour_series(hour_live, as_of)),

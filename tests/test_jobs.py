@@ -107,3 +107,22 @@ def test_report_and_dashboard_jobs(spark, root, tmp_path):
     want = [(r["rank"], r["channel"], r["count"])
             for r in dashboard.top_engaged_channels(spark, root).collect()]
     assert top == want
+
+
+def test_dashboard_panels_hold_the_rows_of_their_queries(spark, root, tmp_path):
+    as_of = dashboard.DEFAULT_BOARD_AS_OF
+    stored = {}
+    for r in jobs.dashboard_job(spark, root, as_of, out=str(tmp_path / "dash")).collect():
+        stored.setdefault(r["panel"], []).append((r["position"], r["label"], r["value"]))
+    panels = {"chat_minute": dashboard.chat_minute_series, "chat_hour": dashboard.chat_hour_series,
+              "chat_weekday": dashboard.chat_weekday_series}
+    for name, query in panels.items():
+        assert sorted((p, v) for p, _, v in stored.pop(name)) == sorted(
+            (r["slot"], r["count"]) for r in query(spark, root, as_of).collect())
+    boards = {"top_engaged_channels": (dashboard.top_engaged_channels, "channel"),
+              "top_engaged_users": (dashboard.top_engaged_users, "username"),
+              "top_popular_channels": (dashboard.top_popular_channels, "channel")}
+    for name, (query, column) in boards.items():
+        assert sorted(stored.pop(name, [])) == sorted(
+            (r["rank"], r[column], r["count"]) for r in query(spark, root, as_of).collect())
+    assert set(stored) == {"viewer_minute", "viewer_hour", "viewer_weekday"}
