@@ -6,17 +6,19 @@ is assigned to the document with the smallest id that has it.  A run's phrase
 is the beginning of its anchor, so equal runs have equal phrases, and runs that
 overlap mostly share theirs.
 
-Then the recurring runs are dealt by phrase into shards of bounded size, and a
-shard's phrases are compiled into an Aho-Corasick automaton.  All documents
-stream through it, and around each phrase found, the runs are confirmed and
-marked.  Every shard costs one pass over the documents, and the number of
-shards grows with the amount of recurring text.
+Then the distinct phrases are compiled into Aho-Corasick automata of bounded
+size.  All documents stream through each automaton, and the runs whose anchor
+begins with a phrase found are joined with the recurring runs by hash.  Every
+automaton costs one pass over the documents, and their number grows with the
+amount of recurring text.
+
+Anchors and phrases stay in the shared folder, where each task reads the files
+it needs, so neither the driver nor a task ever holds all of them.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import ahocorasick
@@ -25,26 +27,30 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatpulse.llm.store import map_arrow, stored
+from chatpulse.llm.store import file_groups, map_arrow, read_column, stored
 from chatpulse.llm.words import SPACED, portions, runs, words_of
 
 ANCHOR_WORDS = 5
-#: Anchors and recurring runs that one broadcast holds.
+#: Anchors and phrases that one pass looks for.
 SHARD_ANCHORS = 8_000_000
-SHARD_RUNS = 4_000_000
+SHARD_PHRASES = 1_000_000
 #: A phrase is the first words of an anchor, told by 16 bits each.
 PHRASE_WORDS = 3
 
 
-def _shards(rows: DataFrame, by: str, size: int) -> Iterator[pa.Table]:
-    """Deal stored rows by a column into parts of about ``size`` rows and bring each to the driver in turn."""
-    parts = rows.count() // size + 1
-    for part in range(parts):
-        yield rows.where(F.pmod(F.xxhash64(by), F.lit(parts)) == part).toArrow()
+_held: dict[tuple[str, ...], object] = {}
 
 
-def _unsigned(column: pa.ChunkedArray) -> np.ndarray:
-    return column.to_numpy().astype(np.int64).view(np.uint64)
+def held[T](files: tuple[str, ...], column: str, build: Callable[[np.ndarray], T]) -> T:
+    """What ``build`` makes of a stored column, kept by this worker from task to task until it needs other files."""
+    if files not in _held:
+        _held.clear()
+        _held[files] = build(read_column(files, column))
+    return _held[files]
+
+
+def ordered(values: np.ndarray) -> np.ndarray:
+    return np.sort(values.view(np.uint64))
 
 
 class Runs:
@@ -84,7 +90,8 @@ def _found(values: np.ndarray, known: np.ndarray) -> np.ndarray:
 def recurring_runs(rows: DataFrame, length: int) -> DataFrame:
     """``run``, ``phrase`` and ``first``, the smallest id that has it, for all runs that documents of several ids have."""
 
-    def emit(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    def emit(batches: Iterator[pa.RecordBatch], files: tuple[str, ...] | None = None) -> Iterator[pa.RecordBatch]:
+        wanted = None if files is None else held(files, "run", ordered)
         for batch in portions(batches):
             found = Runs(batch, length)
             anchor, place = (x[found.start] for x in anchors(found.words, length))
@@ -102,11 +109,9 @@ def recurring_runs(rows: DataFrame, length: int) -> DataFrame:
     def several(found: DataFrame, *more: Column) -> DataFrame:
         return found.groupBy("run").agg(F.min("id").alias("first"), F.max("id").alias("last"), *more).where("first < last").drop("last")
 
-    shared = stored(several(map_arrow(rows, emit, "run long, id long")), "shared-anchors")
-    context, found = rows.sparkSession.sparkContext, []
-    for part in _shards(shared.select("run"), "run", SHARD_ANCHORS):
-        known = context.broadcast(np.sort(_unsigned(part["run"])))
-        found.append(map_arrow(rows, lambda batches, known=known: emit(batches, known.value), "run long, id long, phrase long"))
+    shared = stored(several(map_arrow(rows, emit, "run long, id long")).select("run"), "shared-anchors", SHARD_ANCHORS)
+    found = [map_arrow(rows, lambda batches, files=files: emit(batches, files), "run long, id long, phrase long")
+             for files in file_groups(shared, SHARD_ANCHORS)]
     return stored(several(reduce(DataFrame.union, found), F.min("phrase").alias("phrase")), "recurring-runs")
 
 
@@ -121,59 +126,44 @@ def symbols(words: np.ndarray) -> str:
     return (words >> np.uint64(48)).astype(">u2").tobytes().decode("latin-1")
 
 
-_automaton: dict[str, ahocorasick.Automaton] = {}
-
-
-def compiled(shard: str, phrases: np.ndarray) -> ahocorasick.Automaton:
-    """This worker's automaton of a shard, kept from task to task."""
-    if shard not in _automaton:
-        _automaton.clear()
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for phrase in phrases.tolist():
-            automaton.add_word(phrase.to_bytes(2 * PHRASE_WORDS).decode("latin-1"))
-        automaton.make_automaton()
-        _automaton[shard] = automaton
-    return _automaton[shard]
+def compiled(phrases: np.ndarray) -> ahocorasick.Automaton:
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    for phrase in phrases.view(np.uint64).tolist():
+        automaton.add_word(phrase.to_bytes(2 * PHRASE_WORDS).decode("latin-1"))
+    automaton.make_automaton()
+    return automaton
 
 
 def located(words: np.ndarray, automaton: ahocorasick.Automaton, length: int) -> np.ndarray:
-    """The starts of all runs that could hold a phrase which the automaton finds."""
-    n = len(words) - length + 1
-    if not len(automaton) or n <= 0:
+    """The starts of all runs whose anchor begins with a phrase that the automaton finds."""
+    if not len(automaton) or len(words) < length:
         return np.zeros(0, dtype=np.int64)
     ends = np.fromiter((end for end, _ in automaton.iter(symbols(words))), dtype=np.int64) + 1
-    before = np.zeros(len(words) + 1, dtype=np.int64)
-    before[ends[ends % 2 == 0] // 2 - PHRASE_WORDS + 1] = 1
-    before = np.cumsum(before)
-    return np.flatnonzero(before[length - ANCHOR_WORDS + 1:][:n] > before[:n])
+    begins = np.zeros(len(words), dtype=bool)
+    begins[ends[ends % 2 == 0] // 2 - PHRASE_WORDS] = True
+    return np.flatnonzero(begins[anchors(words, length)[1]])
 
 
 def repeated_runs(rows: DataFrame, length: int) -> DataFrame:
     """``row`` and the ``starts`` of its runs that a document with a smaller id has, too."""
-    context, found = rows.sparkSession.sparkContext, []
-    for part in _shards(recurring_runs(rows.select("id", "text"), length), "phrase", SHARD_RUNS):
-        run = _unsigned(part["run"])
-        order = np.argsort(run)
-        known = context.broadcast((run[order], part["first"].to_numpy()[order]))
-        shard = context.broadcast((uuid.uuid4().hex, np.unique(part["phrase"].to_numpy())))
-
-        def mark(batches: Iterator[pa.RecordBatch], known=known, shard=shard) -> Iterator[pa.RecordBatch]:
-            (runs_, first), automaton = known.value, compiled(*shard.value)
-            for batch in portions(batches):
-                found_ = Runs(batch, length)
-                start = located(found_.words, automaton, length)
-                start = start[found_.whole[start]]
-                at = _found(found_.hash[start], runs_)
-                start = start[(at >= 0) & (first[at] < found_.id[start])] if len(first) else start[:0]
-                owner = found_.owner[start]
-                texts, counts = np.unique(owner, return_counts=True)
-                places = pa.array((start - found_.first[owner]).astype(np.int32))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("row").take(pa.array(texts)),
-                     pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), places)], names=["row", "starts"])
-
-        found.append(map_arrow(rows, mark, "row long, starts array<int>"))
-    return reduce(DataFrame.union, found).groupBy("row").agg(F.array_distinct(F.flatten(F.collect_list("starts"))).alias("starts"))
+    recurring = recurring_runs(rows.select("id", "text"), length)
+    phrases = stored(recurring.select("phrase").distinct(), "phrases", SHARD_PHRASES)
+
+    def locate(batches: Iterator[pa.RecordBatch], files: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
+        automaton = held(files, "phrase", compiled)
+        for batch in portions(batches):
+            found = Runs(batch, length)
+            start = located(found.words, automaton, length)
+            start = start[found.whole[start]]
+            owner = found.owner[start]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row").take(pa.array(owner)), pa.array(found.id[start]), pa.array(found.hash[start].view(np.int64)),
+                 pa.array((start - found.first[owner]).astype(np.int32))], names=["row", "id", "run", "start"])
+
+    found = [map_arrow(rows, lambda batches, files=files: locate(batches, files), "row long, id long, run long, start int")
+             for files in file_groups(phrases, SHARD_PHRASES)]
+    return (reduce(DataFrame.union, found).join(recurring.select("run", "first"), "run").where("first < id")
+            .groupBy("row").agg(F.collect_set("start").alias("starts")))
 
 
 def without_repeats(docs: DataFrame, length: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -8,8 +8,12 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.fs
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import chatpulse
 
@@ -21,17 +25,39 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` and read it back.
+def stored(df: DataFrame, name: str, file_rows: int = 0) -> DataFrame:
+    """Write ``df`` and read it back; with ``file_rows``, no file has more rows than that.
 
     The written table cuts the lineage, survives the loss of executors, and
     lets the planner broadcast it by its true size.
     """
     path = fresh_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", file_rows).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def file_groups(table: DataFrame, rows: int) -> list[tuple[str, ...]]:
+    """The files of a stored table in groups of at most ``rows`` rows, if no file has more; one group at least."""
+    groups, total = [[]], 0
+    for path, count in sorted(map(tuple, table.groupBy(F.col("_metadata.file_path")).count().collect())):
+        if groups[-1] and total + count > rows:
+            groups.append([])
+            total = 0
+        groups[-1].append(path)
+        total += count
+    return [tuple(group) for group in groups]
+
+
+def read_column(files: tuple[str, ...], column: str) -> np.ndarray:
+    """A column without nulls of files in the shared folder, read by the process that needs it."""
+    parts = [np.zeros(0, dtype=np.int64)]
+    for file in files:
+        system, path = pyarrow.fs.FileSystem.from_uri(file.replace("s3a://", "s3://", 1))
+        with system.open_input_file(path) as opened:
+            parts.append(pq.read_table(opened, columns=[column])[column].to_numpy())
+    return np.concatenate(parts)
+
+
 _supplied: set[str] = set()
 
 

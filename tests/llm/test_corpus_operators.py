@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from chatpulse.llm import mixing, near_duplicates, phrase_index, pieces, quality, sharding, toxicity, vector_search
+from chatpulse.llm import mixing, near_duplicates, phrase_index, pieces, quality, repeated_phrases, sharding, toxicity, vector_search
 from chatpulse.llm.components import components
 from chatpulse.llm.repeated_phrases import without_repeats
 from chatpulse.llm.token_counts import token_counts
@@ -86,7 +86,12 @@ def test_near_duplicates(docs, rows, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
-def test_repeats_are_removed(docs, rows, empty):
+@pytest.mark.parametrize("most", [1_000_000, 40])
+def test_repeats_are_removed(docs, rows, empty, most, monkeypatch):
+    """Also in many passes, and without bringing a table to the driver."""
+    monkeypatch.setattr(repeated_phrases, "SHARD_ANCHORS", most)
+    monkeypatch.setattr(repeated_phrases, "SHARD_PHRASES", most)
+    monkeypatch.delattr(type(docs), "toArrow")
     split, first = [SPACED.findall(r[1] or "") for r in rows], {}
     for row, words in zip(rows, split):
         for i in range(len(words) - 12 if row[0] is not None else 0):
