@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatpulse.session import shared_dir, use_utc
-from chatpulse.sources.sinks import read_stored
 from chatpulse.sources.tables import table_path
 from chatpulse.streaming import chat_stream as cs
 from chatpulse.streaming import spam, windowed
@@ -68,20 +67,20 @@ def stream_approx_chatters(spark, root, out=None) -> DataFrame:
     return cs.minute_chatters(spark, path)
 
 
-def _run_flags(spark, flags: DataFrame, path: str) -> DataFrame:
+def _run_flags(spark, flags: spam.FlagStream, path: str) -> DataFrame:
     spam.start_flag_sink(flags, f"{path}/flags", f"{path}/_checkpoint",
                          trigger_seconds=None).awaitTermination()
-    return read_stored(spark, f"{path}/flags", flags.schema)
+    return spam.read_flags(spark, f"{path}/flags", flags.schema)
 
 
-def rate_limit_stream(spark, root, out=None, delay: str = "10 minutes") -> DataFrame:
+def rate_limit_stream(spark, root, out=None, delay: str | None = None) -> DataFrame:
     """Streaming rate-limit flags over the chat topic."""
     path = _out(spark, "rate_limit_stream", root, out)
     return _run_flags(spark, spam.rate_limit_stream(_records(spark, root), delay=delay), path)
 
 
 def duplicate_message_stream(spark, root, out=None, horizon_seconds: int = 3600,
-                             delay: str = "10 minutes") -> DataFrame:
+                             delay: str | None = None) -> DataFrame:
     """Streaming repeated-text flags with a horizon."""
     path = _out(spark, "duplicate_message_stream", root, out)
     flags = spam.duplicate_message_stream(_records(spark, root), horizon_seconds, delay)
@@ -89,7 +88,7 @@ def duplicate_message_stream(spark, root, out=None, horizon_seconds: int = 3600,
 
 
 def spam_monitor_job(spark, root, out=None, horizon_seconds: int = 3600,
-                     delay: str = "10 minutes") -> DataFrame:
+                     delay: str | None = None) -> DataFrame:
     """Both spam checks from one topic, each with its own checkpoint; returns all flags."""
     path = _out(spark, "spam_monitor", root, out)
     rate = spam.rate_limit_stream(_records(spark, root), delay=delay)
@@ -101,10 +100,10 @@ def spam_monitor_job(spark, root, out=None, horizon_seconds: int = 3600,
     for q in queries:
         q.awaitTermination()
     frames = [
-        read_stored(spark, f"{path}/rate_limit", rate.schema).select(
+        spam.read_flags(spark, f"{path}/rate_limit", rate.schema).select(
             F.lit("rate_limit").alias("check"), "partition", "offset", "ts", "username",
             "channel", F.col("window_start").alias("since")),
-        read_stored(spark, f"{path}/repeated", repeat.schema).select(
+        spam.read_flags(spark, f"{path}/repeated", repeat.schema).select(
             F.lit("repeated").alias("check"), "partition", "offset", "ts", "username",
             "channel", F.col("prev_ts").alias("since")),
     ]

@@ -1,155 +1,130 @@
-"""Streaming spam checks with per-key state.
+"""Streaming spam checks: the batch checks, run again from the earliest new message on.
 
-Both checks group the decoded chat stream with ``applyInPandasWithState``:
+Each micro-batch is archived like in the chat job.  A record may be hours
+late, and may then change flags of later messages, so every check reads the
+archive from a little before the earliest new message, flags the messages
+from there on, and replaces all flags from that time on:
 
-* rate limit - per username, state ``(start_ms, n)`` as in the batch check;
-  a user's state times out once the watermark passes ``start + window``,
-  after which any new message would reset it anyway;
-* repeated text - per message text, state ``last_ts``; a text's state times
-  out ``horizon`` after it was last seen, which bounds the state.
+* rate limit - reads one window further back, where the stored windows tell
+  which one of each user was open;
+* repeated text - reads one horizon further back.
 
-Within a micro-batch a group's rows arrive in chunks and unsorted, so they
-are gathered and sorted by ``(ts, partition, offset)`` before folding.
-Records arriving later than the watermark are left out of the streaming
-checks (they are still archived and counted by the chat job); on ordered
-input the flags equal the batch checks'.
+Flags are a log by micro-batch.  ``_batches`` has the time from which each
+micro-batch replaces the earlier ones, and ``read_flags`` returns what stands.
+On input in time order nothing is replaced.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from datetime import datetime, timedelta, timezone
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from chatpulse.operators.chat import decode_records
-from chatpulse.operators.moderation import RATE_MAX_MESSAGES, RATE_WINDOW_MS
-
-RATE_FLAGS = T.StructType([
-    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
-    T.StructField("_ts_us", T.LongType()), T.StructField("username", T.StringType()),
-    T.StructField("channel", T.StringType()), T.StructField("_start_us", T.LongType()),
-])
-RATE_STATE = T.StructType([T.StructField("start_us", T.LongType()),
-                           T.StructField("n", T.LongType())])
-REPEAT_FLAGS = T.StructType([
-    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
-    T.StructField("_ts_us", T.LongType()), T.StructField("username", T.StringType()),
-    T.StructField("channel", T.StringType()), T.StructField("message", T.StringType()),
-    T.StructField("_prev_us", T.LongType()),
-])
-REPEAT_STATE = T.StructType([T.StructField("last_us", T.LongType())])
-
-
-def _deduplicated_facts(records: DataFrame, delay: str) -> DataFrame:
-    return (decode_records(records)
-            .withWatermark("ts", delay)
-            .dropDuplicatesWithinWatermark(["partition", "offset"])
-            .withColumn("_ts_us", F.unix_micros("ts")))
-
-
-def _rate_fold(window_us: int, max_messages: int):
-    def fold(key, chunks, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(chunks), ignore_index=True)
-        pdf = pdf.sort_values(["_ts_us", "partition", "offset"], kind="mergesort")
-        start, n = state.get if state.exists else (None, 0)
-        t = pdf["_ts_us"].to_numpy(dtype=np.int64)
-        idx = np.arange(len(t))
-        # Rows still inside the window carried over from earlier batches.
-        carried = 0 if start is None else int(np.searchsorted(t, start + window_us, "left"))
-        anchors = []
-        i = carried
-        while i < len(t):
-            anchors.append(i)
-            i = int(np.searchsorted(t, t[i] + window_us, "left"))
-        is_anchor = np.zeros(len(t), dtype=bool)
-        is_anchor[anchors] = True
-        anchor_of = np.maximum.accumulate(np.where(is_anchor, idx, -1))
-        position = np.where(idx < carried, n + idx, idx - anchor_of)
-        starts = np.where(idx < carried, start if start is not None else 0,
-                          t[np.maximum(anchor_of, 0)])
-        flagged = position >= max_messages
-        if anchors:
-            start, n = int(t[anchors[-1]]), int(min(len(t) - anchors[-1], max_messages))
-        else:
-            n = int(min(n + len(t), max_messages))
-        state.update((start, n))
-        # Expire once no later message can be inside this window (not before the watermark).
-        state.setTimeoutTimestamp(max(start // 1000 + window_us // 1000,
-                                      state.getCurrentWatermarkMs() + 1))
-        out = pdf.loc[flagged, ["partition", "offset", "_ts_us", "username", "channel"]].copy()
-        out["_start_us"] = starts[flagged]
-        yield out[[f.name for f in RATE_FLAGS.fields]]
-    return fold
+
+from chatpulse.operators.chat import chat_facts
+from chatpulse.operators.moderation import (RATE_MAX_MESSAGES, RATE_WINDOW_MS, duplicate_messages, materialised, over_limit,
+                                            rate_windows)
+from chatpulse.sources.sinks import read_stored
+from chatpulse.streaming.chat_stream import ARCHIVE_SCHEMA, ChatStreamPaths, archive_batch
+
+
+def _schema(**types: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name, kind in types.items()])
+
+
+_MESSAGE = {"partition": T.IntegerType(), "offset": T.LongType(), "ts": T.TimestampType(),
+            "username": T.StringType(), "channel": T.StringType()}
+RATE_FLAGS = _schema(**_MESSAGE, window_start=T.TimestampType())
+REPEAT_FLAGS = _schema(**_MESSAGE, message=T.StringType(), prev_ts=T.TimestampType())
+WINDOWS = _schema(username=T.StringType(), _start_us=T.LongType())
+BATCHES = _schema(since_us=T.LongType())
+
+
+class FlagStream(NamedTuple):
+    """A check of streamed records: ``flagged(facts, since_us, path, batch_id)`` flags facts from ``reach_us`` before ``since_us`` on."""
+
+    records: DataFrame
+    schema: T.StructType
+    reach_us: int
+    flagged: Callable[[DataFrame, int, str, int], DataFrame]
+
+
+def _write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+
+def _standing(spark: SparkSession, root: str, path: str, schema: T.StructType, time_us: Column, before: int | None = None) -> DataFrame:
+    """Rows of a log that no later micro-batch replaced, as of the micro-batch ``before``."""
+    batches, log = (read_stored(spark, folder, T.StructType([*fields, T.StructField("batch_id", T.LongType())]))
+                    for folder, fields in ((f"{root}/_batches", BATCHES), (path, schema)))
+    if before is not None:
+        batches = batches.where(F.col("batch_id") < before)
+    later = Window.orderBy("batch_id").rowsBetween(1, Window.unboundedFollowing)
+    until = batches.select("batch_id", F.min("since_us").over(later).alias("_until"))
+    return log.join(until, "batch_id").where(F.col("_until").isNull() | (time_us < F.col("_until"))).select(*schema.fieldNames())
+
+
+def read_flags(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The flags that stand after all micro-batches so far."""
+    return _standing(spark, path, path, schema, F.unix_micros("ts"))
 
 
 def rate_limit_stream(records: DataFrame, window_ms: int = RATE_WINDOW_MS,
-                      max_messages: int = RATE_MAX_MESSAGES, delay: str = "10 minutes") -> DataFrame:
-    """Streaming flags ``(partition, offset, ts, username, channel, window_start)``."""
-    facts = _deduplicated_facts(records, delay).where(F.col("username").isNotNull()).select(
-        "partition", "offset", "_ts_us", "username", "channel", "ts")
-    flags = facts.groupBy("username").applyInPandasWithState(
-        _rate_fold(window_ms * 1000, max_messages), RATE_FLAGS, RATE_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
-    return flags.select("partition", "offset", F.timestamp_micros("_ts_us").alias("ts"),
-                        "username", "channel",
-                        F.timestamp_micros("_start_us").alias("window_start"))
-
-
-def _repeat_fold(horizon_us: int):
-    def fold(key, chunks, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(chunks), ignore_index=True)
-        pdf = pdf.sort_values(["_ts_us", "partition", "offset"], kind="mergesort")
-        last = state.get[0] if state.exists else None
-        t = pdf["_ts_us"].to_numpy(dtype=np.int64)
-        # Latest earlier occurrence: the previous row, or the state for the first.
-        prev = np.empty(len(t), dtype=np.int64)
-        prev[1:] = t[:-1]
-        prev[0] = last if last is not None else 0
-        if last is not None:
-            prev = np.maximum(prev, last)
-        has_prev = np.ones(len(t), dtype=bool)
-        if last is None:
-            has_prev[0] = False
-        flagged = has_prev & ((t - prev) < horizon_us)
-        last = int(t[-1]) if last is None else max(last, int(t[-1]))
-        state.update((last,))
-        # Expire once the text is older than the horizon (not before the watermark).
-        state.setTimeoutTimestamp(max(last // 1000 + horizon_us // 1000,
-                                      state.getCurrentWatermarkMs() + 1))
-        out = pdf.loc[flagged, ["partition", "offset", "_ts_us", "username", "channel",
-                                "message"]].copy()
-        out["_prev_us"] = prev[flagged]
-        yield out[[f.name for f in REPEAT_FLAGS.fields]]
-    return fold
+                      max_messages: int = RATE_MAX_MESSAGES, delay: str | None = None) -> FlagStream:
+    """Streaming flags ``(partition, offset, ts, username, channel, window_start)``.
+
+    Late records always count; ``delay`` is accepted for older callers and has no effect.
+    """
+    window_us = window_ms * 1000
+
+    def flagged(facts: DataFrame, since_us: int, path: str, batch_id: int) -> DataFrame:
+        start, at = F.col("_start_us"), F.unix_micros("ts")
+        opened = (_standing(facts.sparkSession, path, f"{path}/_windows", WINDOWS, start, batch_id)
+                  .where((start > since_us - window_us) & (start < since_us)).groupBy("username").agg(F.max(start).alias("_open")))
+        before = facts.where(at < since_us).join(opened, "username").where(at >= F.col("_open")).select(*facts.columns)
+        windows = materialised(rate_windows(materialised(before.union(facts.where(at >= since_us))), window_ms, 0))
+        _write_batch(windows.where(start >= since_us).select("username", "_start_us").distinct(), f"{path}/_windows", batch_id)
+        return over_limit(windows, max_messages)
+
+    return FlagStream(records, RATE_FLAGS, window_us, flagged)
 
 
 def duplicate_message_stream(records: DataFrame, horizon_seconds: int = 3600,
-                             delay: str = "10 minutes") -> DataFrame:
-    """Streaming repeats: text seen from anyone less than ``horizon`` before."""
-    facts = _deduplicated_facts(records, delay).where(F.col("message").isNotNull()).select(
-        "partition", "offset", "_ts_us", "username", "channel", "message", "ts")
-    flags = facts.groupBy("message").applyInPandasWithState(
-        _repeat_fold(horizon_seconds * 1_000_000), REPEAT_FLAGS, REPEAT_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
-    return flags.select("partition", "offset", F.timestamp_micros("_ts_us").alias("ts"),
-                        "username", "channel", "message",
-                        F.timestamp_micros("_prev_us").alias("prev_ts"))
-
-
-def start_flag_sink(flags: DataFrame, path: str, checkpoint: str,
+                             delay: str | None = None) -> FlagStream:
+    """Streaming repeats: text seen from anyone less than ``horizon`` before.
+
+    Late records always count; ``delay`` is accepted for older callers and has no effect.
+    """
+    return FlagStream(records, REPEAT_FLAGS, horizon_seconds * 1_000_000,
+                      lambda facts, since_us, path, batch_id: duplicate_messages(facts, horizon_seconds))
+
+
+def _flag_batch(spark: SparkSession, flags: FlagStream, batch: DataFrame, batch_id: int, path: str) -> None:
+    paths = ChatStreamPaths(f"{path}/_chat")
+    new = archive_batch(chat_facts(batch), batch_id, paths)
+    since_us = new.agg(F.min(F.unix_micros("ts"))).first()[0]
+    new.unpersist()
+    if since_us is None:
+        return
+    first_us = since_us - flags.reach_us
+    day = (datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=first_us)).strftime("%Y-%m-%d")
+    facts = (read_stored(spark, paths.archive, ARCHIVE_SCHEMA).where(F.col("dt") >= day)
+             .where(F.col("ts") >= F.timestamp_micros(F.lit(first_us))))
+    found = flags.flagged(facts, since_us, path, batch_id).where(F.unix_micros("ts") >= since_us)
+    _write_batch(found.select(*flags.schema.fieldNames()), path, batch_id)
+    _write_batch(spark.range(1).select(F.lit(since_us).cast("long").alias("since_us")), f"{path}/_batches", batch_id)
+
+
+def start_flag_sink(flags: FlagStream, path: str, checkpoint: str,
                     trigger_seconds: int | None = 60):
-    """Append flags to Parquet at ``path`` (exactly once through the checkpoint)."""
-    writer = (flags.writeStream.format("parquet").outputMode("append")
-              .option("path", path).option("checkpointLocation", checkpoint))
+    """Keep the flags at ``path`` up to date; a micro-batch that runs again replaces its own rows."""
+    spark = flags.records.sparkSession
+    writer = (flags.records.writeStream
+              .foreachBatch(lambda batch, batch_id: _flag_batch(spark, flags, batch, batch_id, path))
+              .option("checkpointLocation", checkpoint))
     if trigger_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:

@@ -122,3 +122,21 @@ def test_spam_streams_carry_state_across_batches(spark, root, tmp_path):
     want_rep = {(r["partition"], r["offset"])
                 for r in moderation.duplicate_messages(spark, root, horizon_seconds=600).collect()}
     assert got_rep == want_rep
+
+
+def test_spam_streams_count_late_records(spark, root, tmp_path):
+    """Newest messages first: every later micro-batch is hours late, and the flags still equal the batch checks'."""
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    table = pq.read_table(f"{root}/chat_topic.parquet").sort_by([("timestamp", "descending")])
+    step = -(-table.num_rows // 3)
+    for i in range(3):
+        pq.write_table(table.slice(i * step, step), f"{landing}/part-{i}.parquet")
+        os.utime(f"{landing}/part-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    records = file_chat_stream(spark, landing, max_files_per_trigger=1)
+    for name, flags, want in (
+            ("rate", spam.rate_limit_stream(records), moderation.rate_limit_offenders(spark, root)),
+            ("repeat", spam.duplicate_message_stream(records, horizon_seconds=600),
+             moderation.duplicate_messages(spark, root, horizon_seconds=600))):
+        spam.start_flag_sink(flags, str(tmp_path / name), str(tmp_path / f"_ck_{name}"), trigger_seconds=None).awaitTermination()
+        same_rows(spam.read_flags(spark, str(tmp_path / name), flags.schema), want.collect())
