@@ -5,8 +5,8 @@ word and two for its beginning, so that inflected and compound forms share
 what their stem says, and two words seldom share all rows.  Filters over one, two and three
 neighbouring words are pooled by their maximum over the whole text and feed a
 logistic output.  Training is plain numpy on a bounded sample.  A threshold
-per language, told from the text's own function words, is subtracted from the
-output, so that 0.5 is the border everywhere.
+per language, told from the text's own function words and set on all labelled
+documents, is subtracted from the output, so that 0.5 is the border everywhere.
 """
 
 from __future__ import annotations
@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 from chatpulse.llm.store import map_arrow
 from chatpulse.llm.words import ALPHANUMERIC, Words, hash_spans, portions, words_of
 
-#: Training takes at most this many labelled documents, whole ones of up to this many words.
+#: Training takes at most this many labelled documents, and no further one once they have this many words together.
 LABELLED_DOCS = 12_000
-LABELLED_WORDS = 3_000
+LABELLED_WORDS = 6_000_000
+#: Thresholds are set on outputs counted in steps of one part in so many.
+STEPS = 1 << 10
 ROWS, SIZE, WIDTHS, FILTERS = 1 << 17, 6, (1, 2, 3), 6
 EPOCHS, BATCH, RATE = 3, 64, 0.05
 BEGINNING_BYTES = 4
@@ -116,7 +118,7 @@ def _start(texts: list[np.ndarray], toxic: np.ndarray) -> TextFilters:
 
 
 def train(texts: list[np.ndarray], toxic: np.ndarray) -> TextFilters:
-    """Fit the network by Adagrad on the pooled positions, then set the languages' thresholds."""
+    """Fit the network by Adagrad on the pooled positions."""
     usable = [i for i, t in enumerate(texts) if len(t)]
     texts, toxic = [texts[i] for i in usable], toxic[usable].astype(np.float64)
     if not 0 < toxic.sum() < len(toxic):
@@ -160,44 +162,72 @@ def train(texts: list[np.ndarray], toxic: np.ndarray) -> TextFilters:
             step(net.biases, seen["biases"], biases)
             for f, past, slope in zip(net.filters, seen["filters"], slopes):
                 step(f, past, slope)
-    net.thresholds[:] = _thresholds(net, texts, toxic)
     return net
 
 
-def _thresholds(net: TextFilters, texts: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """Per language, the border of the best F1; languages with few toxic texts take the one of all."""
-    logits = np.array([net.logit(t) for t in texts])
-    languages = language_numbers(np.append(0, np.cumsum([len(t) for t in texts])), np.concatenate(texts)[:, 0])
+def _thresholds(counts: np.ndarray) -> np.ndarray:
+    """Per language, the border of the best F1; languages with few toxic texts take the one of all.
 
+    ``counts`` has rows of language, output in steps, texts, and toxic texts.
+    """
     def border(of: np.ndarray) -> float:
-        order = np.argsort(-logits[of])
-        hits = np.cumsum(toxic[of][order])
-        f1 = 2 * hits / (np.arange(1, len(order) + 1) + hits[-1])
-        at = int(np.argmax(f1))
-        following = logits[of][order][min(at + 1, len(order) - 1)]
-        return float((logits[of][order][at] + following) / 2)
+        steps, where = np.unique(-of[:, 1], return_inverse=True)
+        hits = np.cumsum(np.bincount(where, of[:, 3]))
+        at = int(np.argmax(2 * hits / (np.cumsum(np.bincount(where, of[:, 2])) + hits[-1])))
+        following = steps[at + 1] if at + 1 < len(steps) else steps[at] + 1
+        return float(-(steps[at] + following) / 2 / STEPS)
 
-    overall = border(np.ones(len(toxic), dtype=bool))
-    return np.array([border(languages == n) if toxic[languages == n].sum() >= 20 else overall
-                     for n in range(len(FUNCTION_WORDS) + 1)])
+    by_language = [counts[counts[:, 0] == n] for n in range(len(FUNCTION_WORDS) + 1)]
+    return np.array([border(of if of[:, 3].sum() >= 20 else counts) for of in by_language])
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> TextFilters:
-    """Train on a bounded sample of the documents that ``labels`` (``id_col``, ``toxic``) marks."""
-    sample = (labels.where(F.col("toxic").isNotNull()).groupBy(F.col(id_col).cast("long").alias("id"))
-              .agg(F.max("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("id")).limit(LABELLED_DOCS))
+    """Train on a bounded sample of the documents that ``labels`` (``id_col``, ``toxic``) marks; set thresholds on all of them."""
+    labelled = (labels.where(F.col("toxic").isNotNull()).groupBy(F.col(id_col).cast("long").alias("id"))
+                .agg(F.max("toxic").cast("int").alias("toxic")).withColumn("place", F.xxhash64("id")))
+    sample = labelled.orderBy("place").limit(LABELLED_DOCS)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+
+    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches):
+            counts = words_of(batch.column("text"), ALPHANUMERIC).counts()
+            yield pa.RecordBatch.from_arrays([batch.column("place"), pa.array(counts)], names=["place", "n"])
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
             found, keys = split(batch.column("text"))
-            short = pa.array(found.counts() <= LABELLED_WORDS)
-            ids = pa.array([keys[a:b].tobytes() for a, b in zip(found.first[:-1], found.first[1:]) if b - a <= LABELLED_WORDS], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("toxic").filter(short), ids], names=["toxic", "words"])
-
-    marked = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "id")
-    rows = map_arrow(marked.select("toxic", "text"), words, "toxic int, words binary").collect()
+            texts = pa.array([keys[a:b].tobytes() for a, b in zip(found.first[:-1], found.first[1:])], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), texts], names=["toxic", "words"])
+
+    last, total = None, 0
+    for place, n in sorted(map(tuple, map_arrow(texts.join(F.broadcast(sample), "id").select("place", "text"), sizes, "place long, n long").collect())):
+        if total >= LABELLED_WORDS:
+            break
+        last, total = place, total + n
+    chosen = texts.join(F.broadcast(sample.where(F.col("place") <= F.lit(last).cast("long"))), "id")
+    rows = map_arrow(chosen.select("toxic", "text"), words, "toxic int, words binary").collect()
     rows.sort()
-    return train([np.frombuffer(r.words, dtype=np.uint64).reshape(-1, 2) for r in rows], np.array([r.toxic for r in rows], dtype=int))
+    net = train([np.frombuffer(r.words, dtype=np.uint64).reshape(-1, 2) for r in rows], np.array([r.toxic for r in rows], dtype=int))
+    shared = docs.sparkSession.sparkContext.broadcast(net)
+
+    def outputs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches):
+            logits, languages = _outputs(shared.value, batch.column("text"))
+            steps = np.round(np.clip(logits, -30, 30) * STEPS).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(languages), pa.array(steps), batch.column("toxic")], names=["language", "step", "toxic"])
+
+    counts = np.array(map_arrow(texts.join(labelled, "id").select("toxic", "text"), outputs, "language long, step long, toxic int")
+                      .groupBy("language", "step").agg(F.count("toxic"), F.sum("toxic")).collect(), dtype=np.int64).reshape(-1, 4)
+    if 0 < counts[:, 3].sum() < counts[:, 2].sum():
+        net.thresholds[:] = _thresholds(counts)
+    return net
+
+
+def _outputs(net: TextFilters, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The network's output and the language of each text."""
+    words, keys = split(texts)
+    return (np.array([net.logit(keys[a:b]) for a, b in zip(words.first[:-1], words.first[1:])]),
+            language_numbers(words.first, words.hash))
 
 
 def toxicity_scores(docs: DataFrame, network: TextFilters, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -207,9 +237,8 @@ def toxicity_scores(docs: DataFrame, network: TextFilters, id_col: str = "doc_id
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         net = shared.value
         for batch in portions(batches):
-            words, keys = split(batch.column("text"))
-            logits = np.array([net.logit(keys[a:b]) for a, b in zip(words.first[:-1], words.first[1:])])
-            logits -= net.thresholds[language_numbers(words.first, words.hash)]
+            logits, languages = _outputs(net, batch.column("text"))
+            logits -= net.thresholds[languages]
             scores = 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(scores)], names=[id_col, "score"])
 

@@ -253,3 +253,10 @@ def test_classifiers_on_held_out_rows(spark):
     unlabelled = quality.quality_scores(docs, known.limit(0), docs.host, docs.path)
     assert {r.score for r in unlabelled.collect()} == {0.5}
     assert toxicity.toxicity_scores(docs, toxicity.fit_toxicity(docs, known.limit(0))).count() == 401
+
+
+def test_toxicity_learns_from_long_documents(spark):
+    rows = [(r[0], f"{r[1]} " * 55, r[5]) for r in made_up_labels()[:200]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.toxicity_scores(docs, toxicity.fit_toxicity(docs, docs.where("doc_id < 150"))).collect()}
+    assert sum((scores[i] >= 0.5) == rows[i][2] for i in range(150, 200)) >= 48
