@@ -25,7 +25,7 @@ from chatpulse.llm.pieces import Tokenizing, broadcast_tokenizing, encoder_for
 from chatpulse.llm.store import map_arrow, stored
 from chatpulse.llm.words import portions
 
-#: The dictionary is trained on this many documents, and on this many leading ids of each.
+#: The dictionary is trained on this many documents, and on a run of this many ids of each.
 DICTIONARY_DOCS = 1_000
 DICTIONARY_IDS = 2_000
 DICTIONARY_BYTES = 64 << 10
@@ -34,14 +34,22 @@ BLOCKS = ("block string, dictionary_hash string, doc_ids array<long>, counts arr
           "first_id long, tie long, n_ids long, payload binary")
 
 
+def dictionary_sample(docs: DataFrame) -> DataFrame:
+    """A piece from anywhere in each of some documents, chosen by hash over the whole table."""
+    longest = 8 * DICTIONARY_IDS
+    chosen, text = F.xxhash64("id", "text"), F.col("text")
+    start = F.pmod(chosen, F.greatest(F.length(text) - longest, F.lit(0)) + 1) + 1
+    return (docs.where(F.length(text) > 0).select(chosen.alias("chosen"), text.substr(start.cast("int"), F.lit(longest)).alias("piece"))
+            .orderBy("chosen").limit(DICTIONARY_DOCS).select("piece"))
+
+
 def train_dictionary(docs: DataFrame, tokenizing: Tokenizing, end_id: int, width: int) -> bytes:
     """Train the shared dictionary on a bounded sample of documents.
 
     Where the sample is too small to train on, the sample's own ids serve as
     the dictionary's content.
     """
-    sample = docs.where(F.length("text") > 0).select(F.substring("text", 1, 8 * DICTIONARY_IDS)).limit(DICTIONARY_DOCS)
-    texts = pa.array([row[0] for row in sample.collect()], pa.string())
+    texts = pa.array([row[0] for row in dictionary_sample(docs).collect()], pa.string())
     ids, first = encoder_for(tokenizing).encode(texts)
     arrays = [np.append(ids[a:b][:DICTIONARY_IDS], end_id).astype(f"<u{width}").tobytes()
               for a, b in zip(first[:-1], first[1:])]

@@ -13,7 +13,7 @@ from chatpulse.llm import mixing, near_duplicates, phrase_index, pieces, quality
 from chatpulse.llm.components import components
 from chatpulse.llm.repeated_phrases import without_repeats
 from chatpulse.llm.token_counts import token_counts
-from chatpulse.llm.token_files import read_digests, read_documents, write_token_files
+from chatpulse.llm.token_files import dictionary_sample, read_digests, read_documents, write_token_files
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
 COLUMNS = "doc_id long, text string, source string, shard string, shingle int"
@@ -165,6 +165,13 @@ def test_token_counts_and_files(spark, docs, rows, tmp_path, empty):
     assert read_digests(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_dictionary_sample_covers_a_sorted_table(spark):
+    texts = spark.range(3000).selectExpr("id", "concat(repeat('a', 20000), repeat(if(id < 1500, 'b', 'c'), 20000)) AS text")
+    pieces = [r.piece for r in dictionary_sample(texts).collect()]
+    assert len(pieces) == 1000 and {len(p) for p in pieces} == {16_000}
+    assert min(sum(letter in p for p in pieces) for letter in "abc") > 300
+
+
 def test_vector_search(spark):
     rng = random.Random(3)
     vectors = [(i, [float(rng.randrange(-3, 4)) for _ in range(5)]) for i in range(90)]
