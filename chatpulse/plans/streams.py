@@ -75,14 +75,14 @@ def _run_flags(spark, flags: spam.FlagStream, path: str) -> DataFrame:
 
 def rate_limit_stream(spark, root, out=None, delay: str | None = None) -> DataFrame:
     """Streaming rate-limit flags over the chat topic."""
-    path = _out(spark, "rate_limit_stream", root, out)
+    path = _out(spark, "rate_limit_flags", root, out)
     return _run_flags(spark, spam.rate_limit_stream(_records(spark, root), delay=delay), path)
 
 
 def duplicate_message_stream(spark, root, out=None, horizon_seconds: int = 3600,
                              delay: str | None = None) -> DataFrame:
     """Streaming repeated-text flags with a horizon."""
-    path = _out(spark, "duplicate_message_stream", root, out)
+    path = _out(spark, "repeated_text_flags", root, out)
     flags = spam.duplicate_message_stream(_records(spark, root), horizon_seconds, delay)
     return _run_flags(spark, flags, path)
 
@@ -90,7 +90,7 @@ def duplicate_message_stream(spark, root, out=None, horizon_seconds: int = 3600,
 def spam_monitor_job(spark, root, out=None, horizon_seconds: int = 3600,
                      delay: str | None = None) -> DataFrame:
     """Both spam checks from one topic, each with its own checkpoint; returns all flags."""
-    path = _out(spark, "spam_monitor", root, out)
+    path = _out(spark, "spam_flags", root, out)
     rate = spam.rate_limit_stream(_records(spark, root), delay=delay)
     repeat = spam.duplicate_message_stream(_records(spark, root), horizon_seconds, delay)
     queries = [spam.start_flag_sink(rate, f"{path}/rate_limit", f"{path}/_checkpoints/rate",
