@@ -27,6 +27,8 @@ _JSON_OPTIONS = {
     "allowNonNumericNumbers": "false",
 }
 
+_JSON_SPACE = " \t\n\r"
+
 # Reasons a chat record cannot become a complete chat fact.
 NULL_VALUE = "null_value"
 NOT_JSON_OBJECT = "not_json_object"
@@ -46,15 +48,19 @@ def parsed_payload(value="value") -> Column:
 def is_json_object(value="value", parsed: Column | None = None) -> Column:
     """True when the text is exactly one JSON object.
 
-    ``from_json`` stops after the first value.  Text after it is caught by
-    putting brackets around the whole: that is an array of one value only if
-    nothing else follows.
+    ``from_json`` stops after the first object.  If the text's first brace that
+    closes is also its end, nothing follows.  Otherwise the text goes into an
+    array before its own checksum, which comes second only if the text is one
+    value.
     """
     parsed = parsed if parsed is not None else parsed_payload(value)
     text = _text(value)
+    ends_at_first_brace = F.locate("}", text) == F.length(F.rtrim(text, F.lit(_JSON_SPACE)))
+    checksum = F.crc32(text.cast("binary")).cast("string")
+    one_value = F.get_json_object(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")), "$[1]") == checksum
     return (parsed.isNotNull()
             & parsed[_CORRUPT].isNull()
-            & F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False)))
+            & F.when(ends_at_first_brace, F.lit(True)).otherwise(F.coalesce(one_value, F.lit(False))))
 
 
 def decode_payload(value="value", parsed: Column | None = None) -> Column:

@@ -64,6 +64,12 @@ def test_decode_odd_payloads(spark):
     '{"channel": "#a", "username": "u", "message": "m"} junk }',
     '{"channel": "#a", "username": "u", "message": "m"}, "z": {}',
     '{"channel": "#a", "username": NaN, "message": "m"}',
+    '{"channel": "#a", "username": "u", "message": "m"}]',
+    '{"channel": "#a", "username": "u", "message": "m"}] junk',
+    '{"channel": "#a", "username": "u", "message": "m"},"q":1',
+    '{"channel": "#a", "username": "u", "message": "}"}]',
+    '{"channel": "#a", "username": "u", "message": "m"}],"b":[1',
+    '[{"channel": "#a", "username": "u", "message": "m"}]',
 ])
 def test_text_beyond_one_object_is_no_record(spark, text):
     from chatpulse.functions.payload import bad_record_reason, decode_payload
@@ -73,6 +79,19 @@ def test_text_beyond_one_object_is_no_record(spark, text):
     assert tuple(row.p) == (None, None, None) and row.why == "not_json_object"
 
 
+@pytest.mark.parametrize("text", [
+    '{"channel": "#a", "username": "u", "message": "m"} \r\n\t ',
+    ' {"channel": "#a", "username": "u", "message": "m", "more": {"x": [{}]}}',
+    '{"message": "m", "username": "u", "channel": "#a", "more": "}] }"}',
+])
+def test_one_object_with_braces_and_space_is_a_record(spark, text):
+    from chatpulse.functions.payload import bad_record_reason, decode_payload
+
+    row = spark.createDataFrame([(text,)], "value string").select(
+        decode_payload().alias("p"), bad_record_reason().alias("why")).first()
+    assert tuple(row.p) == ("u", "#a", "m") and row.why is None
+
+
 def test_replays_count_once_and_retries_twice(spark):
     df = records(spark, [(1, 0, chat("al", "x"), 0), (1, 0, chat("al", "x"), 0),
                          (2, 0, chat("al", "x"), 0)])
