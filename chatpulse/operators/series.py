@@ -60,22 +60,36 @@ def viewer_minute_series(popular: DataFrame, as_of, n: int = 60) -> DataFrame:
     return densify(values, as_of, US_PER_MINUTE, n, 60)
 
 
-def hour_series(hour_rollup: DataFrame, as_of, n: int = 24) -> DataFrame:
-    """Sum over entities of an hourly rollup for the last ``n`` clock hours.
+def rollup_series(rollup: DataFrame, as_of, unit_us: int, n: int, slot_mod: int) -> DataFrame:
+    """Sum over entities of a stored rollup with ``dt``, ``hours``, maybe ``minutes``, and ``count``.
 
-    ``hour_rollup`` has ``dt``, ``hours`` and ``count`` (chat counts or
-    floored viewer means); only the ``dt`` values of the range are read.
+    Only the ``dt`` values of the range are read.
     """
-    first, end = series_range(as_of, US_PER_HOUR, n)
-    dts = sorted({dt_text(first + i * US_PER_HOUR) for i in range(n)})
-    day_us = F.unix_date(F.to_date(F.col("dt"))).cast("long") * F.lit(US_PER_DAY)
-    bucket = F.timestamp_micros(day_us + F.col("hours").cast("long") * F.lit(US_PER_HOUR))
-    values = (hour_rollup.where(F.col("dt").isin(dts))
-              .select(bucket.alias("bucket_start"), "count")
+    first, end = series_range(as_of, unit_us, n)
+    dts = sorted({dt_text(first + i * unit_us) for i in range(n)})
+    bucket_us = (F.unix_date(F.to_date(F.col("dt"))).cast("long") * F.lit(US_PER_DAY)
+                 + F.col("hours").cast("long") * F.lit(US_PER_HOUR))
+    if "minutes" in rollup.columns:
+        bucket_us = bucket_us + F.col("minutes").cast("long") * F.lit(US_PER_MINUTE)
+    values = (rollup.where(F.col("dt").isin(dts))
+              .select(F.timestamp_micros(bucket_us).alias("bucket_start"), "count")
               .where((F.col("bucket_start") >= ts_literal(first))
                      & (F.col("bucket_start") < ts_literal(end)))
               .groupBy("bucket_start").agg(F.sum("count").alias("count")))
-    return densify(values, as_of, US_PER_HOUR, n, 24)
+    return densify(values, as_of, unit_us, n, slot_mod)
+
+
+def minute_series(minute_rollup: DataFrame, as_of, n: int = 60) -> DataFrame:
+    """Sum over entities of a per-minute rollup for the last ``n`` minutes."""
+    return rollup_series(minute_rollup, as_of, US_PER_MINUTE, n, 60)
+
+
+def hour_series(hour_rollup: DataFrame, as_of, n: int = 24) -> DataFrame:
+    """Sum over entities of an hourly rollup for the last ``n`` clock hours.
+
+    ``hour_rollup`` has chat counts or floored viewer means.
+    """
+    return rollup_series(hour_rollup, as_of, US_PER_HOUR, n, 24)
 
 
 def weekday_series(day_rollup: DataFrame, as_of, n: int = 7) -> DataFrame:

@@ -189,7 +189,7 @@ def epoch_hour_reports(chat_facts: DataFrame, popular_rows: DataFrame, as_of, ou
     label = ro.epoch_hour_bounds(as_of)[2]
     frames = []
     for name, df in reports.items():
-        overwrite_partitions(df, f"{out}/{name}", ["hour"])
+        overwrite_bucket(df, f"{out}/{name}", {"hour": label})
         stored = read_stored(spark, f"{out}/{name}", REPORT_SCHEMA).where(F.col("hour") == label)
         frames.append(stored.select(F.lit(name).alias("report"), "hour", "name", "value"))
     return _union(frames)
@@ -203,22 +203,9 @@ def epoch_hour_report_job(spark, root, as_of="2025-03-05 21:20:00", out=None):
 
 # Dashboard -------------------------------------------------------------------
 
-def dashboard_panels(chat_facts: DataFrame, popular_rows: DataFrame, as_of) -> DataFrame:
-    """The nine panel datasets of one ``as_of`` as ``(panel, position, label, value)``.
-
-    The week of chat that the panels share is decoded once.  Its range, and
-    those of the snapshot panels, reach the Parquet scans.
-    """
-    def last(df, unit_us, n):
-        first, end = se.series_range(as_of, unit_us, n)
-        return ro.time_range_filter(df, first, end)
-
-    day_chat = materialised(last(chat_facts, US_PER_DAY, 7))
-    day_live = last(popular_rows, US_PER_DAY, 7)
-    hour_chat = ro.chat_counts(last(day_chat, US_PER_HOUR, 25), "hour", "channel")
-    hour_users = ro.chat_counts(last(day_chat, US_PER_HOUR, 25), "hour", "username")
-    hour_live = ro.viewer_means(last(popular_rows, US_PER_HOUR, 25), "hour")
-
+def panel_rows(as_of, chat_minutes: DataFrame, viewer_minutes: DataFrame, hour_chat: DataFrame, hour_users: DataFrame,
+               hour_live: DataFrame, day_chat: DataFrame, day_live: DataFrame) -> DataFrame:
+    """The nine panels from two finished minute series and five hour and day rollups."""
     def timeline(name, df):
         return df.select(F.lit(name).alias("panel"), F.col("slot").alias("position"),
                          F.date_format("bucket_start", "yyyy-MM-dd HH:mm").alias("label"),
@@ -233,12 +220,12 @@ def dashboard_panels(chat_facts: DataFrame, popular_rows: DataFrame, as_of) -> D
                          F.col(col).alias("label"), F.col("count").alias("value"))
 
     return _union([
-        timeline("chat_minute", se.chat_minute_series(day_chat, as_of)),
-        timeline("viewer_minute", se.viewer_minute_series(popular_rows, as_of)),
+        timeline("chat_minute", chat_minutes),
+        timeline("viewer_minute", viewer_minutes),
         timeline("chat_hour", se.hour_series(hour_chat, as_of)),
         timeline("viewer_hour", se.hour_series(hour_live, as_of)),
-        week("chat_weekday", se.weekday_series(ro.chat_counts(day_chat, "day", "channel"), as_of)),
-        week("viewer_weekday", se.weekday_series(ro.viewer_means(day_live, "day"), as_of)),
+        week("chat_weekday", se.weekday_series(day_chat, as_of)),
+        week("viewer_weekday", se.weekday_series(day_live, as_of)),
         board("top_popular_channels", lb.previous_hour_top(hour_live, as_of, "channel", 10),
               "channel"),
         board("top_engaged_channels",
@@ -248,6 +235,26 @@ def dashboard_panels(chat_facts: DataFrame, popular_rows: DataFrame, as_of) -> D
     ]).select("panel", F.col("position").cast("int"), "label", F.col("value").cast("long"))
 
 
+def dashboard_panels(chat_facts: DataFrame, popular_rows: DataFrame, as_of) -> DataFrame:
+    """The nine panel datasets of one ``as_of`` as ``(panel, position, label, value)``.
+
+    The week of chat that the panels share is decoded once.  Its range, and
+    those of the snapshot panels, reach the Parquet scans.
+    """
+    def last(df, unit_us, n):
+        first, end = se.series_range(as_of, unit_us, n)
+        return ro.time_range_filter(df, first, end)
+
+    day_chat = materialised(last(chat_facts, US_PER_DAY, 7))
+    day_live = last(popular_rows, US_PER_DAY, 7)
+    hour_chat = ro.chat_counts(last(day_chat, US_PER_HOUR, 25), "hour", "channel")
+    hour_users = ro.chat_counts(last(day_chat, US_PER_HOUR, 25), "hour", "username")
+    hour_live = ro.viewer_means(last(popular_rows, US_PER_HOUR, 25), "hour")
+
+    return panel_rows(as_of, se.chat_minute_series(day_chat, as_of), se.viewer_minute_series(popular_rows, as_of),
+                      hour_chat, hour_users, hour_live, ro.chat_counts(day_chat, "day", "channel"), ro.viewer_means(day_live, "day"))
+
+
 DASHBOARD_SCHEMA = T.StructType([
     T.StructField("panel", T.StringType()), T.StructField("position", T.IntegerType()),
     T.StructField("label", T.StringType()), T.StructField("value", T.LongType()),
@@ -255,15 +262,20 @@ DASHBOARD_SCHEMA = T.StructType([
 ])
 
 
+def store_panels(panels: DataFrame, path: str, as_of) -> DataFrame:
+    """Replace the stored panels of one ``as_of`` and return them."""
+    label = str(parse_as_of(as_of))
+    overwrite_partitions(panels.withColumn("as_of", F.lit(label)), path, ["as_of"])
+    return (read_stored(panels.sparkSession, path, DASHBOARD_SCHEMA).where(F.col("as_of") == label)
+            .drop("as_of"))
+
+
 def dashboard_job(spark, root, as_of="2025-03-05 22:10:00", out=None):
     """Refresh the nine dashboard panels for one ``as_of`` and store them for the page."""
     use_utc(spark)
     path = _out(spark, "dashboard", root, out)
-    label = str(parse_as_of(as_of))
     panels = dashboard_panels(facts(spark, root, ROLLUP_FACTS), popular(spark, root), as_of)
-    overwrite_partitions(panels.withColumn("as_of", F.lit(label)), path, ["as_of"])
-    return (read_stored(spark, path, DASHBOARD_SCHEMA).where(F.col("as_of") == label)
-            .drop("as_of"))
+    return store_panels(panels, path, as_of)
 
 
 # Collector and poller --------------------------------------------------------

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chatpulse.functions.irc import channel_without_hash
+from chatpulse.operators import broadcasts
 from chatpulse.operators import engagement as eng
 from chatpulse.operators import rollups as ro
 from chatpulse.operators.snapshots import popular_snapshots
@@ -105,3 +106,15 @@ def engagement_correlation(spark, root):
     """Per day, the correlation across channels of mean viewers and daily chatters."""
     return eng.engagement_correlation(ro.viewer_means(popular(spark, root), "day"),
                                       facts(spark, root, ["dt", "channel", "username"]))
+
+
+def broadcast_report(spark, root):
+    """Per broadcast: air time seen, viewers, followers gained, and the chat written while it was on."""
+    polls = tables.live_snapshots(spark, root).select("ts").distinct()
+    return broadcasts.broadcast_report(popular(spark, root), polls, facts(spark, root, ["channel", "username"]))
+
+
+def game_engagement_by_day(spark, root):
+    """Per day and game: mean viewers next to the chat written while channels showed it."""
+    polls = tables.live_snapshots(spark, root).select("ts", "dt").distinct()
+    return broadcasts.game_engagement_by_day(popular(spark, root), polls, facts(spark, root, ["channel", "username"]))

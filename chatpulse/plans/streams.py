@@ -108,3 +108,17 @@ def spam_monitor_job(spark, root, out=None, horizon_seconds: int = 3600,
             "channel", F.col("prev_ts").alias("since")),
     ]
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def count_compaction_job(spark, root, out=None) -> DataFrame:
+    """Keep running minute counts per channel and user, and leave one stored row per key.
+
+    Returns the rows as they are stored, with no choice among versions.
+    """
+    path = _out(spark, "count_compaction", root, out)
+    cs.start_chat_stream(_records(spark, root), path, trigger_seconds=None).awaitTermination()
+    cs.compact_counts(spark, path)
+    return reduce(lambda a, b: a.unionByName(b), [
+        cs.stored_counts(spark, path, entity).select(
+            F.lit(f"chat_{entity}_minute").alias("rollup"), *cs.MINUTE_KEYS, F.col(entity).alias("name"), "count")
+        for entity in ("channel", "username")])

@@ -15,6 +15,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import quote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -61,7 +62,7 @@ def overwrite_bucket(df: DataFrame, path: str, bucket: dict[str, object], fmt: s
     ``bucket`` gives the partition columns' values in folder order.  Spark
     splits a large partition over as many tasks as it needs.
     """
-    folder = "/".join([path, *(f"{name}={value}" for name, value in bucket.items())])
+    folder = "/".join([path, *(f"{name}={quote(str(value), safe=' ')}" for name, value in bucket.items())])
     df.drop(*bucket).hint("rebalance").write.format(fmt).mode("overwrite").save(folder)
 
 

@@ -12,7 +12,8 @@ Each micro-batch goes through ``foreachBatch``:
 4. for each keyed minute table (per channel, per user, estimated chatters per
    channel), add the batch's counts to the latest stored count of each key
    and write the result under the batch id.  The table is a log where the
-   latest batch wins per key; rewriting a batch id replaces that batch.
+   latest batch wins per key; rewriting a batch id replaces that batch, and
+   compaction leaves one row per key (see ``counts``).
 
 Spark's checkpoint makes the source exactly-once; the batch-id bookkeeping
 makes the sinks idempotent, so a batch replayed after a failure (or a
@@ -24,7 +25,6 @@ every topic position ever seen in its state store.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +32,10 @@ from pyspark.sql import types as T
 
 from chatpulse.operators.chat import chat_facts
 from chatpulse.operators.engagement import HLL_LG_K
-from chatpulse.sources.sinks import clustered, read_stored
+from chatpulse.operators.rollups import within_hours
+from chatpulse.sources.sinks import read_stored
 from chatpulse.sources.schemas import CHAT_FACT_COLUMNS
+from chatpulse.streaming.counts import compact, counts_schema, latest_per_key, read_counts, write_batch_log
 
 MINUTE_KEYS = ["dt", "hours", "minutes"]
 
@@ -51,16 +53,6 @@ ARCHIVE_SCHEMA = T.StructType([
 ])
 
 
-def counts_schema(entity: str, sketch: bool = False) -> T.StructType:
-    fields = [T.StructField("minutes", T.IntegerType()), T.StructField(entity, T.StringType()),
-              T.StructField("count", T.LongType())]
-    if sketch:
-        fields.append(T.StructField("sketch", T.BinaryType()))
-    fields += [T.StructField("dt", T.StringType()), T.StructField("hours", T.IntegerType()),
-               T.StructField("batch_id", T.LongType())]
-    return T.StructType(fields)
-
-
 @dataclass(frozen=True)
 class ChatStreamPaths:
     """Output folders of the streaming chat job under one root."""
@@ -90,13 +82,6 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys, how: str) -> DataFr
     return left.join(right, cond, how)
 
 
-def within_hours(rows: DataFrame) -> Column:
-    """A filter for the hours that ``rows`` fall in, in literals, so a scan opens only those partitions."""
-    days = rows.groupBy("dt").agg(F.collect_set("hours").alias("hours")).where("dt is not null").collect()
-    return reduce(lambda found, day: found | ((F.col("dt") == day["dt"]) & F.col("hours").isin(day["hours"])),
-                  days, F.lit(False))
-
-
 def archive_batch(facts: DataFrame, batch_id: int, paths: ChatStreamPaths) -> DataFrame:
     """Append the batch's new facts to the archive; return the facts new to this batch.
 
@@ -126,25 +111,18 @@ def archive_batch(facts: DataFrame, batch_id: int, paths: ChatStreamPaths) -> Da
     to_write = new.join(mine, ["partition", "offset"], "left_anti")
     archived = (to_write.withColumn("batch_id", F.lit(batch_id).cast("long"))
                 .select(*ARCHIVE_SCHEMA.fieldNames()))
-    (clustered(archived, ["dt", "hours"])
+    (archived.hint("rebalance", "dt", "hours")
      .write.mode("append").partitionBy("dt", "hours").parquet(paths.archive))
     facts.unpersist()
     return new
 
 
-def latest_per_key(log: DataFrame, keys, value_cols) -> DataFrame:
-    """Per key, the values written by the highest batch id."""
-    return (log.groupBy(*keys)
-            .agg(F.max_by(F.struct(*value_cols), F.col("batch_id")).alias("_v"))
-            .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols]))
-
-
 def update_counts(new: DataFrame, touched: Column, batch_id: int, path: str, entity: str) -> None:
     """Write ``latest count + batch count`` for every key the batch touches, all ``touched`` hours."""
     spark = new.sparkSession
     keys = MINUTE_KEYS + [entity]
     delta = new.groupBy(*keys).agg(F.count(F.lit(1)).alias("_delta"))
-    prior_log = (read_stored(spark, path, counts_schema(entity))
+    prior_log = (read_counts(spark, path, counts_schema(entity))
                  .where(touched).where(F.col("batch_id") < batch_id))
     prior = latest_per_key(prior_log, keys, ["count"])
     merged = (_null_safe_join(delta.alias("d"), prior.alias("p"), keys, "left")
@@ -152,7 +130,7 @@ def update_counts(new: DataFrame, touched: Column, batch_id: int, path: str, ent
                       (F.coalesce(F.col("p.count"), F.lit(0)) + F.col("d._delta"))
                       .cast("long").alias("count")))
     write_batch_log(merged.withColumn("batch_id", F.lit(batch_id).cast("long")),
-               path, counts_schema(entity))
+                    path, counts_schema(entity))
 
 
 def update_chatters(new: DataFrame, touched: Column, batch_id: int, path: str) -> None:
@@ -162,7 +140,7 @@ def update_chatters(new: DataFrame, touched: Column, batch_id: int, path: str) -
     delta = new.groupBy(*keys).agg(
         F.hll_sketch_agg("username", HLL_LG_K).alias("_sketch"),
         F.count(F.lit(1)).alias("_delta"))
-    prior_log = (read_stored(spark, path, counts_schema("channel", sketch=True))
+    prior_log = (read_counts(spark, path, counts_schema("channel", sketch=True))
                  .where(touched).where(F.col("batch_id") < batch_id))
     prior = latest_per_key(prior_log, keys, ["count", "sketch"])
     merged = _null_safe_join(delta.alias("d"), prior.alias("p"), keys, "left").select(
@@ -171,19 +149,14 @@ def update_chatters(new: DataFrame, touched: Column, batch_id: int, path: str) -
         F.when(F.col("p.sketch").isNull(), F.col("d._sketch"))
         .otherwise(F.hll_union(F.col("p.sketch"), F.col("d._sketch"))).alias("sketch"))
     write_batch_log(merged.withColumn("batch_id", F.lit(batch_id).cast("long")),
-               path, counts_schema("channel", sketch=True))
-
-
-def write_batch_log(df: DataFrame, path: str, schema: T.StructType) -> None:
-    (clustered(df.select(*schema.fieldNames()), ["dt", "hours", "batch_id"])
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("dt", "hours", "batch_id").parquet(path))
+                    path, counts_schema("channel", sketch=True))
 
 
 def process_batch(records: DataFrame, batch_id: int, paths: ChatStreamPaths,
-                  entities=("channel", "username"), chatters: bool = False) -> None:
+                  entities=("channel", "username"), chatters: bool = False, compact_every: int | None = None) -> None:
     """The ``foreachBatch`` body: archive, then update every keyed minute table."""
+    if compact_every and batch_id and batch_id % compact_every == 0:
+        compact_counts(records.sparkSession, paths.root, entities, chatters, before=batch_id)
     new = archive_batch(chat_facts(records), batch_id, paths)
     try:
         touched = within_hours(new)
@@ -195,14 +168,25 @@ def process_batch(records: DataFrame, batch_id: int, paths: ChatStreamPaths,
         new.unpersist()
 
 
+def compact_counts(spark: SparkSession, root: str, entities=("channel", "username"), chatters: bool = False,
+                   before: int | None = None) -> None:
+    """Store each key of the running counts once; see ``counts.compact``."""
+    paths = ChatStreamPaths(root)
+    for entity in entities:
+        compact(spark, paths.counts(entity), counts_schema(entity), before)
+    if chatters:
+        compact(spark, paths.chatters, counts_schema("channel", sketch=True), before)
+
+
 def start_chat_stream(records: DataFrame, root: str, *, trigger_seconds: int | None = 60,
                       entities=("channel", "username"), chatters: bool = False,
-                      name: str = "chat"):
+                      name: str = "chat", compact_every: int | None = None):
     """Start the archive-and-count query; ``trigger_seconds=None`` processes what is
-    available and stops (a backfill or a test run)."""
+    available and stops (a backfill or a test run).  With ``compact_every``, the
+    counts are compacted before each so many micro-batches."""
     paths = ChatStreamPaths(root)
     writer = (records.writeStream
-              .foreachBatch(lambda df, bid: process_batch(df, bid, paths, entities, chatters))
+              .foreachBatch(lambda df, bid: process_batch(df, bid, paths, entities, chatters, compact_every))
               .option("checkpointLocation", paths.checkpoint(name)))
     if trigger_seconds is None:
         writer = writer.trigger(availableNow=True)
@@ -219,14 +203,19 @@ def archive_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def minute_counts(spark: SparkSession, root: str, entity: str) -> DataFrame:
     """The keyed minute table: the latest count per ``(dt, hours, minutes, entity)``."""
-    log = read_stored(spark, ChatStreamPaths(root).counts(entity), counts_schema(entity))
+    log = read_counts(spark, ChatStreamPaths(root).counts(entity), counts_schema(entity))
     keys = MINUTE_KEYS + [entity]
     return latest_per_key(log, keys, ["count"]).select(*keys, "count")
 
 
+def stored_counts(spark: SparkSession, root: str, entity: str) -> DataFrame:
+    """Every row of the keyed minute table as it lies in storage, superseded ones included."""
+    return read_stored(spark, ChatStreamPaths(root).counts(entity), counts_schema(entity))
+
+
 def minute_chatters(spark: SparkSession, root: str) -> DataFrame:
     """Latest estimated chatters and exact messages per channel and minute."""
-    log = read_stored(spark, ChatStreamPaths(root).chatters,
+    log = read_counts(spark, ChatStreamPaths(root).chatters,
                       counts_schema("channel", sketch=True))
     keys = MINUTE_KEYS + ["channel"]
     latest = latest_per_key(log, keys, ["count", "sketch"])

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from chatpulse.functions.time import dt_of, hour_of, minute_of
 from chatpulse.operators.chat import decode_records
-from chatpulse.sources.sinks import read_stored
-from chatpulse.streaming.chat_stream import MINUTE_KEYS, latest_per_key, write_batch_log, counts_schema
+from chatpulse.streaming.chat_stream import MINUTE_KEYS
+from chatpulse.streaming.counts import counts_schema, latest_per_key, read_counts, write_batch_log
 
 
 def chat_watermark(records: DataFrame, delay: str = "1 minute") -> DataFrame:
@@ -43,8 +43,7 @@ def start_windowed_counts(records: DataFrame, entity: str, delay: str, path: str
                           checkpoint: str, trigger_seconds: int | None = 60):
     """Run ``windowed_minute_counts`` in update mode into a keyed log at ``path``."""
     def sink(df, batch_id):
-        write_batch_log(df.withColumn("batch_id", F.lit(batch_id).cast("long")), path,
-                   counts_schema(entity))
+        write_batch_log(df.withColumn("batch_id", F.lit(batch_id).cast("long")), path, counts_schema(entity))
 
     writer = (windowed_minute_counts(records, entity, delay).writeStream
               .outputMode("update").foreachBatch(sink)
@@ -57,6 +56,6 @@ def start_windowed_counts(records: DataFrame, entity: str, delay: str, path: str
 
 
 def latest_windowed_counts(spark, path: str, entity: str) -> DataFrame:
-    log = read_stored(spark, path, counts_schema(entity))
+    log = read_counts(spark, path, counts_schema(entity))
     keys = MINUTE_KEYS + [entity]
     return latest_per_key(log, keys, ["count"]).select(*keys, "count")

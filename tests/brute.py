@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import math
 import re
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
 
@@ -270,3 +271,88 @@ def pearson(xs, ys):
     vx = sum((x - mx) ** 2 for x in xs)
     vy = sum((y - my) ** 2 for y in ys)
     return cov / math.sqrt(vx * vy)
+
+
+def chat_on_air(root):
+    """(fact, its poll's time, the popular snapshots of its channel there) for every chat fact that has some."""
+    polls_seen = sorted({r["ts"] for r in rows(root, "live_snapshots")})
+    shown = defaultdict(list)
+    for s in popular(root):
+        shown[s["ts"], s["channel"]].append(s)
+    for f in facts(root):
+        at = bisect_right(polls_seen, f["ts"])
+        if at and f["channel"] is not None:
+            found = shown.get((polls_seen[at - 1], f["channel"].removeprefix("#")))
+            if found:
+                yield f, polls_seen[at - 1], found
+
+
+def audience(root, key):
+    """Distinct facts and named users per ``key(snapshot)``."""
+    messages, users = defaultdict(set), defaultdict(set)
+    for f, _, found in chat_on_air(root):
+        for s in found:
+            messages[key(s)].add((f["partition"], f["offset"]))
+            if f["username"] is not None:
+                users[key(s)].add(f["username"])
+    return lambda k: {"messages": len(messages.get(k, ())), "chatters": len(users.get(k, ()))}
+
+
+def broadcasts(root):
+    groups = defaultdict(list)
+    for s in popular(root):
+        groups[s["id"], s["channel"]].append(s)
+    chat = audience(root, lambda s: (s["id"], s["channel"]))
+    out = []
+    for (i, channel), g in groups.items():
+        g.sort(key=lambda s: s["ts"])
+        followers = [s["followers"] for s in g if s["followers"] is not None]
+        out.append({"id": i, "channel": channel, "first_seen": g[0]["ts"], "last_seen": g[-1]["ts"], "polls": len(g),
+                    "peak_viewers": max(s["viewers"] for s in g), "avg_viewers": sum(s["viewers"] for s in g) // len(g),
+                    "followers_gained": followers[-1] - followers[0] if followers else None, **chat((i, channel))})
+    return out
+
+
+def games(root):
+    groups, per_day = defaultdict(list), defaultdict(set)
+    for s in popular(root):
+        groups[s["dt"], s["game"]].append(s)
+    for r in rows(root, "live_snapshots"):
+        per_day[r["dt"]].add(r["ts"])
+    chat = audience(root, lambda s: (s["dt"], s["game"]))
+    return [{"dt": dt, "game": game, "channels": len({s["channel"] for s in g}),
+             "avg_viewers": sum(s["viewers"] for s in g) // len(per_day[dt]), **chat((dt, game))}
+            for (dt, game), g in groups.items()]
+
+
+def waves(fs, gap_s=3600):
+    by_text = defaultdict(list)
+    for f in fs:
+        if f["message"] is not None:
+            by_text[f["message"]].append(f)
+    out = []
+    for text, sent in by_text.items():
+        sent.sort(key=lambda f: f["ts"])
+        run = []
+        for f in [*sent, None]:
+            if run and (f is None or us(f["ts"]) - us(run[-1]["ts"]) >= gap_s * 1_000_000):
+                if len(run) > 1:
+                    out.append({"message": text, "start_ts": run[0]["ts"], "end_ts": run[-1]["ts"], "messages": len(run),
+                                "users": len({g["username"] for g in run} - {None}),
+                                "channels": len({g["channel"] for g in run} - {None})})
+                run = []
+            run.append(f)
+    return out
+
+
+def missed_counts(fs):
+    """Hour counts per channel and user with the part that came after a record of a later hour."""
+    latest, count, missed = {}, Counter(), Counter()
+    for f in sorted(fs, key=lambda f: (f["partition"], f["offset"])):
+        hour = us(f["ts"]) // 3_600_000_000
+        for entity in ("channel", "username"):
+            key = (f"chat_{entity}", f["dt"], f["hours"], f[entity])
+            count[key] += 1
+            missed[key] += latest.get(f["partition"], hour) > hour
+        latest[f["partition"]] = max(hour, latest.get(f["partition"], hour))
+    return count, missed
