@@ -22,6 +22,7 @@ from chatpulse.llm.token_counts import token_counts
 from chatpulse.llm.token_files import read_digests, write_token_files
 from chatpulse.llm.toxicity import fit_toxicity, toxicity_scores
 from chatpulse.llm.vector_search import top_k, whole_weights
+from chatpulse.llm.whitening import fit_whitening, whiten
 from chatpulse.sources.tables import read_table
 
 
@@ -106,3 +107,17 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What stays of every document when runs of thirteen words that an earlier document has are removed."""
     return without_repeats(read_table(spark, root, "documents"), length=13).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, root: str, components: int = 4) -> DataFrame:
+    """Every embedding in the main components of all distinct ones, scaled to unit variance."""
+    vectors = whole_weights(read_table(spark, root, "embeddings"), scale=256)
+    fitted = fit_whitening(vectors, components)
+    if fitted is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    fit, error = fitted
+    shares = F.array(*[F.lit(float(share)) for share in fit.explained])
+    return whiten(vectors, fit).select(
+        F.col("id").alias("vec_id"), "component", F.lit(fit.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("component") - 1).cast("double").alias("explained"), F.lit(error).alias("identity_error"))
