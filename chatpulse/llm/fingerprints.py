@@ -37,6 +37,8 @@ FILTER_BITS = 2048
 FILTER_FEATURES = 96
 FEATURE_BITS = 8
 SLICE = 1 << 16
+#: Bytes of text that are fingerprinted together, one text at least.
+PORTION_BYTES = 2 << 20
 
 _counts = np.arange(WINDOW + 2)
 _weights = np.rint(_counts * np.log2(np.maximum(_counts, 1)) * (1 << 16)).astype(np.int32)
@@ -84,7 +86,7 @@ def rarity_ranks(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """The rank of every entropy level, rarest first, over all windows of all texts."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(LEVELS, dtype=np.int64)
-        for batch in portions(batches, text_col):
+        for batch in portions(batches, text_col, PORTION_BYTES):
             for _, levels, usable in Padded(batch.column(text_col)).slices():
                 total += np.bincount(levels[:SLICE][usable[:SLICE]], minlength=LEVELS)
         yield pa.record_batch([pa.array(np.arange(LEVELS)), pa.array(total)], ["level", "windows"])
@@ -176,9 +178,10 @@ def with_fingerprints(df: DataFrame, columns: dict[str, str], ranks: np.ndarray)
     texts = list(columns)
 
     def replaced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, texts[0]):
+        for batch in portions(batches, texts[0], PORTION_BYTES):
             several = pa.chunked_array([batch.column(name).fill_null("") for name in texts]).combine_chunks().dictionary_encode()
-            found = pa.array(fingerprints_of(several.dictionary, ranks), pa.string()).take(several.indices)
+            once = portions(iter([pa.record_batch([several.dictionary], ["text"])]), "text", PORTION_BYTES)
+            found = pa.array([made for part in once for made in fingerprints_of(part.column("text"), ranks)], pa.string()).take(several.indices)
             made = {columns[name]: found.slice(i * batch.num_rows, batch.num_rows) for i, name in enumerate(texts)}
             kept = {name: batch.column(name) for name in batch.schema.names if name not in columns}
             yield pa.RecordBatch.from_pydict(kept | made)

@@ -73,15 +73,16 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets - offsets[0], data[offsets[0]:offsets[-1]]
 
 
-def portions(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``BATCH_BYTES`` of text, one row at least."""
+def portions(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``size`` bytes of text, one row at least."""
     for batch in batches:
         offsets, _ = text_buffers(batch.column(text))
         at = 0
         while at < batch.num_rows:
-            to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + BATCH_BYTES, side="right")) - 1)
+            to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1)
             yield batch.slice(at, to - at)
             at = to
+        del batch, offsets
 
 
 def lower_ascii(data: np.ndarray) -> np.ndarray:
