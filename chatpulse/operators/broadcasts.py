@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from chatpulse.functions.irc import channel_without_hash
 from chatpulse.functions.numeric import floor_ratio
-from chatpulse.functions.time import US_PER_MINUTE, day_number, ts_literal
+from chatpulse.functions.time import US_PER_MINUTE, day_number
 from chatpulse.operators.sequence import previous_value
 
 
@@ -27,21 +27,20 @@ def with_latest_poll(facts: DataFrame, polls: DataFrame) -> DataFrame:
     """``facts`` with ``poll_ts``, the latest of the ``polls`` (distinct ``ts``) at or before each; none earlier, no row.
 
     Every minute has the list of polls that were the latest at some time in
-    it.  From the last poll on, no list is needed.
+    it.  All facts after the last poll's minute use that minute's list.
     """
     last_us = polls.agg(F.max(F.unix_micros("ts"))).first()[0]
     if last_us is None:
         return facts.withColumn("poll_ts", F.lit(None).cast("timestamp")).where(F.lit(False))
     times = polls.select(F.unix_micros("ts").alias("_until"), day_number("ts").alias("_day"))
-    spans = previous_value(times, [], ["_until"], "_day", "_until", "_from").where(F.col("_from").isNotNull())
+    spans = (previous_value(times, [], ["_until"], "_day", "_until", "_from").where(F.col("_from").isNotNull())
+             .select("_from", "_until").union(polls.sparkSession.range(1).select(F.lit(last_us), F.lit(last_us))))
     minutes = (spans.select("_from", F.explode(F.sequence(_minute(F.col("_from")), _minute(F.col("_until")))).alias("_minute"))
                .groupBy("_minute").agg(F.collect_set("_from").alias("_polls")))
     at = F.unix_micros("ts")
-    early = (facts.where(F.col("ts") < ts_literal(last_us)).withColumn("_minute", _minute(at)).join(minutes, "_minute")
-             .withColumn("poll_ts", F.timestamp_micros(F.array_max(F.filter("_polls", lambda poll: poll <= at))))
-             .where(F.col("poll_ts").isNotNull()).drop("_minute", "_polls"))
-    late = facts.where(F.col("ts") >= ts_literal(last_us)).withColumn("poll_ts", ts_literal(last_us))
-    return early.unionByName(late)
+    return (facts.withColumn("_minute", F.least(_minute(at), _minute(F.lit(last_us)))).join(minutes, "_minute")
+            .withColumn("poll_ts", F.timestamp_micros(F.array_max(F.filter("_polls", lambda poll: poll <= at))))
+            .where(F.col("poll_ts").isNotNull()).drop("_minute", "_polls"))
 
 
 def chat_by_poll(facts: DataFrame, polls: DataFrame) -> DataFrame:

@@ -118,11 +118,17 @@ def top_live_streams(polls: DataFrame, n: int = 100) -> DataFrame:
                     "s.id", "s.channel", "s.viewers"))
 
 
-def tracked_channels(polls: DataFrame, n: int = TRACKED_CHANNELS,
-                     min_viewers: int = POPULAR_MIN_VIEWERS) -> DataFrame:
-    """Per poll, the set of the first ``n`` popular channels in listing order."""
+def tracked_sets(polls: DataFrame, n: int = TRACKED_CHANNELS,
+                 min_viewers: int = POPULAR_MIN_VIEWERS) -> DataFrame:
+    """``(ts, channels)`` of each poll that didn't fail: the first ``n`` popular channels in listing order."""
     first_n = F.slice(_popular(F.col("streams"), min_viewers), 1, n)
     names = F.array_distinct(F.transform(first_n, lambda s: s["channel"]))
     return (distinct_polls(slim_polls(polls))
             .where(F.col("streams").isNotNull())
-            .select("ts", F.explode(names).alias("channel")))
+            .select("ts", names.alias("channels")))
+
+
+def tracked_channels(polls: DataFrame, n: int = TRACKED_CHANNELS,
+                     min_viewers: int = POPULAR_MIN_VIEWERS) -> DataFrame:
+    """Per poll, the set of channels whose chat is followed, a row each."""
+    return tracked_sets(polls, n, min_viewers).select("ts", F.explode("channels").alias("channel"))

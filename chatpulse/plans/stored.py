@@ -23,7 +23,7 @@ from chatpulse.sources import schemas, tables
 from chatpulse.sources.sinks import append_new_keys, overwrite_partitions, read_stored
 from chatpulse.sources.tables import table_path
 from chatpulse.streaming import chat_stream as cs
-from chatpulse.streaming.sources import file_chat_stream
+from chatpulse.streaming.sources import file_stream
 
 #: One row per finished slice, with the rows it was computed from; a day has the hour -1.
 LEDGER = T.StructType([T.StructField("hours", T.IntegerType()), T.StructField("chat_rows", T.LongType()),
@@ -33,7 +33,7 @@ WHOLE_DAY = -1
 
 def archive_chat(spark: SparkSession, root: str, out: str, entities=()) -> DataFrame:
     """Bring the chat archive below ``out`` up to date with the landed topic, and read it."""
-    records = file_chat_stream(spark, table_path(root, "chat_topic"))
+    records = file_stream(spark, table_path(root, "chat_topic"))
     cs.start_chat_stream(records, out, trigger_seconds=None, entities=entities).awaitTermination()
     return cs.archive_scan(spark, out)
 

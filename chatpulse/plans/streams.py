@@ -15,15 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatpulse.session import shared_dir, use_utc
+from chatpulse.sources.schemas import STREAM_POLLS
 from chatpulse.sources.tables import table_path
 from chatpulse.streaming import chat_stream as cs
-from chatpulse.streaming import spam, windowed
-from chatpulse.streaming.sources import file_chat_stream
+from chatpulse.streaming import following, spam, windowed
+from chatpulse.streaming.sources import file_stream
 
 
 def _records(spark: SparkSession, root: str, max_files_per_trigger=None) -> DataFrame:
     use_utc(spark)
-    return file_chat_stream(spark, table_path(root, "chat_topic"), max_files_per_trigger)
+    return file_stream(spark, table_path(root, "chat_topic"), max_files_per_trigger)
 
 
 def _out(spark, job, root, out):
@@ -122,3 +123,12 @@ def count_compaction_job(spark, root, out=None) -> DataFrame:
         cs.stored_counts(spark, path, entity).select(
             F.lit(f"chat_{entity}_minute").alias("rollup"), *cs.MINUTE_KEYS, F.col(entity).alias("name"), "count")
         for entity in ("channel", "username")])
+
+
+def follow_channels_job(spark, root, out=None) -> DataFrame:
+    """Follow the most watched channels through the stream of polls; returns the JOIN and PART commands."""
+    use_utc(spark)
+    path = _out(spark, "follow_channels", root, out)
+    polls = file_stream(spark, table_path(root, "stream_polls"), schema=STREAM_POLLS)
+    following.start_following(polls, path, trigger_seconds=None).awaitTermination()
+    return following.commands(spark, path)

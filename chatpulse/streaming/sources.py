@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chatpulse.sources.schemas import CHAT_TOPIC
 
@@ -31,10 +32,10 @@ def kafka_chat_stream(spark: SparkSession, bootstrap_servers: str, topic: str =
         F.col("timestamp"), F.col("value"), F.col("topic"))
 
 
-def file_chat_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                     fmt: str = "parquet") -> DataFrame:
-    """Chat records landed as files under ``path`` (a folder, or one local file)."""
-    reader = spark.readStream.format(fmt).schema(CHAT_TOPIC)
+def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                fmt: str = "parquet", schema: T.StructType = CHAT_TOPIC) -> DataFrame:
+    """Chat records, or rows of another ``schema``, landed as files under ``path`` (a folder, or one local file)."""
+    reader = spark.readStream.format(fmt).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if "://" not in path and os.path.isfile(path):

@@ -9,7 +9,7 @@ import pytest
 from chatpulse.operators import rollups as ro
 from chatpulse.plans import chat, dashboard, rollups
 from chatpulse.streaming import chat_stream as cs
-from chatpulse.streaming.sources import file_chat_stream
+from chatpulse.streaming.sources import file_stream
 from tests.conftest import data_root
 
 
@@ -52,7 +52,7 @@ def test_batch_rollups_run_without_python(spark, root):
 
 def test_archive_slices_prune_partitions(spark, root, tmp_path):
     out = str(tmp_path / "chat")
-    cs.start_chat_stream(file_chat_stream(spark, f"{root}/chat_topic.parquet"), out,
+    cs.start_chat_stream(file_stream(spark, f"{root}/chat_topic.parquet"), out,
                          trigger_seconds=None).awaitTermination()
     archive = cs.archive_scan(spark, out)
     sliced = ro.slice_filter(archive, {"dt": "2025-03-05", "hours": 21})

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chatpulse.plans import chat, jobs, rollups, stored, streams
 from chatpulse.streaming import chat_stream as cs
 from chatpulse.streaming import counts
-from chatpulse.streaming.sources import file_chat_stream
+from chatpulse.streaming.sources import file_stream
 from tests import brute
 from tests.conftest import data_root, same_rows
 from tests.test_streaming import land
@@ -22,7 +22,7 @@ def rows_of(df):
 
 
 def stream(spark, landing, out, **options):
-    cs.start_chat_stream(file_chat_stream(spark, landing, max_files_per_trigger=1), out,
+    cs.start_chat_stream(file_stream(spark, landing, max_files_per_trigger=1), out,
                          trigger_seconds=None, **options).awaitTermination()
 
 

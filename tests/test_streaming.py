@@ -8,7 +8,7 @@ from chatpulse.operators.rollups import chat_counts
 from chatpulse.plans import chat, moderation, rollups, streams
 from chatpulse.streaming import chat_stream as cs
 from chatpulse.streaming import spam, windowed
-from chatpulse.streaming.sources import file_chat_stream
+from chatpulse.streaming.sources import file_stream
 from tests.conftest import data_root, same_rows
 
 
@@ -32,7 +32,7 @@ def test_stream_equals_batch_after_restart_and_replay(spark, root, tmp_path):
     table, step = land(root, landing)
 
     def run():
-        cs.start_chat_stream(file_chat_stream(spark, landing, max_files_per_trigger=1), out,
+        cs.start_chat_stream(file_stream(spark, landing, max_files_per_trigger=1), out,
                              trigger_seconds=None, chatters=True).awaitTermination()
 
     run()
@@ -58,7 +58,7 @@ def test_stream_equals_batch_after_restart_and_replay(spark, root, tmp_path):
 def test_windowed_counts_never_exceed_exact(spark, root, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     land(root, landing)
-    windowed.start_windowed_counts(file_chat_stream(spark, landing, 1), "channel", "1 minute",
+    windowed.start_windowed_counts(file_stream(spark, landing, 1), "channel", "1 minute",
                                    f"{out}/counts", f"{out}/_ck", None).awaitTermination()
     got = {(r["dt"], r["hours"], r["minutes"], r["channel"]): r["count"]
            for r in windowed.latest_windowed_counts(spark, f"{out}/counts", "channel").collect()}
@@ -106,7 +106,7 @@ def test_spam_streams_carry_state_across_batches(spark, root, tmp_path):
     step = -(-table.num_rows // 3)
     for i in range(3):
         pq.write_table(table.slice(i * step, step), f"{landing}/part-{i}.parquet")
-    records = file_chat_stream(spark, landing, max_files_per_trigger=1)
+    records = file_stream(spark, landing, max_files_per_trigger=1)
     rate = spam.rate_limit_stream(records, delay="7 hours")
     repeat = spam.duplicate_message_stream(records, horizon_seconds=600, delay="7 hours")
     for name, flags in (("rate", rate), ("repeat", repeat)):
@@ -133,7 +133,7 @@ def test_spam_streams_count_late_records(spark, root, tmp_path):
     for i in range(3):
         pq.write_table(table.slice(i * step, step), f"{landing}/part-{i}.parquet")
         os.utime(f"{landing}/part-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
-    records = file_chat_stream(spark, landing, max_files_per_trigger=1)
+    records = file_stream(spark, landing, max_files_per_trigger=1)
     for name, flags, want in (
             ("rate", spam.rate_limit_stream(records), moderation.rate_limit_offenders(spark, root)),
             ("repeat", spam.duplicate_message_stream(records, horizon_seconds=600),
