@@ -20,6 +20,7 @@ from chatpulse.llm.store import map_arrow, stored
 
 CANDIDATE_ROWS = 4096
 QUERY_ROWS = 512
+QUERIES_AT_ONCE = 16
 #: Beyond this many blocks, a partition holds several.
 MOST_PARTITIONS = 20_000
 SCORES = "query_id long, vec_id long, score long"
@@ -61,14 +62,25 @@ def _blocks(vectors: DataFrame, rows: int, prefix: str) -> DataFrame:
 
 
 def scores_by_term(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """Scores of every query (columns of terms by queries) for every candidate (terms by candidates)."""
-    scores = np.zeros((queries.shape[1], candidates.shape[1]), dtype=np.int64)
-    for query_weights, postings in zip(queries, candidates):
-        asking, having = np.flatnonzero(query_weights), np.flatnonzero(postings)
-        if len(having) == len(postings) and len(asking) == len(query_weights):
-            scores += query_weights[:, None] * postings
-        elif len(asking) and len(having):
-            scores[np.ix_(asking, having)] += query_weights[asking, None] * postings[having]
+    """Scores of every query (columns of terms by queries) for every candidate (terms by candidates).
+
+    A few queries at a time share a small array of scores that stays in the
+    processor's cache, in 32 bits if no sum can exceed them.
+    """
+    most = max(1, len(queries)) * int(np.abs(queries).max(initial=0)) * int(np.abs(candidates).max(initial=0))
+    kind = np.int32 if most < np.iinfo(np.int32).max else np.int64
+    queries, candidates = queries.astype(kind), candidates.astype(kind)
+    scores = np.zeros((queries.shape[1], candidates.shape[1]), dtype=kind)
+    for at in range(0, len(scores), QUERIES_AT_ONCE):
+        part = scores[at:at + QUERIES_AT_ONCE]
+        weighted = np.empty_like(part)
+        for query_weights, postings in zip(queries[:, at:at + QUERIES_AT_ONCE], candidates):
+            asking = np.flatnonzero(query_weights)
+            if len(asking) == len(query_weights):
+                np.multiply(query_weights[:, None], postings, out=weighted)
+                part += weighted
+            elif len(asking):
+                part[asking] += query_weights[asking, None] * postings
     return scores
 
 
@@ -100,18 +112,18 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                           .reshape(value[f"{p}_terms"].as_py(), -1) for p in ids}
                 scores = scores_by_term(matrix["query"], matrix["vector"])
                 own = np.nonzero(np.isin(ids["query"], ids["vector"]))[0]
-                lowest = np.iinfo(np.int64).min + 1
+                lowest = np.iinfo(scores.dtype).min + 1
                 for q in own:
                     scores[q, ids["vector"] == ids["query"][q]] = lowest
                 row, col = best_of(scores, ids["vector"], k)
                 taken = scores[row, col] != lowest
                 row, col = row[taken], col[taken]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids["query"][row]), pa.array(ids["vector"][col]), pa.array(scores[row, col])],
+                    [pa.array(ids["query"][row]), pa.array(ids["vector"][col]), pa.array(scores[row, col].astype(np.int64))],
                     names=["query_id", "vec_id", "score"])
 
     asked = stored(_blocks(queries.where("id is not null"), QUERY_ROWS, "query"), "query-blocks")
-    held = _blocks(vectors.where("id is not null"), CANDIDATE_ROWS, "vector")
+    held = stored(_blocks(vectors.where("id is not null"), CANDIDATE_ROWS, "vector"), "vector-blocks")
     ranked = map_arrow(held.crossJoin(asked), search, SCORES).withColumn(
         "rank", F.expr("row_number() over (partition by query_id order by score desc, vec_id)"))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
