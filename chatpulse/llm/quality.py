@@ -102,10 +102,10 @@ def _shrunk(groups: DataFrame, name: str) -> DataFrame:
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, host: Column, path: Column,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text", row_key: Column | None = None) -> DataFrame:
     """Per document: its evidence, its host's and path's means, and the score from 0 to 1.
 
-    ``row_key`` is the hash of id and text, which tells rows with equal ids apart.
+    ``row_key`` tells rows with equal ids apart; unless given, it is the hash of id and text.
 
     ``labels`` has ``id_col`` and ``quality`` (1 is good).  Null hosts and
     paths are groups of their own.  Null texts count as empty.  Without labels
@@ -120,12 +120,14 @@ def quality_scores(docs: DataFrame, labels: DataFrame, host: Column, path: Colum
                  pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1) * x.shape[1], pa.int32()), pa.array(x.ravel()))],
                 names=["id", "row_key", "host", "path", "style"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(id_col, text_col).alias("row_key"), F.xxhash64(host).alias("host"), F.xxhash64(host, path).alias("path"),
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), (F.xxhash64(id_col, text_col) if row_key is None else row_key).alias("row_key"), F.xxhash64(host).alias("host"), F.xxhash64(host, path).alias("path"),
                        F.col(text_col).alias("text"))
     styles = stored(map_arrow(rows, measure, "id long, row_key long, host long, path long, style array<float>"), "styles")
     known = (labels.where(F.col("quality").isNotNull()).groupBy(F.col(id_col).cast("long").alias("id"))
              .agg(F.max("quality").alias("quality")))
-    sample = styles.join(known, "id").orderBy(F.xxhash64("id"), "style").limit(LABELLED_DOCS).select("style", "quality").collect()
+    # Ids are chosen first, so that no task sends more features than the sample has.
+    chosen = known.orderBy(F.xxhash64("id")).limit(LABELLED_DOCS)
+    sample = styles.join(F.broadcast(chosen), "id").orderBy(F.xxhash64("id"), "style").limit(LABELLED_DOCS).select("style", "quality").collect()
     y = np.array([row.quality for row in sample], dtype=float)
     width = 2 * (len(_BYTE_CLASSES) + 5)
     weights = fit_logistic(np.array([row.style for row in sample]), y) if 0 < y.sum() < len(y) else np.zeros(width + 1)

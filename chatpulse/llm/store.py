@@ -61,13 +61,18 @@ def read_column(files: tuple[str, ...], column: str) -> np.ndarray:
 _supplied: set[str] = set()
 
 
-def map_arrow(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-              schema: str) -> DataFrame:
-    """``df.mapInArrow`` for functions of this package, which executors are sent once per application."""
-    context = df.sparkSession.sparkContext
+def supply_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application."""
+    context = spark.sparkContext
     if context.applicationId not in _supplied:
         package = os.path.dirname(os.path.abspath(chatpulse.__file__))
         archive = os.path.join(tempfile.mkdtemp(prefix="chatpulse-"), "chatpulse")
         context.addPyFile(shutil.make_archive(archive, "zip", os.path.dirname(package), os.path.basename(package)))
         _supplied.add(context.applicationId)
+
+
+def map_arrow(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+              schema: str) -> DataFrame:
+    """``df.mapInArrow`` for functions of this package."""
+    supply_package(df.sparkSession)
     return df.mapInArrow(function, schema)

@@ -3,8 +3,8 @@
 Five stages follow each other.  Each is written as Parquet before the next one
 reads it, so a lost executor or a restart costs one stage at most.
 
-Rows are told apart by the hash of id and text, so null and repeated ids are
-handled row by row.
+Rows are told apart by their place in the files that a stage reads, so null and
+repeated ids are handled row by row, and dropping rows moves no text.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatpulse.llm.file_rows import with_row_numbers, without_rows
 from chatpulse.llm.mixing import mix
 from chatpulse.llm.near_duplicates import near_duplicates
 from chatpulse.llm.phrase_index import contamination
@@ -24,38 +25,27 @@ from chatpulse.llm.store import stored
 from chatpulse.sources.tables import read_table
 
 SHARDS = 8
-
-
-def _row_key() -> F.Column:
-    return F.xxhash64("doc_id", "text")
-
-
-def _matching(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """Rows of ``docs`` whose key is (``left_semi``) or isn't (``left_anti``) in the ``row_key`` column of ``keys``."""
-    return docs.join(stored(keys.select(F.col("row_key").alias("_listed")), "row-keys"), _row_key() == F.col("_listed"), how)
+#: Name of the column that numbers a stage's rows.
+ROW = "row_number_in_files"
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the quality classifier, with its site priors, rejects."""
-    scores = quality_scores(docs, read_table(spark, root, "labels"), host=F.col("source"), path=F.col("lang"))
-    return _matching(docs, scores.where("score < 0.5"), "left_anti")
+    scores = quality_scores(with_row_numbers(docs, ROW), read_table(spark, root, "labels"), host=F.col("source"), path=F.col("lang"),
+                            row_key=F.col(ROW))
+    return without_rows(docs, scores.where("score < 0.5").select("row_key"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near duplicates.  Documents without words are no duplicates."""
-    keyed = docs.select(_row_key().alias("row_key"), "text")
-    found = stored(near_duplicates(keyed, id_col="row_key"), "near-duplicates")
-    repeated = found.where("row_key = component_id").groupBy("row_key").agg(F.count("*").alias("n")).where("n > 1")
-    once = _matching(docs, repeated, "left_semi").withColumn("_key", _row_key()).dropDuplicates(["_key"]).drop("_key")
-    gone = found.where("row_key <> component_id").select("row_key").union(repeated.select("row_key"))
-    return _matching(docs, gone, "left_anti").union(once)
+    found = near_duplicates(with_row_numbers(docs.select("text"), ROW), id_col=ROW)
+    return without_rows(docs, found.where(F.col(ROW) != F.col("component_id")).select(ROW))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item."""
-    keyed = docs.select(_row_key().alias("row_key"), "text")
-    found = contamination(keyed, read_table(spark, root, "benchmark"), id_col="row_key")
-    return _matching(docs, found.where("n_hit > 0"), "left_anti")
+    found = contamination(with_row_numbers(docs.select("text"), ROW), read_table(spark, root, "benchmark"), id_col=ROW)
+    return without_rows(docs, found.where("n_hit > 0").select(ROW))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
