@@ -20,7 +20,7 @@ from chatpulse.llm.sharding import shuffled_shards
 from chatpulse.llm.store import fresh_folder
 from chatpulse.llm.token_counts import token_counts
 from chatpulse.llm.token_files import read_digests, write_token_files
-from chatpulse.llm.toxicity import fit_toxicity, toxicity_scores
+from chatpulse.llm.toxicity import fit_and_score
 from chatpulse.llm.vector_search import top_k, whole_weights
 from chatpulse.llm.whitening import fit_whitening, whiten
 from chatpulse.sources.tables import read_table
@@ -65,7 +65,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document; one fifth of the ids is held out of training."""
     docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    scores = toxicity_scores(docs, fit_toxicity(docs, labels.where(~held_out)))
+    _, scores = fit_and_score(docs, labels.where(~held_out))
     return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

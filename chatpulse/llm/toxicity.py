@@ -11,6 +11,7 @@ documents, is subtracted from the output, so that 0.5 is the border everywhere.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -19,12 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatpulse.llm.store import map_arrow
+from chatpulse.llm.store import map_arrow, read_column, stored
 from chatpulse.llm.words import ALPHANUMERIC, Words, hash_spans, portions, words_of
 
-#: Training takes at most this many labelled documents, and no further one once they have this many words together.
+#: Training takes at most this many labelled documents, and so many words of them together.
 LABELLED_DOCS = 12_000
 LABELLED_WORDS = 6_000_000
+#: Networks that are trained on parts of the sample to judge the rest of it.
+TURNS = 4
 #: Thresholds are set on outputs counted in steps of one part in so many.
 STEPS = 1 << 10
 ROWS, SIZE, WIDTHS, FILTERS = 1 << 17, 6, (1, 2, 3), 6
@@ -181,12 +184,13 @@ def _thresholds(counts: np.ndarray) -> np.ndarray:
     return np.array([border(of if of[:, 3].sum() >= 20 else counts) for of in by_language])
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> TextFilters:
-    """Train on a bounded sample of the documents that ``labels`` (``id_col``, ``toxic``) marks; set thresholds on all of them."""
-    labelled = (labels.where(F.col("toxic").isNotNull()).groupBy(F.col(id_col).cast("long").alias("id"))
-                .agg(F.max("toxic").cast("int").alias("toxic")).withColumn("place", F.xxhash64("id")))
-    sample = labelled.orderBy("place").limit(LABELLED_DOCS)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+def _sample(texts: DataFrame, labelled: DataFrame) -> DataFrame:
+    """``(place, toxic, words)``: the documents to train on, with their words' keys.
+
+    They are taken in the order of their ids' hashes while they stay within
+    the bounds.  One that would use up a tenth of the words alone is left out.
+    """
+    first = labelled.orderBy("place").limit(LABELLED_DOCS)
 
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
@@ -197,50 +201,93 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
         for batch in portions(batches):
             found, keys = split(batch.column("text"))
             texts = pa.array([keys[a:b].tobytes() for a, b in zip(found.first[:-1], found.first[1:])], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("toxic"), texts], names=["toxic", "words"])
-
-    last, total = None, 0
-    for place, n in sorted(map(tuple, map_arrow(texts.join(F.broadcast(sample), "id").select("place", "text"), sizes, "place long, n long").collect())):
-        if total >= LABELLED_WORDS:
-            break
-        last, total = place, total + n
-    chosen = texts.join(F.broadcast(sample.where(F.col("place") <= F.lit(last).cast("long"))), "id")
-    rows = map_arrow(chosen.select("toxic", "text"), words, "toxic int, words binary").collect()
-    rows.sort()
-    net = train([np.frombuffer(r.words, dtype=np.uint64).reshape(-1, 2) for r in rows], np.array([r.toxic for r in rows], dtype=int))
-    shared = docs.sparkSession.sparkContext.broadcast(net)
-
-    def outputs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches):
-            logits, languages = _outputs(shared.value, batch.column("text"))
-            steps = np.round(np.clip(logits, -30, 30) * STEPS).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(languages), pa.array(steps), batch.column("toxic")], names=["language", "step", "toxic"])
+            yield pa.RecordBatch.from_arrays([batch.column("place"), batch.column("toxic"), texts], names=["place", "toxic", "words"])
 
-    counts = np.array(map_arrow(texts.join(labelled, "id").select("toxic", "text"), outputs, "language long, step long, toxic int")
-                      .groupBy("language", "step").agg(F.count("toxic"), F.sum("toxic")).collect(), dtype=np.int64).reshape(-1, 4)
+    places, total = [], 0
+    for place, n in sorted(map(tuple, map_arrow(texts.join(F.broadcast(first), "id").select("place", "text"), sizes, "place long, n long").collect())):
+        if n <= LABELLED_WORDS // 10 and total + n <= LABELLED_WORDS:
+            places.append((place,))
+            total += n
+    chosen = first.join(F.broadcast(labelled.sparkSession.createDataFrame(places, "place long")), "place")
+    return stored(map_arrow(texts.join(F.broadcast(chosen), "id").select("place", "toxic", "text"), words, "place long, toxic int, words binary"),
+                  "toxicity-sample")
+
+
+def _trained(sample: DataFrame) -> tuple[TextFilters, np.ndarray]:
+    """The network, and per text of the sample: language, output in steps, one and label, from a network trained without it.
+
+    Each network is trained in a task of its own, which reads the sample.
+    """
+    files = tuple(sample.inputFiles())
+
+    def networks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for turn in (turn for batch in batches for turn in batch.column(0).to_pylist()):
+            order = np.argsort(read_column(files, "place"), kind="stable")
+            toxic = read_column(files, "toxic")[order].astype(int)
+            texts = [np.frombuffer(words, dtype=np.uint64).reshape(-1, 2) for words in read_column(files, "words")[order]]
+            out = np.arange(len(texts)) % TURNS == turn
+            net = train([text for text, left in zip(texts, out) if not left], toxic[~out])
+            if turn == TURNS:
+                yield pa.record_batch([pa.array([None], pa.int64())] * 3 + [pa.array([pickle.dumps(net)])], ["language", "step", "toxic", "network"])
+            for i in np.flatnonzero(out):
+                found = (language_numbers(np.array([0, len(texts[i])]), texts[i][:, 0])[0],
+                         round(np.clip(net.logit(texts[i]), -30, 30) * STEPS), toxic[i])
+                yield pa.record_batch([pa.array([int(x)]) for x in found] + [pa.array([None], pa.binary())], ["language", "step", "toxic", "network"])
+
+    turns = sample.sparkSession.range(0, TURNS + 1, 1, TURNS + 1)
+    rows = map_arrow(turns, networks, "language long, step long, toxic long, network binary").collect()
+    judged = sorted((r.language, r.step, 1, r.toxic) for r in rows if r.network is None)
+    return pickle.loads(next(r.network for r in rows if r.network)), np.array(judged, dtype=np.int64).reshape(-1, 4)
+
+
+def fit_and_score(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> tuple[TextFilters, DataFrame]:
+    """Train on a bounded sample of the documents that ``labels`` (``id_col``, ``toxic``) marks, and score all documents.
+
+    Thresholds are set on all labelled documents, each judged by a network
+    that didn't see it: the sample by turns, the others by the final one.
+    Every text is read once for that, and only its output meets the labels.
+    """
+    labelled = (labels.where(F.col("toxic").isNotNull()).groupBy(F.col(id_col).cast("long").alias("id"))
+                .agg(F.max("toxic").cast("int").alias("toxic")).withColumn("place", F.xxhash64("id")))
+    sample = _sample(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")), labelled)
+    net, judged = _trained(sample)
+    outputs = stored(_outputs(docs, net, id_col, text_col), "toxicity-outputs")
+    step = F.round(F.greatest(F.lit(-30), F.least(F.lit(30), "output")) * STEPS).cast("long").alias("step")
+    unseen = (outputs.join(labelled.join(F.broadcast(sample.select("place")), "place", "left_anti"), "id").groupBy("language", step)
+              .agg(F.count("toxic"), F.sum("toxic")).collect())
+    counts = np.concatenate([judged, np.array(unseen, dtype=np.int64).reshape(-1, 4)])
     if 0 < counts[:, 3].sum() < counts[:, 2].sum():
         net.thresholds[:] = _thresholds(counts)
-    return net
+    return net, _scores(outputs, net, id_col)
 
 
-def _outputs(net: TextFilters, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The network's output and the language of each text."""
-    words, keys = split(texts)
-    return (np.array([net.logit(keys[a:b]) for a, b in zip(words.first[:-1], words.first[1:])]),
-            language_numbers(words.first, words.hash))
+def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> TextFilters:
+    """The network alone, to score other documents with."""
+    return fit_and_score(docs, labels, id_col, text_col)[0]
 
 
-def toxicity_scores(docs: DataFrame, network: TextFilters, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col`` and ``score`` from 0 to 1 for every row, by its whole text alone.  Null texts count as empty."""
+def _outputs(docs: DataFrame, network: TextFilters, id_col: str, text_col: str) -> DataFrame:
+    """``(id, language, output)``: what the network says of each whole text, before thresholds."""
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         net = shared.value
         for batch in portions(batches):
-            logits, languages = _outputs(net, batch.column("text"))
-            logits -= net.thresholds[languages]
-            scores = 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(scores)], names=[id_col, "score"])
+            words, keys = split(batch.column("text"))
+            logits = np.array([net.logit(keys[a:b]) for a, b in zip(words.first[:-1], words.first[1:])])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(language_numbers(words.first, words.hash)), pa.array(logits)],
+                                             names=["id", "language", "output"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return map_arrow(rows, score, f"`{id_col}` long, score double")
+    return map_arrow(rows, judged, "id long, language long, output double")
+
+
+def _scores(outputs: DataFrame, network: TextFilters, id_col: str) -> DataFrame:
+    thresholds = F.array(*[F.lit(float(t)) for t in network.thresholds])
+    beyond = F.col("output") - F.get(thresholds, F.col("language").cast("int"))
+    return outputs.select(F.col("id").alias(id_col), (1 / (1 + F.exp(-beyond))).alias("score"))
+
+
+def toxicity_scores(docs: DataFrame, network: TextFilters, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id_col`` and ``score`` from 0 to 1 for every row, by its whole text alone.  Null texts count as empty."""
+    return _scores(_outputs(docs, network, id_col, text_col), network, id_col)
