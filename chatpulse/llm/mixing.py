@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from chatpulse.llm.store import map_arrow, stored
 
 BLOCK_WORDS = 1024
-SHARD_WORDS = 64_000_000
+SHARDS = 8
 #: numpy's sampler takes populations below a billion; blocks grow where there would be more.
 MOST_BLOCKS = 500_000_000
 
@@ -79,30 +79,38 @@ def permuted(places: np.ndarray, size: int, seed: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def source_sizes(docs: DataFrame, source_col: str = "source", text_col: str = "text") -> list[tuple[str | None, int]]:
+def source_sizes(docs: DataFrame, source_col: str = "source", words: Column | None = None) -> list[tuple[str | None, int]]:
     """Each source and its words, by code point, null last.  A mix has one weight per source, so the list is short."""
-    rows = docs.groupBy(F.col(source_col).alias("source")).agg(F.sum(word_count(F.col(text_col))).alias("size")).collect()
+    words = word_count(F.col("text")) if words is None else words
+    rows = docs.groupBy(F.col(source_col).alias("source")).agg(F.sum(words).alias("size")).collect()
     return sorted(((r["source"], r["size"]) for r in rows), key=lambda r: (r[0] is None, r[0] or ""))
 
 
 def mix(docs: DataFrame, sizes: dict[str | None, int], targets: dict[str | None, float], seed: int = 0,
-        whole: bool = False, untaken: bool = False, shards: int | None = None, source_col: str = "source", text_col: str = "text") -> DataFrame:
+        whole: bool = False, untaken: bool = False, shards: int = SHARDS, source_col: str = "source",
+        words: Column | None = None, key: Column | None = None) -> DataFrame:
     """The mix's pieces: all columns of ``docs``, and ``mix_shard``, ``mix_slot``, ``mix_word`` and ``mix_words``.
 
     ``sizes`` and ``targets`` count words per source; a target is at most a
     few times its size.  A piece is a run of a document's words; read in order
     of slot within a shard they are the training text.  ``mix_begin`` and
-    ``mix_size`` are the document's place in its source and its words.
-    Documents without words are never taken.  With ``untaken``, what isn't
-    taken of documents with words is listed, too, with no shard.  With ``whole``, documents aren't cut: one is taken
-    if its middle is, and targets are met to within half a document.
+    ``mix_size`` are the document's place in its source and its words.  Input
+    columns of these names are replaced.  Documents without words are never
+    taken.  With ``untaken``, what isn't taken of documents with words is
+    listed, too, with no shard.  With ``whole``, documents aren't cut: one is
+    taken if its middle is, and targets are met to within half a document.
+
+    ``words`` counts a document's words, those of its ``text`` by default.
+    Every row is moved several times, so give ids and counts rather than long
+    texts.  A source's order follows from the seed and ``key``, a 64-bit hash
+    of the whole row by default.
     """
     spark = docs.sparkSession
+    docs = docs.drop("mix_begin", "mix_size", "mix_shard", "mix_slot", "mix_word", "mix_words")
     names = [s for s in sizes if targets.get(s, 0) >= 0.5]
     wanted = np.array([round(targets[s]) for s in names], dtype=np.int64)
     block = max(BLOCK_WORDS, int(wanted.sum()) // MOST_BLOCKS)
     quotas = -(-wanted // block)
-    shards = shards or int(wanted.sum()) // SHARD_WORDS + 1
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,34 +123,35 @@ def mix(docs: DataFrame, sizes: dict[str | None, int], targets: dict[str | None,
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(len(blocks), i, dtype=np.int32)), pa.array(blocks),
                          pa.array(np.full(len(blocks), shard)), pa.array(mine)],
-                        names=["_number", "_block", "mix_shard", "mix_slot"])
+                        names=["number", "block", "mix_shard", "mix_slot"])
 
-    draws = map_arrow(spark.range(shards), draw, "_number int, _block long, mix_shard long, mix_slot long")
+    draws = stored(map_arrow(spark.range(0, shards, 1, shards), draw, "number int, block long, mix_shard long, mix_slot long"), "drawn-blocks")
     plan = F.broadcast(spark.createDataFrame(
-        [(s, i, int(sizes[s]), int(wanted[i])) for i, s in enumerate(names)],
-        "_source string, _number int, _size long, _wanted long"))
+        [(s, i, int(sizes[s]), int(wanted[i])) for i, s in enumerate(names)], "name string, number int, size long, wanted long"))
     buckets = math.isqrt(docs.count()) + 1
-    keys = [F.col(f"`{f.name}`") for f in docs.schema.fields if f.dataType.typeName() not in ("map", "variant")]
-    rows = (docs.withColumn("_words", word_count(F.col(text_col))).where("_words > 0")
-            .withColumn("_key", F.xxhash64(F.lit(seed), *keys)).withColumn("_bucket", F.pmod("_key", F.lit(buckets)))
-            .join(plan, F.col(source_col).eqNullSafe(F.col("_source"))).drop("_source"))
-    begins = stored(rows.groupBy("_number", "_bucket").agg(F.sum("_words").alias("_words")).selectExpr(
-        "_number", "_bucket", "sum(_words) over (partition by _number order by _bucket) - _words as _begin"), "bucket-begins")
-    placed = (rows.withColumn("_before", F.expr("sum(_words) over (partition by _number, _bucket order by _key "
-                                                "rows between unbounded preceding and current row) - _words"))
-              .join(begins, ["_number", "_bucket"]).withColumn("_begin", F.col("_begin") + F.col("_before")))
-    runs = (placed.withColumn("_pass", F.explode(F.expr("sequence(0L, (_wanted - 1) div _size)")))
-            .withColumn("_from", F.col("_begin") + F.col("_pass") * F.col("_size")))
+    simple = [F.col(f"`{f.name}`") for f in docs.schema.fields if f.dataType.typeName() not in ("map", "variant")]
+    rows = (docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(source_col).alias("source"),
+                        (word_count(F.col("text")) if words is None else words).alias("words"),
+                        F.xxhash64(F.lit(seed), *(simple if key is None else [key])).alias("key"))
+            .where("words > 0").withColumn("bucket", F.pmod("key", F.lit(buckets)))
+            .join(plan, F.col("source").eqNullSafe(F.col("name"))))
+    begins = stored(rows.groupBy("number", "bucket").agg(F.sum("words").alias("words")).selectExpr(
+        "number", "bucket", "sum(words) over (partition by number order by bucket) - words as bucket_begin"), "bucket-begins")
+    runs = (rows.withColumn("before", F.expr("sum(words) over (partition by number, bucket order by key "
+                                             "rows between unbounded preceding and current row) - words"))
+            .join(begins, ["number", "bucket"]).withColumn("mix_begin", F.col("bucket_begin") + F.col("before"))
+            .withColumn("pass", F.explode(F.expr("sequence(0L, (wanted - 1) div size)")))
+            .withColumn("from", F.expr("mix_begin + pass * size")))
     if whole:
-        pieces = (runs.withColumn("_middle", F.expr("_from + _words div 2"))
-                  .withColumn("_block", F.expr(f"if(_middle < _wanted, _middle div {block}, null)"))
-                  .withColumn("mix_word", F.lit(0).cast("long")).withColumn("mix_words", F.col("_words")))
+        pieces = (runs.withColumn("middle", F.expr("from + words div 2"))
+                  .withColumn("block", F.expr(f"if(middle < wanted, middle div {block}, null)"))
+                  .withColumn("mix_word", F.lit(0).cast("long")).withColumn("mix_words", F.col("words")))
     else:
-        covered = f"if(_from < _wanted, sequence(_from div {block}, (_to - 1) div {block}), null)"
-        pieces = (runs.withColumn("_to", F.expr("least(_from + _words, _wanted)"))
-                  .withColumn("_block", F.explode_outer(F.expr(covered)))
-                  .withColumn("mix_word", F.expr(f"greatest(_from, _block * {block}) - _from"))
-                  .withColumn("mix_words", F.expr(f"least(_to, (_block + 1) * {block}) - _from - mix_word")))
-    return pieces.join(draws, ["_number", "_block"], "left" if untaken else "inner").select(
-        *[F.col(f"`{c}`") for c in docs.columns], F.col("_begin").alias("mix_begin"), F.col("_words").alias("mix_size"),
-        "mix_shard", "mix_slot", "mix_word", F.expr("if(mix_shard is null, 0L, mix_words)").alias("mix_words"))
+        covered = f"if(from < wanted, sequence(from div {block}, (to - 1) div {block}), null)"
+        pieces = (runs.withColumn("to", F.expr("least(from + words, wanted)"))
+                  .withColumn("block", F.explode_outer(F.expr(covered)))
+                  .withColumn("mix_word", F.expr(f"greatest(from, block * {block}) - from"))
+                  .withColumn("mix_words", F.expr(f"least(to, (block + 1) * {block}) - from - mix_word")))
+    return pieces.join(draws, ["number", "block"], "left" if untaken else "inner").select(
+        "row.*", "mix_begin", F.col("words").alias("mix_size"), "mix_shard", "mix_slot", "mix_word",
+        F.expr("if(mix_shard is null, 0L, mix_words)").alias("mix_words"))

@@ -7,7 +7,7 @@ texts, spans and files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatpulse.llm.mixing import mix, share_out, source_sizes, word_count
@@ -17,7 +17,7 @@ from chatpulse.llm.pieces import tokenizer_path
 from chatpulse.llm.quality import quality_scores
 from chatpulse.llm.repeated_phrases import without_repeats
 from chatpulse.llm.sharding import shuffled_shards
-from chatpulse.llm.store import fresh_folder
+from chatpulse.llm.store import fresh_folder, stored
 from chatpulse.llm.token_counts import token_counts
 from chatpulse.llm.token_files import read_digests, write_token_files
 from chatpulse.llm.toxicity import fit_and_score
@@ -70,24 +70,25 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-def source_targets(docs: DataFrame) -> tuple[dict[str | None, int], dict[str | None, float]]:
+def source_targets(docs: DataFrame, words: Column) -> tuple[dict[str | None, int], dict[str | None, float]]:
     """Words per source, and targets of one and a half times all words, weighted 5, 2, 1 and so on by source name."""
-    sizes = source_sizes(docs)
+    sizes = source_sizes(docs, words=words)
     targets = share_out([n for _, n in sizes], [(5, 2, 1)[i % 3] for i in range(len(sizes))], 1.5 * sum(n for _, n in sizes))
     return dict(sizes), {s: t for (s, _), t in zip(sizes, targets)}
 
 
-def source_mix(spark: SparkSession, root: str) -> DataFrame:
-    """How many words of every document a weighted mix of the sources takes."""
-    docs = read_table(spark, root, "documents").select("doc_id", "text", "source")
-    sizes, targets = source_targets(docs)
-    taken = (mix(docs, sizes, targets, untaken=True).groupBy("doc_id", "source", "mix_begin")
-             .agg(F.first("mix_size").alias("size"), F.sum("mix_words").alias("taken")).drop("mix_begin"))
-    wordless = docs.where(word_count(F.col("text")) == 0).select(
-        "doc_id", "source", F.lit(0).cast("long").alias("size"), F.lit(0).cast("long").alias("taken"))
+def source_mix(spark: SparkSession, root: str, shards: int = 8) -> DataFrame:
+    """How many words of every document a weighted mix of the sources takes, in all and for each output shard."""
+    docs = stored(read_table(spark, root, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size")), "word-counts")
+    sizes, targets = source_targets(docs, F.col("size"))
+    by_shard = F.array(*[F.sum(F.when(F.col("mix_shard") == shard, F.col("mix_words")).otherwise(0)) for shard in range(shards)])
+    taken = (mix(docs, sizes, targets, untaken=True, shards=shards, words=F.col("size")).groupBy("doc_id", "source", "size", "mix_begin")
+             .agg(F.sum("mix_words").alias("taken"), by_shard.alias("taken_by_shard")).drop("mix_begin"))
+    wordless = docs.where("size = 0").select("doc_id", "source", "size", F.lit(0).cast("long").alias("taken"),
+                                             F.array_repeat(F.lit(0).cast("long"), shards).alias("taken_by_shard"))
     plan = spark.createDataFrame([(s, sizes[s], targets[s]) for s in sizes], "name string, source_size long, target double")
     return (taken.unionByName(wordless).join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name")))
-            .select("doc_id", "size", "source_size", "target", "taken"))
+            .select("doc_id", "size", "source_size", "target", "taken", "taken_by_shard"))
 
 
 def shuffled_documents(spark: SparkSession, root: str, shards: int = 8) -> DataFrame:

@@ -35,12 +35,18 @@ BLOCKS = ("block string, dictionary_hash string, doc_ids array<long>, counts arr
 
 
 def dictionary_sample(docs: DataFrame) -> DataFrame:
-    """A piece from anywhere in each of some documents, chosen by hash over the whole table."""
+    """A piece from anywhere in each of some documents, chosen by hash over the whole table.
+
+    Hashes alone tell which documents are chosen, so no other text is moved.
+    Of rows with equal ids, one at most is chosen.
+    """
     longest = 8 * DICTIONARY_IDS
-    chosen, text = F.xxhash64("id", "text"), F.col("text")
-    start = F.pmod(chosen, F.greatest(F.length(text) - longest, F.lit(0)) + 1) + 1
-    return (docs.where(F.length(text) > 0).select(chosen.alias("chosen"), text.substr(start.cast("int"), F.lit(longest)).alias("piece"))
-            .orderBy("chosen").limit(DICTIONARY_DOCS).select("piece"))
+    hashed = docs.where("text <> ''").select(F.xxhash64("id").alias("chosen"), "text")
+    lowest = [row.chosen for row in hashed.select("chosen").orderBy("chosen").limit(DICTIONARY_DOCS).collect()]
+    start = F.pmod("chosen", F.greatest(F.length("text") - longest, F.lit(0)) + 1) + 1
+    return (hashed.where(F.col("chosen") <= (lowest[-1] if lowest else None))
+            .select("chosen", F.col("text").substr(start.cast("int"), F.lit(longest)).alias("piece"))
+            .groupBy("chosen").agg(F.min("piece").alias("piece")).select("piece"))
 
 
 def train_dictionary(docs: DataFrame, tokenizing: Tokenizing, end_id: int, width: int) -> bytes:

@@ -8,8 +8,9 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from chatpulse.llm import mixing, near_duplicates, phrase_index, pieces, quality, repeated_phrases, sharding, toxicity, vector_search
+from chatpulse.llm import mixing, near_duplicates, phrase_index, pieces, quality, queries, repeated_phrases, sharding, toxicity, vector_search
 from chatpulse.llm.components import components
 from chatpulse.llm.repeated_phrases import without_repeats
 from chatpulse.llm.token_counts import token_counts
@@ -204,6 +205,18 @@ def test_mix_meets_its_targets(docs, rows, empty):
     assert all(words <= 2 * size for (_, _, size), words in covered.items())
     assert pieces_ and sorted(pieces_) == sorted(mixing.mix(docs, sizes, targets, shards=5).collect())
     assert mixing.mix(empty, {}, {}).count() == 0
+    again = mixing.mix(mixing.mix(docs.withColumn("words", F.lit("kept")), sizes, targets), sizes, targets)
+    assert {r.words for r in again.collect()} == {"kept"}
+
+
+def test_mix_by_shard(spark, docs, rows, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.source_mix(spark, str(tmp_path)).collect()
+    assert Counter((r.doc_id, r.size) for r in found) == Counter((r[0], len(SPACED.findall(r[1] or ""))) for r in rows)
+    assert all(sum(r.taken_by_shard) == r.taken <= 2 * r.size for r in found)
+    by_shard = np.sum([r.taken_by_shard for r in found], axis=0)
+    assert len(by_shard) == 8 and max(by_shard) - min(by_shard) <= 5 * mixing.BLOCK_WORDS
+    assert abs(by_shard.sum() - 1.5 * sum(r.size for r in found)) <= 4
 
 
 def test_shares_and_quotas():
@@ -225,6 +238,10 @@ def test_shards_hold_every_row_once(docs, rows, empty):
     assert all(found == list(range(len(found))) for found in slots.values())
     assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
     assert sharding.shuffled_shards(empty, 4).count() == 0
+    again = sharding.shuffled_shards(docs.repartition(7), 4, bucket_bytes=2000).collect()
+    assert sorted(map(repr, again)) == sorted(map(repr, got))
+    other = sharding.shuffled_shards(docs, 4, seed=1, bucket_bytes=2000).collect()
+    assert sorted(map(repr, other)) != sorted(map(repr, got))
 
 
 def test_components(spark):

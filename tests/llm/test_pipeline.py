@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from chatpulse.llm.file_rows import with_row_numbers, without_rows
+from chatpulse.llm.mixing import source_sizes, word_count
+from chatpulse.llm.queries import source_targets
 
 COLUMNS = "doc_id long, text string, lang string, source string, _row string, row string"
 
@@ -53,6 +55,16 @@ def test_contaminated_documents_go(spark, written, tmp_path):
     assert left.count() == len(ROWS) - 1 and left.where("doc_id = 4").count() == 0
 
 
+def test_sources_are_mixed_by_whole_documents(spark, written):
+    docs = written([(i, words(i, 20), "en", "abc"[i % 3] if i else None) for i in range(300)] + ROWS)
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert mixed.columns == docs.columns and mixed.exceptAll(docs.union(docs)).count() == 0
+    sizes, targets = source_targets(docs, word_count(F.col("text")))
+    for source, size in source_sizes(mixed):
+        assert abs(size - targets[source]) <= 60
+    assert mixed.where("text = '' or text is null").count() == 0
+
+
 def test_empty_documents(spark, written, tmp_path):
     spark.createDataFrame([], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
