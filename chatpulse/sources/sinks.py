@@ -72,6 +72,16 @@ def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str], fmt:
      .option("partitionOverwriteMode", "static").partitionBy(*partition_by).save(path))
 
 
+def overwrite_sorted(df: DataFrame, path: str, partition_by: str, order: Sequence[str], fmt: str = "parquet") -> None:
+    """Replace the whole table at ``path``; within a partition, rows lie in ``order``.
+
+    A reader of few values of the first ``order`` column skips the other
+    files and row groups by their statistics, without a folder per value.
+    """
+    (df.repartitionByRange(partition_by, *order).sortWithinPartitions(partition_by, *order).write.format(fmt)
+     .mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition_by).save(path))
+
+
 def append_new_keys(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str],
                     schema: T.StructType, fmt: str = "parquet") -> None:
     """Append rows of ``df`` whose ``keys`` are not stored at ``path`` yet.

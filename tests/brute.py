@@ -356,3 +356,65 @@ def missed_counts(fs):
             missed[key] += latest.get(f["partition"], hour) > hour
         latest[f["partition"]] = max(hour, latest.get(f["partition"], hour))
     return count, missed
+
+
+def in_order(f):
+    return f["ts"], f["partition"], f["offset"]
+
+
+def flow(fs, gap_s=3600):
+    last, moves = {}, defaultdict(list)
+    for f in sorted((f for f in fs if f["username"] is not None and f["channel"] is not None), key=in_order):
+        before = last.get(f["username"])
+        if before and before["channel"] != f["channel"] and us(f["ts"]) - us(before["ts"]) < gap_s * 1_000_000:
+            moves[f["dt"], before["channel"], f["channel"]].append(f["username"])
+        last[f["username"]] = f
+    return [{"dt": d, "from_channel": a, "to_channel": b, "moves": len(who), "chatters": len(set(who))}
+            for (d, a, b), who in moves.items()]
+
+
+def retention(fs):
+    days, present = {f["dt"] for f in fs}, defaultdict(set)
+    for f in fs:
+        if f["username"] is not None and f["channel"] is not None:
+            present[f["channel"], f["username"]].add(f["dt"])
+    cohorts = defaultdict(list)
+    for (channel, _), seen in present.items():
+        cohorts[channel, min(seen)].append(seen)
+    return [{"channel": c, "first_dt": first, "dt": d, "new_chatters": len(people), "chatters": sum(d in seen for seen in people)}
+            for (c, first), people in cohorts.items() for d in days if d >= first]
+
+
+def highlights(fs, factor=3, least=10):
+    by_minute = defaultdict(list)
+    for f in fs:
+        if f["channel"] is not None:
+            by_minute[f["channel"], us(f["ts"]) // 60_000_000].append(f)
+    size = lambda c, m: len(by_minute.get((c, m), ()))
+    hot = {(c, m) for c, m in by_minute if size(c, m) >= least and 60 * size(c, m) >= factor * sum(size(c, m - k) for k in range(1, 61))}
+    out = []
+    for c, m in hot:
+        if (c, m - 1) not in hot:
+            end = m
+            while (c, end) in hot:
+                end += 1
+            sent = [f for k in range(m, end) for f in by_minute[c, k]]
+            texts = Counter(f["message"] for f in sent if f["message"] is not None)
+            out.append({"channel": c, "start_ts": EPOCH + timedelta(minutes=m), "minutes": end - m, "messages": len(sent),
+                        "chatters": len({f["username"] for f in sent} - {None}),
+                        "top_message": min(texts, key=lambda t: (-texts[t], t), default=None)})
+    return out
+
+
+def readable(fs, gap_s=60):
+    flagged = {(f["partition"], f["offset"]) for f in rate_limit(fs)[0]}
+    runs, current = [], {}
+    for f in sorted(fs, key=in_order):
+        if None in (f["username"], f["channel"], f["message"]) or (f["partition"], f["offset"]) in flagged:
+            continue
+        key = f["channel"], f["message"]
+        if key not in current or us(f["ts"]) - us(current[key][-1]["ts"]) >= gap_s * 1_000_000:
+            current[key] = []
+            runs.append(current[key])
+        current[key].append(f)
+    return [{**run[0], "copies": len(run), "users": len({f["username"] for f in run})} for run in runs]
