@@ -88,7 +88,7 @@ def source_sizes(docs: DataFrame, source_col: str = "source", words: Column | No
 
 def mix(docs: DataFrame, sizes: dict[str | None, int], targets: dict[str | None, float], seed: int = 0,
         whole: bool = False, untaken: bool = False, shards: int = SHARDS, source_col: str = "source",
-        words: Column | None = None, key: Column | None = None) -> DataFrame:
+        words: Column | None = None) -> DataFrame:
     """The mix's pieces: all columns of ``docs``, and ``mix_shard``, ``mix_slot``, ``mix_word`` and ``mix_words``.
 
     ``sizes`` and ``targets`` count words per source; a target is at most a
@@ -102,8 +102,7 @@ def mix(docs: DataFrame, sizes: dict[str | None, int], targets: dict[str | None,
 
     ``words`` counts a document's words, those of its ``text`` by default.
     Every row is moved several times, so give ids and counts rather than long
-    texts.  A source's order follows from the seed and ``key``, a 64-bit hash
-    of the whole row by default.
+    texts.  A source's order follows from the seed and the rows.
     """
     spark = docs.sparkSession
     docs = docs.drop("mix_begin", "mix_size", "mix_shard", "mix_slot", "mix_word", "mix_words")
@@ -132,7 +131,7 @@ def mix(docs: DataFrame, sizes: dict[str | None, int], targets: dict[str | None,
     simple = [F.col(f"`{f.name}`") for f in docs.schema.fields if f.dataType.typeName() not in ("map", "variant")]
     rows = (docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(source_col).alias("source"),
                         (word_count(F.col("text")) if words is None else words).alias("words"),
-                        F.xxhash64(F.lit(seed), *(simple if key is None else [key])).alias("key"))
+                        F.xxhash64(F.lit(seed), *simple).alias("key"))
             .where("words > 0").withColumn("bucket", F.pmod("key", F.lit(buckets)))
             .join(plan, F.col("source").eqNullSafe(F.col("name"))))
     begins = stored(rows.groupBy("number", "bucket").agg(F.sum("words").alias("words")).selectExpr(

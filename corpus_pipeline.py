@@ -10,7 +10,6 @@ repeated ids are handled row by row, and dropping rows moves no text.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,13 +50,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take whole documents by their sources' target weights; some come twice, others not at all."""
-    rows = stored(with_row_numbers(docs, ROW).select(ROW, "source", word_count(F.col("text")).alias("words"),
-                                                     F.xxhash64("doc_id", "text").alias("content")), "word-counts")
-    sizes, targets = source_targets(rows, F.col("words"))
-    taken = mix(rows, sizes, targets, whole=True, shards=SHARDS, words=F.col("words"), key=F.col("content")).groupBy(ROW).count()
-    times = stored(rows.select(ROW).join(taken, ROW, "left").select(ROW, F.coalesce("count", F.lit(0)).alias("times")), "times-taken")
-    most = times.agg(F.max("times")).first()[0] or 1
-    return reduce(DataFrame.union, [without_rows(docs, times.where(F.col("times") < n).select(ROW)) for n in range(1, most + 1)])
+    sizes, targets = source_targets(docs, word_count(F.col("text")))
+    return mix(docs, sizes, targets, whole=True, shards=SHARDS).select(*docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
