@@ -1,65 +1,78 @@
 """Remove passages that an earlier document already has, with phrase automata.
 
 First, recurring passages are confirmed: runs of words are compared by hash,
-but only around anchors that several documents share, and each recurring run
-is assigned to the document with the smallest id that has it.  A run's phrase
-is the beginning of its anchor, so equal runs have equal phrases, and runs that
-overlap mostly share theirs.
-
-Then the distinct phrases are compiled into Aho-Corasick automata of bounded
-size.  All documents stream through each automaton, and the runs whose anchor
-begins with a phrase found are joined with the recurring runs by hash.  Every
-automaton costs one pass over the documents, and their number grows with the
-amount of recurring text.
-
-Anchors and phrases stay in the shared folder, where each task reads the files
-it needs, so neither the driver nor a task ever holds all of them.
+but only around anchors that several documents share.  A filter of bounded
+size tells which anchors those are; it may let a few others pass, which cost
+some rows and change nothing.  A run's phrase is the beginning of its anchor,
+so equal runs have equal phrases, and runs that overlap mostly share theirs.
+
+Each document is then given the runs and phrases that one with a smaller id
+has, too.  The phrases of a few documents at a time are compiled into
+Aho-Corasick automata, and what these find is confirmed by the runs' hashes.
+So all texts are read three times, however much of them recurs.
+
+Anchors stay in the shared folder, where each task reads them file by file.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatpulse.llm.store import file_groups, map_arrow, read_column, stored
-from chatpulse.llm.words import SPACED, portions, runs, words_of
+from chatpulse.llm.store import map_arrow, read_column, stored
+from chatpulse.llm.words import BASE, SPACED, Words, mixed, portions, runs, words_of
 
 ANCHOR_WORDS = 5
-#: Anchors and phrases that one pass looks for.
-SHARD_ANCHORS = 8_000_000
-SHARD_PHRASES = 1_000_000
+#: Anchors that one file holds, and phrases that one automaton does.
+SHARD_ANCHORS = 2_000_000
+SHARD_PHRASES = 500_000
+#: The filter has up to 32 bits per shared anchor, but no more than 256 MB.
+MOST_FILTER_BITS = 31
 #: A phrase is the first words of an anchor, told by 16 bits each.
 PHRASE_WORDS = 3
 
 
-_held: dict[tuple[str, ...], object] = {}
+class AnchorFilter:
+    """Tells all shared anchors, and few others, from the first bits of their hashes."""
+
+    def __init__(self, files: tuple[str, ...], anchors: int):
+        bits = min(max(3, (16 * anchors).bit_length()), MOST_FILTER_BITS)
+        self.shift = np.uint64(64 - bits)
+        self.bits = np.zeros(1 << (bits - 3), dtype=np.uint8)
+        for file in files:
+            place = read_column((file,), "run").view(np.uint64) >> self.shift
+            for bit in range(8):
+                self.bits[place[place & np.uint64(7) == bit] >> np.uint64(3)] |= np.uint8(1 << bit)
+
+    def passes(self, anchor: np.ndarray) -> np.ndarray:
+        place = anchor >> self.shift
+        return (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & np.uint8(1)).astype(bool)
+
 
+_held: dict[tuple[str, ...], AnchorFilter] = {}
 
-def held[T](files: tuple[str, ...], column: str, build: Callable[[np.ndarray], T]) -> T:
-    """What ``build`` makes of a stored column, kept by this worker from task to task until it needs other files."""
+
+def held(files: tuple[str, ...], anchors: int) -> AnchorFilter:
+    """The filter of the anchors in ``files``, kept by this worker from task to task until it needs another."""
     if files not in _held:
         _held.clear()
-        _held[files] = build(read_column(files, column))
+        _held[files] = AnchorFilter(files, anchors)
     return _held[files]
 
 
-def ordered(values: np.ndarray) -> np.ndarray:
-    return np.sort(values.view(np.uint64))
-
-
 class Runs:
     """The runs of ``length`` words of a batch of texts; ``start`` lists those that lie within one text with an id."""
 
     def __init__(self, batch: pa.RecordBatch, length: int):
         words = words_of(batch.column("text"), SPACED)
         ids = batch.column("id")
-        self.words, self.hash, self.first = words.hash, runs(words.hash, length), words.first
+        self.texts, self.words, self.hash = words, words.hash, runs(words.hash, length)
         self.owner = np.repeat(np.arange(len(ids)), words.counts())
         self.id = ids.fill_null(0).to_numpy()[self.owner]
         places = np.arange(len(self.hash))
@@ -79,40 +92,34 @@ def anchors(words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     return value, place
 
 
-def _found(values: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Where each value stands in the sorted ``known``, or -1."""
-    if not len(known):
-        return np.full(len(values), -1)
-    at = np.minimum(np.searchsorted(known, values), len(known) - 1)
-    return np.where(known[at] == values, at, -1)
+def repeated_runs(rows: DataFrame, length: int) -> DataFrame:
+    """Per ``id``: its ``runs`` that a smaller id has, too, and the ``phrases`` that these runs' anchors begin with."""
 
+    def anchor_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches):
+            found = Runs(batch, length)
+            anchor, owner = anchors(found.words, length)[0][found.start], found.owner[found.start]
+            new = np.append(True, (np.diff(anchor) != 0) | (np.diff(owner) != 0))[:len(anchor)]
+            yield pa.RecordBatch.from_arrays([pa.array(anchor[new].view(np.int64)), pa.array(found.id[found.start[new]])], names=["run", "id"])
 
-def recurring_runs(rows: DataFrame, length: int) -> DataFrame:
-    """``run``, ``phrase`` and ``first``, the smallest id that has it, for all runs that documents of several ids have."""
+    shared = stored(map_arrow(rows, anchor_ids, "run long, id long").groupBy("run").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+                    .where("first < last").select("run"), "shared-anchors", SHARD_ANCHORS)
+    files, count = tuple(shared.inputFiles()), shared.count()
 
-    def emit(batches: Iterator[pa.RecordBatch], files: tuple[str, ...] | None = None) -> Iterator[pa.RecordBatch]:
-        wanted = None if files is None else held(files, "run", ordered)
+    def run_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = held(files, count)
         for batch in portions(batches):
             found = Runs(batch, length)
             anchor, place = (x[found.start] for x in anchors(found.words, length))
-            start = found.start
-            if wanted is None:
-                new = np.append(True, (np.diff(anchor) != 0) | (np.diff(found.owner[start]) != 0))[:len(start)]
-                columns = {"run": anchor[new].view(np.int64), "id": found.id[start[new]]}
-            else:
-                shared = _found(anchor, wanted) >= 0
-                start = start[shared]
-                columns = {"run": found.hash[start].view(np.int64), "id": found.id[start],
-                           "phrase": phrases_at(found.words, place[shared]).astype(np.int64)}
-            yield pa.RecordBatch.from_pydict({name: pa.array(column) for name, column in columns.items()})
-
-    def several(found: DataFrame, *more: Column) -> DataFrame:
-        return found.groupBy("run").agg(F.min("id").alias("first"), F.max("id").alias("last"), *more).where("first < last").drop("last")
-
-    shared = stored(several(map_arrow(rows, emit, "run long, id long")).select("run"), "shared-anchors", SHARD_ANCHORS)
-    found = [map_arrow(rows, lambda batches, files=files: emit(batches, files), "run long, id long, phrase long")
-             for files in file_groups(shared, SHARD_ANCHORS)]
-    return stored(several(reduce(DataFrame.union, found), F.min("phrase").alias("phrase")), "recurring-runs")
+            near = wanted.passes(anchor)
+            start = found.start[near]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found.hash[start].view(np.int64)), pa.array(found.id[start]),
+                 pa.array(phrases_at(found.words, place[near]).astype(np.int64))], names=["run", "id", "phrase"])
+
+    return (map_arrow(rows, run_ids, "run long, id long, phrase long").withColumn("first", F.min("id").over(Window.partitionBy("run")))
+            .where("first < id").select("id", F.col("id").alias("spread"), "run", "phrase").repartition("id", "spread")
+            .groupBy("id", "spread").agg(F.collect_list("run").alias("runs"), F.collect_set("phrase").alias("phrases")))
 
 
 def phrases_at(words: np.ndarray, place: np.ndarray) -> np.ndarray:
@@ -144,26 +151,35 @@ def located(words: np.ndarray, automaton: ahocorasick.Automaton, length: int) ->
     return np.flatnonzero(begins[anchors(words, length)[1]])
 
 
-def repeated_runs(rows: DataFrame, length: int) -> DataFrame:
-    """``row`` and the ``starts`` of its runs that a document with a smaller id has, too."""
-    recurring = recurring_runs(rows.select("id", "text"), length)
-    phrases = stored(recurring.select("phrase").distinct(), "phrases", SHARD_PHRASES)
+def repeated_starts(found: Runs, repeated: pa.Array, phrases: pa.Array, length: int) -> np.ndarray:
+    """The starts of each text's ``repeated`` runs, whose anchors begin with ``phrases``."""
+    sizes = repeated.fill_null([]).value_lengths().to_numpy()
+    searched = np.flatnonzero((sizes > 0)[found.owner])
+    known = np.unique(phrases.flatten().to_numpy())
+    starts = [searched[located(found.words[searched], compiled(known[i:i + SHARD_PHRASES]), length)] for i in range(0, len(known), SHARD_PHRASES)]
+    start = np.unique(np.concatenate([searched[:0], *starts]))
+    start = start[found.whole[start]]
 
-    def locate(batches: Iterator[pa.RecordBatch], files: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
-        automaton = held(files, "phrase", compiled)
-        for batch in portions(batches):
-            found = Runs(batch, length)
-            start = located(found.words, automaton, length)
-            start = start[found.whole[start]]
-            owner = found.owner[start]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row").take(pa.array(owner)), pa.array(found.id[start]), pa.array(found.hash[start].view(np.int64)),
-                 pa.array((start - found.first[owner]).astype(np.int32))], names=["row", "id", "run", "start"])
+    def in_text(run: np.ndarray, owner: np.ndarray) -> np.ndarray:
+        return mixed(run + BASE * owner.astype(np.uint64))
+
+    confirmed = in_text(repeated.flatten().to_numpy().view(np.uint64), np.repeat(np.arange(len(sizes)), sizes))
+    return start[np.isin(in_text(found.hash[start], found.owner[start]), confirmed)]
 
-    found = [map_arrow(rows, lambda batches, files=files: locate(batches, files), "row long, id long, run long, start int")
-             for files in file_groups(phrases, SHARD_PHRASES)]
-    return (reduce(DataFrame.union, found).join(recurring.select("run", "first"), "run").where("first < id")
-            .groupBy("row").agg(F.collect_set("start").alias("starts")))
+
+def joined_words(words: Words, stays: np.ndarray) -> pa.Array:
+    """Each text's words that stay, joined by one space."""
+    upto = np.append(0, np.cumsum(stays))[words.first]
+    start, end = words.start[stays], words.end[stays]
+    followed = np.ones(len(start), dtype=bool)
+    followed[upto[1:][np.diff(upto) > 0] - 1] = False
+    data, change = words.data.copy(), np.zeros(len(words.data) + 1, dtype=np.int8)
+    data[end[followed]] = ord(" ")
+    change[start] += 1
+    change[end + followed] -= 1
+    offsets = np.append(0, np.cumsum(end + followed - start))[upto]
+    kept = data[np.cumsum(change[:-1], dtype=np.int8).view(bool)]
+    return pa.LargeStringArray.from_buffers(len(upto) - 1, pa.py_buffer(offsets), pa.py_buffer(kept)).cast(pa.string())
 
 
 def without_repeats(docs: DataFrame, length: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -174,26 +190,22 @@ def without_repeats(docs: DataFrame, length: int = 13, id_col: str = "doc_id", t
     none from others; rows with equal ids don't affect each other.  A null
     text has no words.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).withColumn("row", F.xxhash64("id", "text"))
-    marked = repeated_runs(rows, length)
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
-            words = words_of(batch.column("text"), SPACED)
-            gone = np.zeros(len(words.hash) + 1, dtype=np.int64)
-            lists = batch.column("starts")
-            starts = lists.flatten().to_numpy() + np.repeat(words.first[:-1], lists.fill_null([]).value_lengths().to_numpy())
-            np.add.at(gone, starts, 1)
-            np.add.at(gone, starts + length, -1)
-            stays = np.cumsum(gone)[:-1] == 0
-            raw, kept = words.data.tobytes(), []
-            for a, b in zip(words.first[:-1], words.first[1:]):
-                at = np.flatnonzero(stays[a:b]) + a
-                kept.append(b" ".join([raw[s:e] for s, e in zip(words.start[at].tolist(), words.end[at].tolist())]).decode())
+            found = Runs(batch, length)
+            start = repeated_starts(found, batch.column("runs"), batch.column("phrases"), length)
+            change = np.zeros(len(found.words) + 1, dtype=np.int64)
+            change[start] += 1
+            change[start + length] -= 1
+            stays, first = np.cumsum(change)[:-1] == 0, found.texts.first
             total = np.append(0, np.cumsum(~stays))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(words.counts()), pa.array(total[words.first[1:]] - total[words.first[:-1]]), pa.array(kept, pa.string())],
+                [batch.column("id"), pa.array(found.texts.counts()), pa.array(np.diff(total[first])), joined_words(found.texts, stays)],
                 names=[id_col, "n_words", "n_removed", "kept"])
 
-    return map_arrow(rows.join(marked, "row", "left").select("id", "text", "starts"), cut,
+    # Rows without an id have no runs to join; their texts spread them over the tasks.
+    spread = rows.withColumn("spread", F.coalesce("id", F.xxhash64("text")))
+    return map_arrow(spread.join(repeated_runs(rows, length), ["id", "spread"], "left").select("id", "text", "runs", "phrases"), cut,
                      f"`{id_col}` long, n_words long, n_removed long, kept string")

@@ -13,7 +13,6 @@ import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 import chatpulse
 
@@ -36,18 +35,6 @@ def stored(df: DataFrame, name: str, file_rows: int = 0) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def file_groups(table: DataFrame, rows: int) -> list[tuple[str, ...]]:
-    """The files of a stored table in groups of at most ``rows`` rows, if no file has more; one group at least."""
-    groups, total = [[]], 0
-    for path, count in sorted(map(tuple, table.groupBy(F.col("_metadata.file_path")).count().collect())):
-        if groups[-1] and total + count > rows:
-            groups.append([])
-            total = 0
-        groups[-1].append(path)
-        total += count
-    return [tuple(group) for group in groups]
-
-
 def read_column(files: tuple[str, ...], column: str) -> np.ndarray:
     """A column without nulls of files in the shared folder, read by the process that needs it."""
     parts = [np.zeros(0, dtype=np.int64)]

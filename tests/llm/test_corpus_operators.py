@@ -107,6 +107,14 @@ def test_repeats_are_removed(docs, rows, empty, most, monkeypatch):
     assert without_repeats(empty).count() == 0
 
 
+def test_texts_are_read_three_times_however_much_recurs(docs, monkeypatch):
+    reads, read = [], repeated_phrases.map_arrow
+    monkeypatch.setattr(repeated_phrases, "map_arrow", lambda *args: reads.append(1) or read(*args))
+    monkeypatch.setattr(repeated_phrases, "SHARD_ANCHORS", 40)
+    monkeypatch.setattr(repeated_phrases, "SHARD_PHRASES", 40)
+    assert without_repeats(docs).where("n_removed > 0").count() > 9 and len(reads) == 3
+
+
 @pytest.mark.parametrize("slop", [0, 1])
 def test_phrases_are_found(spark, docs, rows, slop):
     items = [("p", rows[0][1]), ("short", "moLa KaNO"), ("absent", "never seen before"), ("none", " ."), ("null", None), (None, rows[1][1])]
