@@ -134,12 +134,18 @@ def mix(docs: DataFrame, sizes: dict[str | None, int], targets: dict[str | None,
                         F.xxhash64(F.lit(seed), *simple).alias("key"))
             .where("words > 0").withColumn("bucket", F.pmod("key", F.lit(buckets)))
             .join(plan, F.col("source").eqNullSafe(F.col("name"))))
-    begins = stored(rows.groupBy("number", "bucket").agg(F.sum("words").alias("words")).selectExpr(
-        "number", "bucket", "sum(words) over (partition by number order by bucket) - words as bucket_begin"), "bucket-begins")
+    begins = stored(rows.groupBy("number", "bucket", "size", "wanted").agg(F.sum("words").alias("words")).selectExpr(
+        "*", "sum(words) over (partition by number order by bucket) - words as bucket_begin"), "bucket-begins")
+    # Each bucket's blocks are looked up here, so that whole rows needn't be shuffled to the blocks.
+    passes = stored(
+        begins.withColumn("pass", F.explode(F.expr("sequence(0L, (wanted - 1) div size)")))
+        .withColumn("block", F.explode(F.expr(f"sequence((bucket_begin + pass * size) div {block}, "
+                                              f"(bucket_begin + words - 1 + pass * size) div {block})")))
+        .join(draws, ["number", "block"], "left").groupBy("number", "bucket", "bucket_begin", "pass")
+        .agg(F.array_sort(F.collect_list(F.struct("block", "mix_shard", "mix_slot"))).alias("drawn")), "bucket-blocks")
     runs = (rows.withColumn("before", F.expr("sum(words) over (partition by number, bucket order by key "
                                              "rows between unbounded preceding and current row) - words"))
-            .join(begins, ["number", "bucket"]).withColumn("mix_begin", F.col("bucket_begin") + F.col("before"))
-            .withColumn("pass", F.explode(F.expr("sequence(0L, (wanted - 1) div size)")))
+            .join(passes, ["number", "bucket"]).withColumn("mix_begin", F.col("bucket_begin") + F.col("before"))
             .withColumn("from", F.expr("mix_begin + pass * size")))
     if whole:
         pieces = (runs.withColumn("middle", F.expr("from + words div 2"))
@@ -151,6 +157,7 @@ def mix(docs: DataFrame, sizes: dict[str | None, int], targets: dict[str | None,
                   .withColumn("block", F.explode_outer(F.expr(covered)))
                   .withColumn("mix_word", F.expr(f"greatest(from, block * {block}) - from"))
                   .withColumn("mix_words", F.expr(f"least(to, (block + 1) * {block}) - from - mix_word")))
-    return pieces.join(draws, ["number", "block"], "left" if untaken else "inner").select(
-        "row.*", "mix_begin", F.col("words").alias("mix_size"), "mix_shard", "mix_slot", "mix_word",
-        F.expr("if(mix_shard is null, 0L, mix_words)").alias("mix_words"))
+    drawn = pieces.withColumn("drawn", F.expr("get(drawn, int(block - drawn[0].block))"))
+    return (drawn if untaken else drawn.where("drawn.mix_shard is not null")).select(
+        "row.*", "mix_begin", F.col("words").alias("mix_size"), "drawn.mix_shard", "drawn.mix_slot", "mix_word",
+        F.expr("if(drawn.mix_shard is null, 0L, mix_words)").alias("mix_words"))
