@@ -105,15 +105,18 @@ def archive_batch(facts: DataFrame, batch_id: int, paths: ChatStreamPaths) -> Da
     stored = (read_stored(spark, paths.archive, ARCHIVE_SCHEMA)
               .where(within_hours(facts)).where(in_range)
               .select("partition", "offset", "batch_id"))
-    other = stored.where(F.col("batch_id") != batch_id).select("partition", "offset")
-    mine = stored.where(F.col("batch_id") == batch_id).select("partition", "offset")
-    new = facts.join(other, ["partition", "offset"], "left_anti").persist()
-    to_write = new.join(mine, ["partition", "offset"], "left_anti")
+    new = to_write = facts
+    if not stored.isEmpty():  # else joining would shuffle the whole batch for nothing
+        other = stored.where(F.col("batch_id") != batch_id).select("partition", "offset")
+        mine = stored.where(F.col("batch_id") == batch_id).select("partition", "offset")
+        new = facts.join(other, ["partition", "offset"], "left_anti").persist()
+        to_write = new.join(mine, ["partition", "offset"], "left_anti")
     archived = (to_write.withColumn("batch_id", F.lit(batch_id).cast("long"))
                 .select(*ARCHIVE_SCHEMA.fieldNames()))
     (archived.hint("rebalance", "dt", "hours")
      .write.mode("append").partitionBy("dt", "hours").parquet(paths.archive))
-    facts.unpersist()
+    if new is not facts:
+        facts.unpersist()
     return new
 
 

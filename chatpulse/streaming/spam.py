@@ -5,8 +5,9 @@ late, and may then change flags of later messages, so every check reads the
 archive from a little before the earliest new message, flags the messages
 from there on, and replaces all flags from that time on:
 
-* rate limit - reads one window further back, where the stored windows tell
-  which one of each user was open;
+* rate limit - reads two windows further back.  A user's window was open if
+  it began there after a pause, or is among the stored ones, which are those
+  of messages with another one nearby;
 * repeated text - reads one horizon further back.
 
 Flags are a log by micro-batch.  ``_batches`` has the time from which each
@@ -25,8 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chatpulse.operators.chat import chat_facts
-from chatpulse.operators.moderation import (RATE_MAX_MESSAGES, RATE_WINDOW_MS, duplicate_messages, materialised, over_limit,
-                                            rate_windows)
+from chatpulse.operators.moderation import (RATE_MAX_MESSAGES, RATE_WINDOW_MS, in_company, mark_repeats, materialised,
+                                            over_limit, rate_windows)
 from chatpulse.sources.sinks import read_stored
 from chatpulse.streaming.chat_stream import ARCHIVE_SCHEMA, ChatStreamPaths, archive_batch
 
@@ -82,14 +83,18 @@ def rate_limit_stream(records: DataFrame, window_ms: int = RATE_WINDOW_MS,
 
     def flagged(facts: DataFrame, since_us: int, path: str, batch_id: int) -> DataFrame:
         start, at = F.col("_start_us"), F.unix_micros("ts")
-        opened = (_standing(facts.sparkSession, path, f"{path}/_windows", WINDOWS, start, batch_id)
+        before = facts.where(at < since_us).where(F.col("username").isNotNull())
+        last = F.lag(at).over(Window.partitionBy("username").orderBy("ts"))
+        after_pause = before.withColumn("_start_us", F.when(last.isNull() | (at - last >= window_us), at)).select("username", "_start_us")
+        opened = (_standing(facts.sparkSession, path, f"{path}/_windows", WINDOWS, start, batch_id).union(after_pause)
                   .where((start > since_us - window_us) & (start < since_us)).groupBy("username").agg(F.max(start).alias("_open")))
-        before = facts.where(at < since_us).join(opened, "username").where(at >= F.col("_open")).select(*facts.columns)
-        windows = materialised(rate_windows(materialised(before.union(facts.where(at >= since_us))), window_ms, 0))
+        near = materialised(in_company(facts, window_us))
+        earlier = near.where(at < since_us).join(opened, "username").where(at >= F.col("_open")).select(*near.columns)
+        windows = materialised(rate_windows(materialised(earlier.union(near.where(at >= since_us))), window_ms, 0))
         _write_batch(windows.where(start >= since_us).select("username", "_start_us").distinct(), f"{path}/_windows", batch_id)
         return over_limit(windows, max_messages)
 
-    return FlagStream(records, RATE_FLAGS, window_us, flagged)
+    return FlagStream(records, RATE_FLAGS, 2 * window_us, flagged)
 
 
 def duplicate_message_stream(records: DataFrame, horizon_seconds: int = 3600,
@@ -99,16 +104,21 @@ def duplicate_message_stream(records: DataFrame, horizon_seconds: int = 3600,
     Late records always count; ``delay`` is accepted for older callers and has no effect.
     """
     return FlagStream(records, REPEAT_FLAGS, horizon_seconds * 1_000_000,
-                      lambda facts, since_us, path, batch_id: duplicate_messages(facts, horizon_seconds))
+                      lambda facts, since_us, path, batch_id: mark_repeats(
+                          facts.select("partition", "offset", "ts", "username", "channel", "message"), horizon_seconds).where("repeated"))
 
 
-def _flag_batch(spark: SparkSession, flags: FlagStream, batch: DataFrame, batch_id: int, path: str) -> None:
-    paths = ChatStreamPaths(f"{path}/_chat")
+def _flag_batch(spark: SparkSession, checks: dict[str, FlagStream], batch: DataFrame, batch_id: int, archive: str) -> None:
+    paths = ChatStreamPaths(archive)
     new = archive_batch(chat_facts(batch), batch_id, paths)
     since_us = new.agg(F.min(F.unix_micros("ts"))).first()[0]
     new.unpersist()
-    if since_us is None:
-        return
+    if since_us is not None:
+        for path, flags in checks.items():
+            _flag_since(spark, flags, since_us, batch_id, path, paths)
+
+
+def _flag_since(spark: SparkSession, flags: FlagStream, since_us: int, batch_id: int, path: str, paths: ChatStreamPaths) -> None:
     first_us = since_us - flags.reach_us
     day = (datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=first_us)).strftime("%Y-%m-%d")
     facts = (read_stored(spark, paths.archive, ARCHIVE_SCHEMA).where(F.col("dt") >= day)
@@ -121,9 +131,16 @@ def _flag_batch(spark: SparkSession, flags: FlagStream, batch: DataFrame, batch_
 def start_flag_sink(flags: FlagStream, path: str, checkpoint: str,
                     trigger_seconds: int | None = 60):
     """Keep the flags at ``path`` up to date; a micro-batch that runs again replaces its own rows."""
-    spark = flags.records.sparkSession
-    writer = (flags.records.writeStream
-              .foreachBatch(lambda batch, batch_id: _flag_batch(spark, flags, batch, batch_id, path))
+    return start_flag_sinks({path: flags}, f"{path}/_chat", checkpoint, trigger_seconds)
+
+
+def start_flag_sinks(checks: dict[str, FlagStream], archive: str, checkpoint: str,
+                     trigger_seconds: int | None = 60):
+    """Keep the flags of several checks of the same records up to date, each at its path; the chat is archived once."""
+    records = next(iter(checks.values())).records
+    spark = records.sparkSession
+    writer = (records.writeStream
+              .foreachBatch(lambda batch, batch_id: _flag_batch(spark, checks, batch, batch_id, archive))
               .option("checkpointLocation", checkpoint))
     if trigger_seconds is None:
         writer = writer.trigger(availableNow=True)

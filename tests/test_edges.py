@@ -8,6 +8,7 @@ import random
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from chatpulse.operators import chat as chat_ops
 from chatpulse.operators import irc as irc_ops
@@ -17,6 +18,7 @@ from chatpulse.operators import moderation as mo
 from chatpulse.operators import rollups as ro
 from chatpulse.operators import series as se
 from chatpulse.operators import snapshots as sn
+from chatpulse.operators.sequence import may_have_neighbours
 from chatpulse.sources.schemas import CHAT_LOG, CHAT_TOPIC, LIVE_SNAPSHOTS, STREAM_POLLS
 from tests import brute
 
@@ -372,3 +374,12 @@ def test_flatten_keeps_last_listing_of_an_id(spark):
     flat = sn.snapshot_flatten(spark.createDataFrame(rows, STREAM_POLLS)).collect()
     assert sorted((r["id"], r["viewers"], r["channel"]) for r in flat) == [
         ("7", 12_000, "c"), ("8", 15_000, "b")]
+
+
+def test_only_messages_with_neighbours_are_followed_up(spark):
+    """Made-up times: far apart, close together, and on both sides of a block's end."""
+    seconds = [100, 200, 203, 300, 599, 601, 700]
+    facts = spark.createDataFrame([("ann", s) for s in seconds] + [("bob", 101)], "username string, s long").withColumn(
+        "ts", F.timestamp_seconds("s"))
+    found = may_have_neighbours(facts, ["username"], 6_000_000, "near").where("near")
+    assert sorted(r["s"] for r in found.collect()) == [200, 203, 599, 601]
