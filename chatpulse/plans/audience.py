@@ -40,7 +40,8 @@ def readable_chat_job(spark, root, gap_seconds: float = 60, out=None):
     path = out or shared_dir(spark, "readable_chat", root)
     sent = mo.materialised(facts(spark, root, ["username", "channel", "message"]))
     complete = sent.dropna(subset=["username", "channel", "message"])
-    calm = complete.join(mo.rate_limit_offenders(sent).select(*POSITION), POSITION, "left_anti")
+    flagged = mo.materialised(mo.rate_limit_offenders(sent).select(*POSITION))
+    calm = complete.join(flagged, POSITION, "left_anti")
     shown = waves.shown_once(calm, gap_seconds).withColumn("dt", dt_of("ts"))
     overwrite_sorted(shown, path, "dt", ["channel", "ts"])
     return read_stored(spark, path, READABLE_CHAT).drop("dt")
