@@ -17,4 +17,4 @@ Layout:
 * ``chatpulse.streaming`` - Structured Streaming jobs (archive, running counts, spam)
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

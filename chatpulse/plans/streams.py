@@ -90,16 +90,13 @@ def duplicate_message_stream(spark, root, out=None, horizon_seconds: int = 3600,
 
 def spam_monitor_job(spark, root, out=None, horizon_seconds: int = 3600,
                      delay: str | None = None) -> DataFrame:
-    """Both spam checks from one topic, each with its own checkpoint; returns all flags."""
+    """Both spam checks from one topic, which is read and archived once; returns all flags."""
     path = _out(spark, "spam_flags", root, out)
-    rate = spam.rate_limit_stream(_records(spark, root), delay=delay)
-    repeat = spam.duplicate_message_stream(_records(spark, root), horizon_seconds, delay)
-    queries = [spam.start_flag_sink(rate, f"{path}/rate_limit", f"{path}/_checkpoints/rate",
-                                    trigger_seconds=None),
-               spam.start_flag_sink(repeat, f"{path}/repeated", f"{path}/_checkpoints/repeat",
-                                    trigger_seconds=None)]
-    for q in queries:
-        q.awaitTermination()
+    records = _records(spark, root)
+    rate = spam.rate_limit_stream(records, delay=delay)
+    repeat = spam.duplicate_message_stream(records, horizon_seconds, delay)
+    spam.start_flag_sinks({f"{path}/rate_limit": rate, f"{path}/repeated": repeat}, f"{path}/_chat", f"{path}/_checkpoint",
+                          trigger_seconds=None).awaitTermination()
     frames = [
         spam.read_flags(spark, f"{path}/rate_limit", rate.schema).select(
             F.lit("rate_limit").alias("check"), "partition", "offset", "ts", "username",

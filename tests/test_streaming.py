@@ -140,3 +140,9 @@ def test_spam_streams_count_late_records(spark, root, tmp_path):
              moderation.duplicate_messages(spark, root, horizon_seconds=600))):
         spam.start_flag_sink(flags, str(tmp_path / name), str(tmp_path / f"_ck_{name}"), trigger_seconds=None).awaitTermination()
         same_rows(spam.read_flags(spark, str(tmp_path / name), flags.schema), want.collect())
+
+
+def test_spam_monitor_archives_chat_once(spark, root, tmp_path):
+    flags = streams.spam_monitor_job(spark, root, out=str(tmp_path))
+    assert {r[0] for r in flags.select("check").distinct().collect()} == {"rate_limit", "repeated"}
+    assert [p.parent.relative_to(tmp_path).as_posix() for p in tmp_path.rglob("archive")] == ["_chat"]
