@@ -1,11 +1,15 @@
 """Group documents whose word shingles overlap, by an exact Jaccard join.
 
-Texts with equal words are one text from the start.  The shingles of a text
-are ordered from rare to frequent; two similar texts must share one within
-their first few, their prefixes, so only texts that meet there are compared.
-Length and position of the shared shingle rule out most pairs, a coarse
-comparison of the sorted rest rules out more, and what is left is counted
-once per pair.
+Texts with equal words are one text from the start.  Most texts have no
+similar one, and a fixed part of all possible shingles shows that: if a text
+has more shingles there that no other text has than a similar text may lack,
+it has none.  Only the other texts have all their shingles shuffled.
+
+These are ordered from rare to frequent; two similar texts must share one
+within their first few, their prefixes, so only texts that meet there are
+compared.  Length and position of the shared shingle rule out most pairs, a
+coarse comparison of the sorted rest rules out more, and what is left is
+counted once per pair.
 
 A prefix shingle that many texts share would still give all their pairs.  So
 each such list first compares its texts with one centre, the one with the
@@ -19,10 +23,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatpulse.llm.components import components
+from chatpulse.llm.hash_filter import held
 from chatpulse.llm.store import map_arrow, stored
 from chatpulse.llm.words import SPACED, joined, portions, runs, words_of
 
@@ -30,6 +35,11 @@ from chatpulse.llm.words import SPACED, joined, portions, runs, words_of
 #: Shingles are told apart by 48 bits, which shuffle in fewer bytes than 64.  Two sets of a thousand shingles
 #: have a false one in common once in 300 million comparisons.
 SHINGLE_BITS = np.uint64(48)
+#: The first shingles are as many in a hundred as a similar text may lack, and these on top.  More of them leave fewer
+#: texts for the full comparison.
+SPARE_PERCENT = 10
+#: Keys that one file holds.
+FILE_KEYS = 2_000_000
 
 
 def _signed(x: np.ndarray) -> pa.Array:
@@ -64,21 +74,67 @@ def text_keys(docs: DataFrame, length: int, id_col: str, text_col: str) -> DataF
     return map_arrow(rows, measure, "id long, key long, n_shingles long")
 
 
+def distinct_texts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """Keys and shingle sets of the texts with words; one of equal texts."""
+    seen: set[int] = set()
+    for batch in portions(batches):
+        keys, sets = shingle_sets(batch.column("text"), length)
+        new = [i for i, key in enumerate(keys.tolist()) if len(sets[i]) and not (key in seen or seen.add(key))]
+        if new:
+            yield keys[new], [sets[i] for i in new]
+
+
+def shingle_rows(keys: np.ndarray, sets: list[np.ndarray], number: np.ndarray, name: str) -> pa.RecordBatch:
+    """A row per shingle, with its text's key and number."""
+    n = [len(s) for s in sets]
+    return pa.RecordBatch.from_arrays(
+        [_signed(np.concatenate(sets)), _signed(np.repeat(keys, n)), pa.array(np.repeat(number.astype(np.int32), n))],
+        names=["shingle", "key", name])
+
+
+def first_shingles(sets: list[np.ndarray], percent: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each set's part among the first of all possible shingles, and how many of that a text with a similar one shares."""
+    end = np.uint64((1 << int(SHINGLE_BITS)) * min(100, 100 - percent + SPARE_PERCENT) // 100)
+    parts = [s[:np.searchsorted(s, end)] for s in sets]
+    return parts, np.array([len(part) - len(s) * (100 - percent) // 100 for part, s in zip(parts, sets)])
+
+
+def accompanied(texts: DataFrame, length: int, percent: int) -> DataFrame:
+    """The ``key`` of every text that shares enough of its first shingles with others.
+
+    Short texts that need not share any of those may be missing.
+    """
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, sets in distinct_texts(batches, length):
+            parts, least = first_shingles(sets, percent)
+            yield shingle_rows(keys, parts, least, "least")
+
+    # Equal texts from several tasks count as one.
+    same = Window.partitionBy("shingle").orderBy("key")
+    everywhere = same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (map_arrow(texts, spread, "shingle long, key long, least int")
+            .select("key", "least", F.lag("key").over(same).alias("before"), F.first("key").over(everywhere).alias("first"),
+                    F.last("key").over(everywhere).alias("last"))
+            .where("first <> last and (before is null or before <> key)")
+            .groupBy("key", "least").count().where("count >= least").select("key"))
+
+
 def shared_shingles(docs: DataFrame, length: int, percent: int, text_col: str) -> DataFrame:
     """The texts that could have a similar one: ``key``, ``n``, and their shared shingles from rare to frequent."""
+    texts = docs.select(F.col(text_col).alias("text"))
+    possible = stored(accompanied(texts, length, percent), "accompanied-texts", FILE_KEYS)
+    files, count = tuple(possible.inputFiles()), possible.count()
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in portions(batches):
-            keys, sets = shingle_sets(batch.column("text"), length)
-            new = [i for i, key in enumerate(keys.tolist()) if len(sets[i]) and not (key in seen or seen.add(key))]
-            if new:
-                n = np.array([len(sets[i]) for i in new], dtype=np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [_signed(np.concatenate([sets[i] for i in new])), _signed(np.repeat(keys[new], n)), pa.array(np.repeat(n, n))],
-                    names=["shingle", "key", "n"])
-
-    rows = map_arrow(docs.select(F.col(text_col).alias("text")), spread, "shingle long, key long, n int")
+        wanted = held(files, "key", count)
+        for keys, sets in distinct_texts(batches, length):
+            chosen = np.flatnonzero(wanted.passes(keys) | (first_shingles(sets, percent)[1] <= 0))
+            if len(chosen):
+                sets = [sets[i] for i in chosen]
+                yield shingle_rows(keys[chosen], sets, np.array([len(s) for s in sets]), "n")
+
+    rows = map_arrow(texts, spread, "shingle long, key long, n int")
     shared = (rows.withColumn("texts", F.expr("cast(count(*) over (partition by shingle) as int)")).where("texts > 1"))
     return (shared.repartition("key").groupBy("key", "n")
             .agg(F.array_sort(F.collect_set(F.struct("texts", "shingle"))).getField("shingle").alias("shingles"))

@@ -25,47 +25,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatpulse.llm.store import map_arrow, read_column, stored
+from chatpulse.llm.hash_filter import held
+from chatpulse.llm.store import map_arrow, stored
 from chatpulse.llm.words import BASE, SPACED, Words, mixed, portions, runs, words_of
 
 ANCHOR_WORDS = 5
 #: Anchors that one file holds, and phrases that one automaton does.
 SHARD_ANCHORS = 2_000_000
 SHARD_PHRASES = 500_000
-#: The filter has up to 32 bits per shared anchor, but no more than 256 MB.
-MOST_FILTER_BITS = 31
 #: A phrase is the first words of an anchor, told by 16 bits each.
 PHRASE_WORDS = 3
 
 
-class AnchorFilter:
-    """Tells all shared anchors, and few others, from the first bits of their hashes."""
-
-    def __init__(self, files: tuple[str, ...], anchors: int):
-        bits = min(max(3, (16 * anchors).bit_length()), MOST_FILTER_BITS)
-        self.shift = np.uint64(64 - bits)
-        self.bits = np.zeros(1 << (bits - 3), dtype=np.uint8)
-        for file in files:
-            place = read_column((file,), "run").view(np.uint64) >> self.shift
-            for bit in range(8):
-                self.bits[place[place & np.uint64(7) == bit] >> np.uint64(3)] |= np.uint8(1 << bit)
-
-    def passes(self, anchor: np.ndarray) -> np.ndarray:
-        place = anchor >> self.shift
-        return (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & np.uint8(1)).astype(bool)
-
-
-_held: dict[tuple[str, ...], AnchorFilter] = {}
-
-
-def held(files: tuple[str, ...], anchors: int) -> AnchorFilter:
-    """The filter of the anchors in ``files``, kept by this worker from task to task until it needs another."""
-    if files not in _held:
-        _held.clear()
-        _held[files] = AnchorFilter(files, anchors)
-    return _held[files]
-
-
 class Runs:
     """The runs of ``length`` words of a batch of texts; ``start`` lists those that lie within one text with an id."""
 
@@ -107,7 +78,7 @@ def repeated_runs(rows: DataFrame, length: int) -> DataFrame:
     files, count = tuple(shared.inputFiles()), shared.count()
 
     def run_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = held(files, count)
+        wanted = held(files, "run", count)
         for batch in portions(batches):
             found = Runs(batch, length)
             anchor, place = (x[found.start] for x in anchors(found.words, length))

@@ -87,6 +87,22 @@ def test_near_duplicates(docs, rows, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_texts_just_similar_enough_are_grouped(spark, monkeypatch):
+    """Three quarters link, one shingle less doesn't; the shingles of texts without a similar one mostly stay where they are."""
+    word, texts = (f"w{i}" for i in range(1_000_000)), []
+    for differing in range(1, 41):
+        for shared in (6 * differing, 6 * differing - 1):
+            start = [next(word) for _ in range(shared + 4)]
+            texts += [" ".join(start + [next(word) for _ in range(differing)]) for _ in range(2)]
+    lonely = [" ".join(next(word) for _ in range(504)) for _ in range(200)]
+    made, plain = [], near_duplicates.map_arrow
+    monkeypatch.setattr(near_duplicates, "map_arrow", lambda *args: made.append(plain(*args)) or made[-1])
+    docs = spark.createDataFrame(list(enumerate(texts + lonely)), "doc_id long, text string").repartition(3).cache()
+    found = dict(near_duplicates.near_duplicates(docs).select("doc_id", "component_id").collect())
+    assert found == {i: i - 1 if i < len(texts) and i % 4 == 1 else i for i in range(len(texts + lonely))}
+    assert sum(df.count() for df in made if "shingle" in df.columns) < 500 * len(lonely)
+
+
 @pytest.mark.parametrize("most", [1_000_000, 40])
 def test_repeats_are_removed(docs, rows, empty, most, monkeypatch):
     """Also in many passes, and without bringing a table to the driver."""
