@@ -1,7 +1,7 @@
 """Find benchmark passages in training documents with a positional index.
 
 The index is split by document: each stored segment holds the sorted terms of
-a few megabytes of text and, per term, the positions where it occurs.  A
+about two megabytes of text and, per term, the positions where it occurs.  A
 phrase is looked up from its rarest term in the segment; the term's positions,
 moved back by its offset in the phrase, are the possible starts, and every
 further term keeps only the starts that its own positions confirm.
@@ -29,6 +29,11 @@ SEGMENTS = ("segment string, doc_ids array<long>, first_words array<long>, "
             "terms binary, first_postings binary, positions binary")
 PHRASES = "item_ids array<string>, owners binary, sizes binary, terms binary, width int"
 MATCHES = "segment string, place int, item_id string, words array<int>"
+#: Text in one segment of the index.  A file has few segments, as Spark reads all of them into memory at once.
+SEGMENT_BYTES = 2 << 20
+FILE_SEGMENTS = 8
+#: Item text in one block of phrases.  Each word starts a phrase, so a block is some fourteen times as large.
+BLOCK_BYTES = 1 << 19
 
 
 def _id_text(df: DataFrame, id_col: str, text_col: str, id_type: str) -> DataFrame:
@@ -39,7 +44,7 @@ def index_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """Store the positional postings of all documents and return the segments."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches):
+        for batch in portions(batches, size=SEGMENT_BYTES):
             words = words_of(batch.column("text"), ALPHANUMERIC, lower=True)
             order = np.argsort(words.hash, kind="stable")
             terms, first = np.unique(words.hash[order], return_index=True)
@@ -50,7 +55,7 @@ def index_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 pa.array([order.astype("<u4").tobytes()]),
             ], names=["segment", "doc_ids", "first_words", "terms", "first_postings", "positions"])
 
-    return stored(map_arrow(_id_text(docs, id_col, text_col, "long"), build, SEGMENTS), "token-index")
+    return stored(map_arrow(_id_text(docs, id_col, text_col, "long"), build, SEGMENTS), "token-index", FILE_SEGMENTS)
 
 
 def phrases_of(items: DataFrame, length: int = 10, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
@@ -61,7 +66,7 @@ def phrases_of(items: DataFrame, length: int = 10, id_col: str = "item_id", text
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches):
+        for batch in portions(batches, size=BLOCK_BYTES):
             words = words_of(batch.column("text"), ALPHANUMERIC, lower=True)
             counts = words.counts()
             sizes = np.minimum(counts, length)

@@ -21,6 +21,8 @@ from chatpulse.llm.words import SPACED, portions, runs, text_buffers, words_of
 
 #: The classifier is fitted on at most this many labelled documents.
 LABELLED_DOCS = 20_000
+#: Text that is measured at a time; the working memory is many times as large.
+PORTION_BYTES = 2 << 20
 _BYTE_CLASSES = [
     [*range(65, 91)], [*range(48, 58)], [10], [ord("|")], [ord(x) for x in "%&*#$^~<>={}[]\\_@+/"],
     [ord(x) for x in "!?"], [ord(x) for x in ".,;:'\"()-"], [*range(0, 9), *range(14, 32), 127],
@@ -113,7 +115,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, host: Column, path: Colum
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches):
+        for batch in portions(batches, size=PORTION_BYTES):
             x = style_features(batch.column("text")).astype(np.float32)
             yield pa.RecordBatch.from_arrays(
                 [*[batch.column(c) for c in ("id", "row_key", "host", "path")],

@@ -19,6 +19,10 @@ import chatpulse
 from chatpulse.session import checkpoint_root
 
 
+#: Bytes of rows that Spark hands to a worker at a time.  A task holds several copies of them, in the JVM and in Python.
+HANDED_BYTES = 4 << 20
+
+
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new folder path below the session's shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
@@ -28,10 +32,16 @@ def stored(df: DataFrame, name: str, file_rows: int = 0) -> DataFrame:
     """Write ``df`` and read it back; with ``file_rows``, no file has more rows than that.
 
     The written table cuts the lineage, survives the loss of executors, and
-    lets the planner broadcast it by its true size.
+    lets the planner broadcast it by its true size.  Long texts reach Arrow
+    functions in small batches meanwhile.
     """
-    path = fresh_folder(df.sparkSession, name)
-    df.write.option("maxRecordsPerFile", file_rows).parquet(path)
+    path, conf, setting = fresh_folder(df.sparkSession, name), df.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = conf.get(setting)
+    conf.set(setting, HANDED_BYTES)
+    try:
+        df.write.option("maxRecordsPerFile", file_rows).parquet(path)
+    finally:
+        conf.set(setting, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

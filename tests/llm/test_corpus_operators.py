@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from chatpulse.llm import mixing, near_duplicates, phrase_index, pieces, quality, queries, repeated_phrases, sharding, toxicity, vector_search
 from chatpulse.llm.components import components
 from chatpulse.llm.repeated_phrases import without_repeats
+from chatpulse.llm.store import stored
 from chatpulse.llm.token_counts import token_counts
 from chatpulse.llm.token_files import dictionary_sample, read_digests, read_documents, write_token_files
 
@@ -157,6 +159,49 @@ def test_phrases_are_found(spark, docs, rows, slop):
         assert sum(r.n_hit for r in found.collect()) >= sum(e[2] for e in expected)
 
 
+def test_stored_tables_get_long_texts_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    texts = spark.range(0, 200, 1, 1).selectExpr("repeat(cast(id % 10 as string), 100000) as text")
+    found = [r.size for r in stored(texts.mapInArrow(sizes, "size long"), "sizes").collect()]
+    assert sum(found) >= 20_000_000 and max(found) < 5_000_000
+    assert spark.conf.get(setting) == before
+
+
+def phrases_of_items(docs):
+    return phrase_index.phrases_of(docs, id_col="doc_id")
+
+
+@pytest.mark.parametrize("module, run", [
+    (phrase_index, lambda docs: phrase_index.index_documents(docs)),
+    (phrase_index, phrases_of_items),
+    (quality, lambda docs: quality.quality_scores(docs, docs, F.lit(1), F.lit(1)))])
+def test_large_batches_take_little_memory(docs, module, run, monkeypatch):
+    """Eight megabytes of made-up words at once, as Spark may hand them to a worker."""
+    class Handed(Exception):
+        pass
+
+    def hand(rows, function, schema):
+        raise Handed(function)
+
+    monkeypatch.setattr(module, "map_arrow", hand)
+    with pytest.raises(Handed) as handed:
+        run(docs)
+    texts = [" ".join(f"{(i * j) % 9973}" for j in range(1000)) for i in range(1700)]
+    ids = pa.array(range(len(texts))).cast(pa.string() if run is phrases_of_items else pa.int64())
+    batch = pa.table({"id": ids, "text": texts, **{c: range(len(texts)) for c in ("row_key", "host", "path")}}).to_batches()[0]
+    tracemalloc.start()
+    try:
+        rows = sum(out.num_rows for out in handed.value.args[0](iter([batch])))
+        assert rows and tracemalloc.get_traced_memory()[1] < 80e6
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_piecewise_encoding_equals_the_tokenizer(name):
     from tokenizers import Tokenizer
