@@ -57,7 +57,8 @@ def _store_rollup(df: DataFrame, path: str, grain: str) -> None:
 
 
 def _read_rollup(spark, path, grain, entity_col, rollup, buckets=None) -> DataFrame:
-    stored = read_stored(spark, path, _stored_rollup_schema(grain, entity_col))
+    stored = read_stored(spark, path, _stored_rollup_schema(grain, entity_col),
+                         side_by_side=ro.bucket_columns(grain)[:-1])
     if buckets:
         stored = ro.slice_filter(stored, buckets)
     return ro.as_rollup_rows(stored, rollup, grain, entity_col)

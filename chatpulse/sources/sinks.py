@@ -23,10 +23,18 @@ from pyspark.sql import types as T
 
 
 def read_stored(spark: SparkSession, path: str, schema: T.StructType,
-                fmt: str = "parquet") -> DataFrame:
-    """A stored table with its declared schema, or an empty frame if absent."""
+                fmt: str = "parquet", side_by_side: Sequence[str] = ()) -> DataFrame:
+    """A stored table with its declared schema, or an empty frame if absent.
+
+    Spark runs one listing job after the other for folders with many folders
+    below them.  With ``side_by_side``, the table's first partition columns,
+    one job lists all their folders.
+    """
+    reader = spark.read.format(fmt).schema(schema)
+    if side_by_side:
+        reader = reader.option("basePath", path)
     try:
-        return spark.read.format(fmt).schema(schema).load(path)
+        return reader.load("/".join([path, *(f"{name}=*" for name in side_by_side)]))
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return spark.createDataFrame([], schema)

@@ -68,6 +68,30 @@ def test_rerun_of_an_emptied_slice_leaves_no_rows(spark, root, tmp_path):
     assert run(facts.limit(0), snapshots.limit(0)) == 0
 
 
+def test_stored_minutes_are_listed_in_one_job(spark, tmp_path):
+    """Each hour with many minutes took a listing job of its own."""
+    path, limit = str(tmp_path / "minutes"), "spark.sql.sources.parallelPartitionDiscovery.threshold"
+    rows = [("2025-03-05" if h else None, h, m, "#a" if m else None, 7) for h in range(4) for m in range(4)]
+    schema = jobs._stored_rollup_schema("minute", "channel")
+    jobs._store_rollup(spark.createDataFrame(rows, schema), path, "minute")
+    spark.conf.set(limit, "3")
+    spark.sparkContext.setJobGroup("listing", "")
+    try:
+        stored = jobs._read_rollup(spark, path, "minute", "channel", "r")
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("listing")) == 1
+    finally:
+        spark.conf.unset(limit)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    same_rows(stored.drop("rollup"), [dict(zip(stored.columns[1:], row)) for row in rows])
+
+
+def test_reading_an_empty_or_missing_rollup_gives_no_rows(spark, tmp_path):
+    schema = jobs._stored_rollup_schema("minute", "channel")
+    jobs._store_rollup(spark.createDataFrame([], schema), str(tmp_path / "empty"), "minute")
+    for name in ("empty", "missing"):
+        assert jobs._read_rollup(spark, str(tmp_path / name), "minute", "channel", "r").count() == 0
+
+
 def test_rollup_job_rejects_unknown_grain(spark, root, tmp_path):
     facts = chat.facts(spark, root)
     with pytest.raises(ValueError):
