@@ -49,3 +49,14 @@ def test_wave_ends_exactly_one_gap_after_its_last_message(spark):
                                   "message string, ts timestamp, username string, channel string")
     rows = waves.repeated_text_waves(facts).collect()
     assert [(r["messages"], r["users"], r["channels"]) for r in rows] == [(3, 2, 1)]
+
+
+def test_waves_read_chat_once(spark, tmp_path):
+    # Made-up chat; the null names are people and channels whose record did not say.
+    sent = [("copy", after(0), None, "#x"), ("copy", after(0), "a", None), ("copy", after(50), "a", "#x"), ("", after(1), "b", "#x"),
+            ("", after(1), "b", "#x"), ("Copy", after(2), "a", "#x"), (None, after(3), "a", "#x"), (None, after(3), "a", "#x")]
+    columns = "message string, ts timestamp, username string, channel string"
+    spark.createDataFrame(sent, columns).write.parquet(str(tmp_path / "chat"))
+    found = waves.repeated_text_waves(spark.read.schema(columns).parquet(str(tmp_path / "chat")))
+    assert not any(str(tmp_path) in file for file in found.inputFiles())
+    assert sorted((r["message"], r["messages"], r["users"], r["channels"]) for r in found.collect()) == [("", 2, 1, 1), ("copy", 3, 1, 1)]
