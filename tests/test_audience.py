@@ -40,6 +40,16 @@ def test_readable_chat_is_replaced_by_a_rerun(spark, root, tmp_path):
     assert "PartitionFilters: [isnotnull(dt" in plan and "EqualTo(channel," in plan
 
 
+def test_readable_chat_reads_messages_without_copies_once(spark):
+    sent = [(0, "al", "#a", "x"), (0.5, "bo", "#a", "x"), (0.5, "bo", "#a", "x"), (1.5, "al", "#a", "x"), (0.5, "al", "#b", "x"),
+            (7, "al", "#a", ""), (7.9, "al", "#a", ""), (50, "bo", "#a", "X")]
+    shown = waves.shown_once(chat(spark, sent))
+    plan = shown._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert len([line for line in plan if "FileScan" in line and "_near" in line]) == 1
+    got = sorted((r["channel"], r["message"], r["username"], r["copies"], r["users"]) for r in shown.collect())
+    assert got == [("#a", "", "al", 2, 1), ("#a", "X", "bo", 1, 1), ("#a", "x", "al", 1, 1), ("#a", "x", "al", 3, 2), ("#b", "x", "al", 1, 1)]
+
+
 def test_moves_between_channels(spark):
     facts = chat(spark, [(0, "al", "#a", "x"), (10, "al", "#a", "x"), (20, "al", "#b", "x"), (30, "al", "#a", None), (150, "al", "#c", "x"),
                          (30, None, "#b", "x"), (25, "al", None, "x"), (210, "al", "#d", "x")])
